@@ -1,0 +1,53 @@
+"""A tiny run log for stores that grow run by run.
+
+Each successful run appends one record (run number plus what it processed)
+as its own one-row Parquet folder ``_commits/run=<n>``. Data of run ``n`` is
+written first; the record is written last, so a run that stopped midway has
+no record and its partial data is ignored and later overwritten by the
+retry, which reuses the same number. The log grows by one small row per run,
+never with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from claimlens.plans.workspace import join_path
+
+
+def _log_path(root: str) -> str:
+    return join_path(root, "_commits")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_commits(spark: SparkSession, root: str) -> list[dict]:
+    """All run records, oldest first (empty for a new store)."""
+    path = _log_path(root)
+    if not _exists(spark, path):
+        return []
+    rows = spark.read.parquet(path).collect()
+    return sorted((r.asDict() for r in rows), key=lambda r: r["run"])
+
+
+def last_commit(spark: SparkSession, root: str) -> dict | None:
+    commits = read_commits(spark, root)
+    return commits[-1] if commits else None
+
+
+def write_commit(spark: SparkSession, root: str, run: int, record: dict, schema: StructType) -> None:
+    """Record run ``run`` as finished (overwrites a record left by an earlier attempt)."""
+    row = {k: record.get(k) for k in schema.fieldNames()}
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(
+        join_path(_log_path(root), f"run={run}")
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path)
