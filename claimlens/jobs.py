@@ -8,12 +8,9 @@ checkpoints) put their output in a fresh run folder under the session's
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.dates import utc_date
 from claimlens.operators import conform, integrity, marts, profile, quality, rollups
 from claimlens.plans import batch, dimension, export, fact as fact_plan, incremental
 from claimlens.plans.workspace import join_path, run_folder
@@ -370,14 +367,10 @@ def customer_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfills the stored fact in yearly runs by ingestion time, then runs once more (a no-op)."""
+    """Refreshes a new stored fact with every claim ingested so far, then once more (a no-op)."""
     s = _sources(spark, tables_dir)
     store = join_path(run_folder(spark, "incremental_fact_refresh"), "store")
-    ingest_year = F.year(utc_date(F.col("ingested_at")))
-    years = s.claims.agg(F.min(ingest_year), F.max(ingest_year)).first()
-    if years[0] is not None:
-        for year in range(years[0], years[1] + 1):
-            incremental.refresh_fact(spark, s, store, upto=datetime(year + 1, 1, 1, tzinfo=timezone.utc))
+    incremental.refresh_fact(spark, s, store)
     incremental.refresh_fact(spark, s, store)
     return incremental.stored_fact(spark, store)
 

@@ -1,15 +1,14 @@
 """Conformance: key filters, name flags, record survivorship, date normalisation.
 
-Survivorship is written as an aggregate, not a window: each customer id keeps
-the minimum of a struct whose leading fields encode the preference order. The
-aggregate is combined map-side, so an id held by millions of rows (a fleet
-account, a bulk import) is reduced inside every task before the shuffle and
-never lands whole in one task.
+Survivorship keeps the first row per id under a fixed total order. Spark
+plans ``row_number() == 1`` with a per-task group limit ahead of the shuffle,
+so an id held by millions of rows (a fleet account, a bulk import) is cut to
+one row inside every task and never lands whole in one reducer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import calendar_date
@@ -30,52 +29,41 @@ def flag_canonical_name(customers: DataFrame) -> DataFrame:
     )
 
 
-def _nulls_last(col: Column) -> Column:
-    """0 for a value, 1 for NULL: sorts present values before missing ones."""
-    return F.when(col.isNull(), F.lit(1)).otherwise(F.lit(0))
+def survivor_order() -> list[Column]:
+    """Sort order that puts the preferred record of an id first.
 
-
-def survivor_rank_key() -> Column:
-    """A struct that sorts the preferred record of an id first.
-
-    Order: canonical name, then a non-canonical name, then no name; latest
-    registration date; highest lifetime value (NaN above every number); then
-    name, country and tier ascending by code point. NULLs go last at every step.
-    The record's own columns follow, so the minimum carries the whole row.
+    Canonical name, then a non-canonical name, then no name; latest
+    registration date; highest lifetime value (NaN above every number, as
+    Spark orders it); then name, country and tier ascending by code point.
+    NULLs go last at every step. Rows equal on all of these are equal in
+    every column, so the pick does not depend on row order or partitioning.
     """
     flag = is_canonical_name(F.col("name"), F.col("customer_id"))
-    lv = F.col("lifetime_value")
-    reg = F.col("registration_date")
-    return F.struct(
-        F.when(flag, F.lit(0)).when(~flag, F.lit(1)).otherwise(F.lit(2)).alias("k_name"),
-        _nulls_last(reg).alias("k_reg_null"),
-        (-F.unix_date(reg)).alias("k_reg"),
-        F.when(lv.isNull(), F.lit(2)).when(F.isnan(lv), F.lit(0)).otherwise(F.lit(1)).alias("k_lv_class"),
-        F.when(F.isnan(lv), F.lit(0.0)).otherwise(-lv).alias("k_lv"),
-        _nulls_last(F.col("name")).alias("k_n_null"),
-        F.col("name").alias("k_n"),
-        _nulls_last(F.col("country")).alias("k_c_null"),
-        F.col("country").alias("k_c"),
-        _nulls_last(F.col("tier")).alias("k_t_null"),
-        F.col("tier").alias("k_t"),
-        *(F.col(c).alias(f"v_{c}") for c in CUSTOMER_COLUMNS if c != "customer_id"),
-    )
+    return [
+        F.when(flag, F.lit(0)).when(~flag, F.lit(1)).otherwise(F.lit(2)),
+        F.col("registration_date").desc_nulls_last(),
+        F.col("lifetime_value").desc_nulls_last(),
+        F.col("name").asc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+        F.col("tier").asc_nulls_last(),
+    ]
 
 
 def survive_customers(customers: DataFrame) -> DataFrame:
     """One conformed row per non-NULL ``customer_id``, chosen by the fixed preference order.
 
-    The result does not depend on row order or partitioning, and applying it
-    to its own output changes nothing.
+    Written as ``row_number() == 1`` over the id: Spark plans it with a
+    partial group limit before the shuffle, so every task forwards at most
+    one row per id and a hot id never reaches one reducer as raw rows. The
+    result does not depend on row order or partitioning, and applying it to
+    its own output changes nothing.
     """
-    best = (
+    by_id = Window.partitionBy("customer_id").orderBy(*survivor_order())
+    return (
         drop_null_keys(customers.select(*CUSTOMER_COLUMNS))
-        .groupBy("customer_id")
-        .agg(F.min(survivor_rank_key()).alias("best"))
-    )
-    return best.select(
-        "customer_id",
-        *(F.col(f"best.v_{c}").alias(c) for c in CUSTOMER_COLUMNS if c != "customer_id"),
+        .withColumn("_rank", F.row_number().over(by_id))
+        .where(F.col("_rank") == 1)
+        .select(*CUSTOMER_COLUMNS)
     )
 
 

@@ -1,53 +1,85 @@
 """A tiny run log for stores that grow run by run.
 
-Each successful run appends one record (run number plus what it processed)
-as its own one-row Parquet folder ``_commits/run=<n>``. Data of run ``n`` is
-written first; the record is written last, so a run that stopped midway has
-no record and its partial data is ignored and later overwritten by the
-retry, which reuses the same number. The log grows by one small row per run,
-never with the data.
+Each finished run leaves one small JSON record ``_commits/run=<n>.json``
+(what it processed). Data of run ``n`` is written first and the record last;
+the record is written under a temporary name and renamed into place, so it
+appears whole or not at all. A run that stopped midway therefore has no
+record: readers ignore its partial data and the retry, which reuses the same
+number, overwrites it. The log lives on the same (shared) file system as the
+data and grows by one small file per run, never with the data.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from claimlens.plans.workspace import join_path
 
+_PREFIX = "run="
+_SUFFIX = ".json"
+
 
 def _log_path(root: str) -> str:
     return join_path(root, "_commits")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def read_commits(spark: SparkSession, root: str) -> list[dict]:
-    """All run records, oldest first (empty for a new store)."""
-    path = _log_path(root)
-    if not _exists(spark, path):
-        return []
-    rows = spark.read.parquet(path).collect()
-    return sorted((r.asDict() for r in rows), key=lambda r: r["run"])
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def last_commit(spark: SparkSession, root: str) -> dict | None:
-    commits = read_commits(spark, root)
-    return commits[-1] if commits else None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def write_commit(spark: SparkSession, root: str, run: int, record: dict, schema: StructType) -> None:
-    """Record run ``run`` as finished (overwrites a record left by an earlier attempt)."""
-    row = {k: record.get(k) for k in schema.fieldNames()}
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(
-        join_path(_log_path(root), f"run={run}")
-    )
+def last_run(spark: SparkSession, root: str) -> int | None:
+    """Number of the last finished run, or ``None`` for a new store."""
+    hpath, fs = _fs(spark, _log_path(root))
+    if not fs.exists(hpath):
+        return None
+    runs = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and name.startswith(_PREFIX) and name.endswith(_SUFFIX):
+            runs.append(int(name[len(_PREFIX) : -len(_SUFFIX)]))
+    return max(runs) if runs else None
+
+
+def read_record(spark: SparkSession, root: str, run: int) -> dict:
+    """The record of one finished run."""
+    hpath, fs = _fs(spark, join_path(_log_path(root), f"{_PREFIX}{run}{_SUFFIX}"))
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        text = "\n".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return {"run": run, **json.loads(text)}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
+def last_commit(spark: SparkSession, root: str) -> dict | None:
+    run = last_run(spark, root)
+    return None if run is None else read_record(spark, root, run)
+
+
+def write_commit(spark: SparkSession, root: str, run: int, record: dict) -> None:
+    """Record run ``run`` as finished, atomically (replaces a record of an earlier attempt)."""
+    log = _log_path(root)
+    final, fs = _fs(spark, join_path(log, f"{_PREFIX}{run}{_SUFFIX}"))
+    temp, _ = _fs(spark, join_path(log, f"_tmp-{uuid.uuid4().hex}{_SUFFIX}"))
+    out = fs.create(temp, True)
+    try:
+        out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    if not fs.rename(temp, final):
+        raise OSError(f"could not record run {run} in {log}")

@@ -17,31 +17,28 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from claimlens.operators.conform import CUSTOMER_COLUMNS, drop_null_keys, survive_customers
-from claimlens.plans.commits import last_commit, write_commit
+from claimlens.plans.commits import last_run, write_commit
 from claimlens.plans.workspace import join_path
 
-VERSION_RECORD = StructType([StructField("committed_at_micros", LongType())])
-
-
 def _version_path(store: str, version: int) -> str:
     return join_path(store, "versions", f"v={version}")
 
 
 def current_dimension(spark: SparkSession, store: str) -> DataFrame | None:
     """The latest whole version of the stored dimension, or ``None`` for a new store."""
-    last = last_commit(spark, store)
+    last = last_run(spark, store)
     if last is None:
         return None
-    return spark.read.parquet(_version_path(store, last["run"]))
+    return spark.read.parquet(_version_path(store, last))
 
 
 def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict:
     """Merge one delivery of customer rows into the stored dimension; returns the version record."""
     delivered = drop_null_keys(delivery.select(*CUSTOMER_COLUMNS))
-    stored = current_dimension(spark, store)
+    last = last_run(spark, store)
+    stored = None if last is None else spark.read.parquet(_version_path(store, last))
     if stored is None:
         merged = survive_customers(delivered)
     else:
@@ -49,12 +46,11 @@ def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict
         untouched = stored.join(touched, on="customer_id", how="left_anti")
         contenders = stored.join(touched, on="customer_id", how="left_semi").unionByName(delivered)
         merged = untouched.unionByName(survive_customers(contenders))
-    last = last_commit(spark, store)
-    version = (last["run"] + 1) if last else 1
+    version = (last + 1) if last is not None else 1
     path = _version_path(store, version)
     merged.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(path)
     record = {"committed_at_micros": time.time_ns() // 1000}
-    write_commit(spark, store, version, record, VERSION_RECORD)
+    write_commit(spark, store, version, record)
     return {"version": version, **record}
 
 

@@ -19,22 +19,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from claimlens.plans.commits import last_commit, path_exists, write_commit
+from claimlens.plans.commits import last_commit, last_run, path_exists, write_commit
 from claimlens.plans.fact import build_fact
 from claimlens.plans.workspace import join_path
 from claimlens.sources.tables import Sources
 
-RUN_RECORD = StructType(
-    [
-        StructField("low_watermark_micros", LongType()),
-        StructField("high_watermark_micros", LongType()),
-        StructField("fact_rows", LongType()),
-    ]
-)
-
-
 def _fact_path(store: str) -> str:
     return join_path(store, "fact")
 
@@ -74,15 +64,15 @@ def refresh_fact(
 
     rows = spark.read.parquet(join_path(_fact_path(store), f"run={run}")).count()
     record = {"low_watermark_micros": low, "high_watermark_micros": high, "fact_rows": rows}
-    write_commit(spark, store, run, record, RUN_RECORD)
+    write_commit(spark, store, run, record)
     return {"run": run, **record}
 
 
 def stored_fact(spark: SparkSession, store: str) -> DataFrame:
     """The fact rows of all finished runs (partial runs are skipped)."""
-    previous = last_commit(spark, store)
+    last = last_run(spark, store)
     path = _fact_path(store)
-    if previous is None or not path_exists(spark, path):
+    if last is None or not path_exists(spark, path):
         raise FileNotFoundError(f"no finished refresh run in {store}")
     stored = spark.read.option("basePath", path).parquet(path)
-    return stored.where(F.col("run") <= F.lit(previous["run"])).drop("run")
+    return stored.where(F.col("run") <= F.lit(last)).drop("run")
