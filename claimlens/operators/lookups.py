@@ -85,9 +85,13 @@ def default_salt_buckets(df: DataFrame) -> int:
         return 200
 
 
-def _row_hash(df: DataFrame) -> Column:
-    """Deterministic per-row hash, so a recomputed task assigns the same salts."""
-    return F.xxhash64(*(F.col(c) for c in df.columns))
+# Columns hashed into a claim's salt: deterministic (a recomputed task assigns
+# the same salts) and already read by the fact, so the scan stays pruned.
+SALT_COLUMNS = ("claim_id", "claim_date")
+
+
+def _row_hash() -> Column:
+    return F.xxhash64(*(F.col(c) for c in SALT_COLUMNS))
 
 
 def enriched_claim_columns(claims: DataFrame) -> DataFrame:
@@ -138,7 +142,7 @@ def enrich_claims(
         spread = key.isNull() | key.isin(hot) if hot else key.isNull()
         left = left.withColumn(
             _SALT,
-            F.when(spread, F.pmod(_row_hash(claims), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),
+            F.when(spread, F.pmod(_row_hash(), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),
         )
         fan_out = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
         salts = F.when(key.isin(hot), fan_out).otherwise(F.array(F.lit(0))) if hot else F.array(F.lit(0))
