@@ -217,6 +217,44 @@ def approx_unique_customers_by_tier(spark: SparkSession, tables_dir: str) -> Dat
     return marts.approx_unique_customers_by_tier(_fact(spark, tables_dir))
 
 
+def valid_key_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers rows with a customer id."""
+    return conform.drop_null_keys(_sources(spark, tables_dir).customers)
+
+
+def default_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claim fact with ``customer_tier`` (NULL tier shown as the unknown label)."""
+    return conform.default_tier(_fact(spark, tables_dir), DEFAULT_RULES.unknown_customer_tier)
+
+
+def portfolio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of each portfolio, labelled with the portfolio."""
+    return marts.portfolio_fact_rows(_fact(spark, tables_dir), DEFAULT_RULES)
+
+
+def claim_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.totals_summary(_fact(spark, tables_dir))
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.status_counts_summary(_fact(spark, tables_dir), DEFAULT_RULES)
+
+
+def approval_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.approval_rate_summary(_fact(spark, tables_dir), DEFAULT_RULES)
+
+
+def premium_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.premium_commission_by_version(_fact(spark, tables_dir))
+
+
+def mart_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten marts over one stored fact: rows and claims covered per mart (marts are not written)."""
+    work = run_folder(spark, "mart_catalog")
+    stored = fact_plan.write_fact(_fact(spark, tables_dir), join_path(work, "fact"))
+    return marts.mart_summary(marts.build_marts(stored, DEFAULT_RULES))
+
+
 # Dashboard roll-ups.
 
 
@@ -358,6 +396,21 @@ def dashboard_feed_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.dashboard_feed(spark, root)
 
 
+def parquet_mart_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the ten marts as Parquet folders and reads them back (no gate)."""
+    work = run_folder(spark, "parquet_mart_sink")
+    paths = batch.write_marts(_fact(spark, tables_dir), join_path(work, "marts"), DEFAULT_RULES)
+    return batch.written_mart_summary(spark, paths)
+
+
+def csv_mart_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports both portfolio marts as CSV, then reads the rows back by header with declared types."""
+    work = run_folder(spark, "csv_mart_source")
+    root = join_path(work, "csv")
+    export.export_portfolios(_fact(spark, tables_dir), root).collect()
+    return export.read_exported_rows(spark, root)
+
+
 def customer_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the stored customer dimension from yearly deliveries (by registration year)."""
     customers = _sources(spark, tables_dir).customers

@@ -310,3 +310,63 @@ def claim_amount_quantiles_approx(claims: DataFrame, accuracy: int = 10_000) ->
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# Shared measures as one-row reports over the whole fact.
+
+
+def totals_summary(fact: DataFrame) -> DataFrame:
+    """One row: claim count, total and mean amount."""
+    return fact.agg(*claim_totals())
+
+
+def status_counts_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """One row: claims with each of the three statuses (exact text)."""
+    return fact.agg(
+        count_equal("status", rules.approved).alias("approved_claims"),
+        count_equal("status", rules.rejected).alias("rejected_claims"),
+        count_equal("status", rules.pending).alias("pending_claims"),
+    )
+
+
+def approval_rate_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """One row: claims, approvals and the approval rate over the whole fact."""
+    agg = fact.agg(count_of("claim_id").alias("claim_count"), count_equal("status", rules.approved).alias("approved_claims"))
+    return agg.select("*", approval_rate())
+
+
+def premium_commission_by_version(fact: DataFrame) -> DataFrame:
+    """Per resolved product version: claims and estimated premium and commission."""
+    agg = fact.groupBy("product_code", "product_version").agg(
+        count_of("claim_id").alias("claim_count"),
+        F.min("avg_premium").alias("avg_premium"),
+        F.min("commission_rate").alias("commission_rate"),
+    )
+    return agg.select("*", *premium_and_commission())
+
+
+def portfolio_fact_rows(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """Fact rows of every portfolio, labelled with the portfolio name (a row can belong to several)."""
+    out = None
+    for name, codes in rules.portfolios.items():
+        part = portfolio_filter(fact, codes).select(F.lit(name).alias("portfolio"), *fact.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def mart_summary(mart_frames: dict[str, DataFrame]) -> DataFrame:
+    """One row per mart: its name, rows and the sum of its claim count column."""
+    parts = []
+    for name in MART_NAMES:
+        if name in mart_frames:
+            parts.append(
+                mart_frames[name].agg(
+                    F.lit(name).alias("mart"),
+                    F.count(F.lit(1)).cast("long").alias("row_count"),
+                    F.coalesce(F.sum(mart_claim_count_column(name)), F.lit(0)).cast("long").alias("claim_count"),
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -45,10 +45,14 @@ def export_portfolios(fact: DataFrame, root: str, rules: BusinessRules = DEFAULT
     return parts[0].unionByName(parts[1])
 
 
-def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Headline figures per portfolio from the exported CSV folders under ``root``."""
-    rows = portfolio_rows(
+def read_exported_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Both exported portfolio marts under ``root`` as labelled portfolio rows."""
+    return portfolio_rows(
         read_portfolio_csv(spark, join_path(root, "health_life"), "health_life"),
         read_portfolio_csv(spark, join_path(root, "property_casualty"), "property_casualty"),
     )
-    return portfolio_kpis(rows)
+
+
+def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures per portfolio from the exported CSV folders under ``root``."""
+    return portfolio_kpis(read_exported_rows(spark, root))
