@@ -126,7 +126,7 @@ def enrich_claims(
     if salt_buckets is None:
         salt_buckets = default_salt_buckets(claims)
 
-    left = claims
+    left = enriched_claim_columns(claims)
     cust = clean_customers.select(
         "customer_id",
         F.col("name").alias("customer_name"),
@@ -151,24 +151,8 @@ def enrich_claims(
     else:
         joined = left.join(cust, on="customer_id", how="left")
 
-    types = {f.name: f.dataType for f in claims.schema.fields}
-    return joined.select(
-        "claim_id",
-        "customer_id",
-        calendar_date(F.col("claim_date"), types["claim_date"]).alias("claim_date"),
-        "claim_type",
-        "claim_amount",
-        "status",
-        F.col("country").alias("claim_country"),
-        "customer_name",
-        "customer_country",
-        "registration_date",
-        "tier",
-        "lifetime_value",
-        F.when(F.col("_matched"), F.lit("MATCHED")).otherwise(F.lit("UNMATCHED")).alias(
-            "customer_match_status"
-        ),
-    )
+    matched = F.when(F.col("_matched"), F.lit("MATCHED")).otherwise(F.lit("UNMATCHED"))
+    return joined.select(*ENRICHED_COLUMNS[:-1], matched.alias("customer_match_status"))
 
 
 def _version_side(products_dated: DataFrame) -> DataFrame:

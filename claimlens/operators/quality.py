@@ -286,6 +286,36 @@ def fact_reconciliation(fact: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_counts(fact: DataFrame, raw_rows: int, raw_duplicate_ids: int) -> dict:
+    """The reconciliation row, reusing the raw claims' repeated-id count when it must be equal.
+
+    Every claims row yields at least one fact row (both joins are left
+    joins). When the fact has exactly as many rows as the claims, each claim
+    yielded exactly one row with its own claim id, so the repeated ids of the
+    fact are those of the claims and need no second shuffle. Otherwise they
+    are counted on the fact.
+    """
+    counts = fact.agg(
+        F.count(F.lit(1)).cast("long").alias("fact_row_count"),
+        count_where(F.col("product_code").isNull()).cast("long").alias("unmatched_products"),
+        count_where(F.col("customer_match_status") == "UNMATCHED").cast("long").alias("unmatched_customers"),
+    ).first()
+    same = counts["fact_row_count"] == raw_rows
+    duplicates = (
+        raw_duplicate_ids
+        if same
+        else count_duplicate_groups(fact, ["claim_id"], "d").first()["d"]
+    )
+    return {
+        "fact_row_count": counts["fact_row_count"],
+        "raw_claim_count": raw_rows,
+        "row_count_reconciliation": same,
+        "duplicate_claim_ids": duplicates,
+        "unmatched_products": counts["unmatched_products"],
+        "unmatched_customers": counts["unmatched_customers"],
+    }
+
+
 def fact_quality_gate(reconciliation: DataFrame) -> DataFrame:
     """One row: the two publishing conditions and ``passed``."""
     return reconciliation.select(
@@ -297,8 +327,20 @@ def fact_quality_gate(reconciliation: DataFrame) -> DataFrame:
 
 def enforce_gate(gate: DataFrame) -> dict:
     """Evaluate the one-row gate; raise naming the failed conditions when it did not pass."""
-    row = gate.first()
-    verdict = row.asDict()
+    return enforce_verdict(gate.first().asDict())
+
+
+def gate_verdict(reconciliation: dict) -> dict:
+    """The gate row for an already evaluated reconciliation."""
+    return {
+        "row_count_reconciliation": reconciliation["row_count_reconciliation"],
+        "duplicate_claim_ids": reconciliation["duplicate_claim_ids"],
+        "passed": bool(reconciliation["row_count_reconciliation"]) and reconciliation["duplicate_claim_ids"] == 0,
+    }
+
+
+def enforce_verdict(verdict: dict) -> dict:
+    """Raise naming the failed conditions unless the verdict passed."""
     if not verdict["passed"]:
         failed = []
         if not verdict["row_count_reconciliation"]:

@@ -42,7 +42,7 @@ def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict
     if stored is None:
         merged = survive_customers(delivered)
     else:
-        touched = delivered.select("customer_id").distinct()
+        touched = delivered.select("customer_id")
         untouched = stored.join(touched, on="customer_id", how="left_anti")
         contenders = stored.join(touched, on="customer_id", how="left_semi").unionByName(delivered)
         merged = untouched.unionByName(survive_customers(contenders))

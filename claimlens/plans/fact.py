@@ -28,9 +28,14 @@ def clean_customers(sources: Sources) -> DataFrame:
 
 
 def enriched_claims(
-    sources: Sources, hot_keys: Sequence | None = None, salt_buckets: int | None = None
+    sources: Sources,
+    hot_keys: Sequence | None = None,
+    salt_buckets: int | None = None,
+    conformed_customers: DataFrame | None = None,
 ) -> DataFrame:
-    return enrich_claims(sources.claims, clean_customers(sources), hot_keys, salt_buckets)
+    """Claims with their surviving customer; ``conformed_customers`` skips survivorship when given."""
+    dimension = conformed_customers if conformed_customers is not None else clean_customers(sources)
+    return enrich_claims(sources.claims, dimension, hot_keys, salt_buckets)
 
 
 def build_fact(
@@ -38,9 +43,15 @@ def build_fact(
     hot_keys: Sequence | None = None,
     salt_buckets: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    conformed_customers: DataFrame | None = None,
 ) -> DataFrame:
-    """Lazy fact plan: one row per claims row and product version in force (or none)."""
-    enriched = enriched_claims(sources, hot_keys, salt_buckets)
+    """Lazy fact plan: one row per claims row and product version in force (or none).
+
+    ``conformed_customers`` may supply an already conformed dimension (for
+    example the stored one kept by :mod:`claimlens.plans.dimension`); it must
+    hold one row per customer id.
+    """
+    enriched = enriched_claims(sources, hot_keys, salt_buckets, conformed_customers)
     return resolve_product_versions(enriched, normalize_validity_dates(sources.products), broadcast_rows)
 
 

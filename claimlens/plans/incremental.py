@@ -34,13 +34,19 @@ def _as_instant(micros: int):
 
 
 def refresh_fact(
-    spark: SparkSession, sources: Sources, store: str, upto: datetime | int | None = None
+    spark: SparkSession,
+    sources: Sources,
+    store: str,
+    upto: datetime | int | None = None,
+    conformed_customers: DataFrame | None = None,
 ) -> dict:
     """Append the fact rows of newly ingested claims to the store; returns the run record.
 
     ``upto`` (epoch microseconds or an aware datetime) caps the new
     high-water mark; by default the newest ``ingested_at`` present is used.
     A run with nothing new writes nothing and returns ``None`` as ``run``.
+    ``conformed_customers`` (for example the stored customer dimension) spares
+    each run the survivorship over the whole customer table.
     """
     previous = last_commit(spark, store)
     low = previous["high_watermark_micros"] if previous else None
@@ -59,7 +65,9 @@ def refresh_fact(
     window = sources.claims.where(F.col("ingested_at") <= _as_instant(high))
     if low is not None:
         window = window.where(F.col("ingested_at") > _as_instant(low))
-    fact = build_fact(Sources(window, sources.customers, sources.products))
+    fact = build_fact(
+        Sources(window, sources.customers, sources.products), conformed_customers=conformed_customers
+    )
     fact.write.mode("overwrite").parquet(join_path(_fact_path(store), f"run={run}"))
 
     rows = spark.read.parquet(join_path(_fact_path(store), f"run={run}")).count()

@@ -7,7 +7,9 @@ import pytest
 from builders import claims, customers, products
 from claimlens.operators import quality
 from claimlens.operators.integrity import dangling_keys, duplicate_records, orphan_claims
+from claimlens.plans.fact import build_fact
 from claimlens.rules import BusinessRules
+from claimlens.sources import read_sources
 
 
 def test_duplicate_groups_count_null_keys_as_one_group(spark):
@@ -109,3 +111,14 @@ def test_orphans_and_duplicates(spark):
     assert dangling_keys(c, k).first()["dangling_claims"] == 2
     dates = [r["registration_date"] for r in duplicate_records(k).collect()]
     assert [str(x) for x in dates] == ["2020-01-01", "2020-01-02", "None"]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_reconciliation_shortcut_equals_the_full_count(spark, folder, request):
+    src = read_sources(spark, request.getfixturevalue(folder))
+    fact = build_fact(src)
+    full = quality.fact_reconciliation(fact, src.claims).first().asDict()
+    raw = quality.claims_quality_report(src.claims).first()
+    quick = quality.reconcile_counts(fact, raw["row_count"], raw["duplicate_claim_ids"])
+    assert quick == full
+    assert quality.gate_verdict(quick) == quality.fact_quality_gate(quality.fact_reconciliation(fact, src.claims)).first().asDict()
