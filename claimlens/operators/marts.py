@@ -226,15 +226,13 @@ def top_customers_by_amount(fact: DataFrame, k: int = 100) -> DataFrame:
     Per-id totals are a partial+final aggregate; the top ``k`` is taken by
     ``orderBy().limit()``, which keeps only ``k`` rows per task before merging.
     """
+    # Name and tier come from the one surviving customer row (or are NULL for
+    # an unmatched id), so they are constant per id and can join the grouping
+    # key; this keeps the aggregate a hash aggregate.
     per_id = (
         fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max("customer_name").alias("customer_name"),
-            F.max("tier").alias("tier"),
-            count_of("claim_id").alias("claim_count"),
-            claim_totals()[1],
-        )
+        .groupBy("customer_id", "customer_name", "tier")
+        .agg(count_of("claim_id").alias("claim_count"), claim_totals()[1])
     )
     top = per_id.orderBy(F.col("total_claim_amount").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
     order = Window.orderBy(F.col("total_claim_amount").desc_nulls_last(), F.col("customer_id").asc())

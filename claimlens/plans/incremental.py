@@ -29,7 +29,8 @@ def _fact_path(store: str) -> str:
     return join_path(store, "fact")
 
 
-def _as_instant(micros: int):
+def as_instant(micros: int) -> F.Column:
+    """A timestamp literal for epoch microseconds (folded to a constant, so it reaches the scan)."""
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
@@ -54,17 +55,17 @@ def refresh_fact(
 
     pending = sources.claims
     if low is not None:
-        pending = pending.where(F.col("ingested_at") > _as_instant(low))
+        pending = pending.where(F.col("ingested_at") > as_instant(low))
     if upto is not None:
         bound = upto if isinstance(upto, int) else int(upto.timestamp() * 1_000_000)
-        pending = pending.where(F.col("ingested_at") <= _as_instant(bound))
+        pending = pending.where(F.col("ingested_at") <= as_instant(bound))
     high = pending.agg(F.max(F.unix_micros(F.col("ingested_at")))).first()[0]
     if high is None:
         return {"run": None, "low_watermark_micros": low, "high_watermark_micros": low, "fact_rows": 0}
 
-    window = sources.claims.where(F.col("ingested_at") <= _as_instant(high))
+    window = sources.claims.where(F.col("ingested_at") <= as_instant(high))
     if low is not None:
-        window = window.where(F.col("ingested_at") > _as_instant(low))
+        window = window.where(F.col("ingested_at") > as_instant(low))
     fact = build_fact(
         Sources(window, sources.customers, sources.products), conformed_customers=conformed_customers
     )

@@ -13,11 +13,11 @@ restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens.functions.dates import utc_date, wall_clock_as_utc_instant, wall_clock_utc_micros, MICROS_PER_DAY
+from claimlens.functions.dates import MICROS_PER_DAY, utc_date, wall_clock_as_utc_instant, wall_clock_utc_micros
 from claimlens.functions.measures import money_sum
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
 from claimlens.operators.lookups import enrich_claims, resolve_product_versions
@@ -125,7 +125,7 @@ def run_country_summary_stream(
     return latest_rows(spark, log_root, ["claim_country"], COUNTRY_COLUMNS)
 
 
-def on_time(claims: DataFrame, lateness_days: int) -> F.Column:
+def on_time(lateness_days: int) -> F.Column:
     """True when a row arrived no later than its claim time (read as UTC) plus the allowed lateness."""
     deadline = wall_clock_utc_micros(F.col("claim_date")) + F.lit(lateness_days * MICROS_PER_DAY)
     ok = F.unix_micros(F.col("ingested_at")) <= deadline
@@ -147,7 +147,7 @@ def run_daily_claims_with_cutoff(
     Returns ``(daily, late_rows)`` read back from the two sinks.
     """
     spark = claims_stream.sparkSession
-    flagged = claims_stream.withColumn("_on_time", on_time(claims_stream, lateness_days))
+    flagged = claims_stream.withColumn("_on_time", on_time(lateness_days))
 
     late_path = join_path(work, "late_rows")
     late_query = (

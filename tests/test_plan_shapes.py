@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from claimlens.operators import marts
 from claimlens.operators.conform import survive_customers
 from claimlens.plans.fact import build_fact
+from claimlens.plans.incremental import as_instant
 from claimlens.sources import read_sources
 
 
@@ -41,3 +44,10 @@ def test_hot_customers_are_salted(spark, small_dir):
     fact = build_fact(read_sources(spark, small_dir), hot_keys=[1_000_007], salt_buckets=8)
     logical = fact._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in logical and "1000007" in logical
+
+
+def test_refresh_window_filters_reach_the_scan(spark, tiny_dir):
+    claims = read_sources(spark, tiny_dir).claims
+    window = claims.where(F.col("ingested_at") > as_instant(1_600_000_000_000_000))
+    scan = [line for line in _plan(window).splitlines() if "claims.parquet" in line][0]
+    assert "GreaterThan(ingested_at" in scan
