@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from claimlens import jobs
 from claimlens.functions.dates import wall_clock_utc_micros
 from claimlens.operators import marts
 from claimlens.plans.fact import build_fact
@@ -76,3 +77,17 @@ def test_lateness_cutoff_splits_rows(spark, small_dir, workdir):
     assert _rows(late) == _rows(expected_late)
     on_time = claims.count() - expected_late.count()
     assert daily.agg(F.sum("claim_count")).first()[0] == on_time
+
+
+def test_ingestion_time_jobs_do_not_depend_on_the_session_zone(spark, small_dir, workdir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            stream = read_claims_stream(spark, f"{small_dir}/claims.parquet")
+            daily, late = streaming.run_daily_claims_with_cutoff(stream, os.path.join(workdir, zone.replace("/", "_")), 7)
+            results.append((_rows(daily), late.count(), _rows(jobs.late_arrival_profile(spark, small_dir))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
