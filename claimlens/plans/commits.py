@@ -1,12 +1,13 @@
 """A tiny run log for stores that grow run by run.
 
-Each finished run leaves one small JSON record ``_commits/run=<n>.json``
-(what it processed). Data of run ``n`` is written first and the record last;
-the record is written under a temporary name and renamed into place, so it
-appears whole or not at all. A run that stopped midway therefore has no
-record: readers ignore its partial data and the retry, which reuses the same
-number, overwrites it. The log lives on the same (shared) file system as the
-data and grows by one small file per run, never with the data.
+Each attempt of a run writes its data to a fresh folder of its own. When the
+data is complete, one small JSON record ``_commits/run=<n>.json`` names that
+folder and what was processed; it is written under a temporary name and
+renamed into place, so it appears whole or not at all. A run that stopped
+midway therefore has no record: readers never look at its folder, and the
+retry writes a new one. Nothing is ever deleted or overwritten. The log lives
+on the same (shared) file system as the data and grows by one small file per
+run, never with the data.
 """
 
 from __future__ import annotations
@@ -50,6 +51,25 @@ def last_run(spark: SparkSession, root: str) -> int | None:
     return max(runs) if runs else None
 
 
+def new_attempt_folder(root: str, kind: str) -> str:
+    """A fresh folder for one attempt's data under ``root/kind``."""
+    return join_path(root, kind, f"a{uuid.uuid4().hex}")
+
+
+def read_commits(spark: SparkSession, root: str) -> list[dict]:
+    """All run records, oldest first (empty for a new store)."""
+    last = last_run(spark, root)
+    if last is None:
+        return []
+    hpath, fs = _fs(spark, _log_path(root))
+    runs = sorted(
+        int(s.getPath().getName()[len(_PREFIX) : -len(_SUFFIX)])
+        for s in fs.listStatus(hpath)
+        if s.isFile() and s.getPath().getName().startswith(_PREFIX) and s.getPath().getName().endswith(_SUFFIX)
+    )
+    return [read_record(spark, root, run) for run in runs]
+
+
 def read_record(spark: SparkSession, root: str, run: int) -> dict:
     """The record of one finished run."""
     hpath, fs = _fs(spark, join_path(_log_path(root), f"{_PREFIX}{run}{_SUFFIX}"))
@@ -70,16 +90,14 @@ def last_commit(spark: SparkSession, root: str) -> dict | None:
 
 
 def write_commit(spark: SparkSession, root: str, run: int, record: dict) -> None:
-    """Record run ``run`` as finished, atomically (replaces a record of an earlier attempt)."""
+    """Record run ``run`` as finished, atomically; fails if that run is already recorded."""
     log = _log_path(root)
     final, fs = _fs(spark, join_path(log, f"{_PREFIX}{run}{_SUFFIX}"))
     temp, _ = _fs(spark, join_path(log, f"_tmp-{uuid.uuid4().hex}{_SUFFIX}"))
-    out = fs.create(temp, True)
+    out = fs.create(temp, False)
     try:
         out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(temp, final):
-        raise OSError(f"could not record run {run} in {log}")
+    if fs.exists(final) or not fs.rename(temp, final):
+        raise OSError(f"run {run} of {root} is already recorded by another writer")

@@ -7,8 +7,9 @@ deliveries, and a delivery applied twice changes nothing.
 
 Each merge reads the current version, recomputes only the ids the delivery
 touches (a semi join against the delivered keys), keeps the other rows as
-they are, and writes the result as the next version ``v=<n>``. The version
-is recorded in the run log last, so readers always see a whole version.
+they are, and writes the result as the next version into a fresh folder. The
+version is recorded in the run log last, naming its folder, so readers always
+see a whole version and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -19,26 +20,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.conform import CUSTOMER_COLUMNS, drop_null_keys, survive_customers
-from claimlens.plans.commits import last_run, write_commit
+from claimlens.plans.commits import last_commit, new_attempt_folder, write_commit
 from claimlens.plans.workspace import join_path
 
-def _version_path(store: str, version: int) -> str:
-    return join_path(store, "versions", f"v={version}")
+def _version_path(store: str, folder: str) -> str:
+    return join_path(store, "versions", folder)
 
 
 def current_dimension(spark: SparkSession, store: str) -> DataFrame | None:
     """The latest whole version of the stored dimension, or ``None`` for a new store."""
-    last = last_run(spark, store)
+    last = last_commit(spark, store)
     if last is None:
         return None
-    return spark.read.parquet(_version_path(store, last))
+    return spark.read.parquet(_version_path(store, last["folder"]))
 
 
 def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict:
     """Merge one delivery of customer rows into the stored dimension; returns the version record."""
     delivered = drop_null_keys(delivery.select(*CUSTOMER_COLUMNS))
-    last = last_run(spark, store)
-    stored = None if last is None else spark.read.parquet(_version_path(store, last))
+    last = last_commit(spark, store)
+    stored = None if last is None else spark.read.parquet(_version_path(store, last["folder"]))
     if stored is None:
         merged = survive_customers(delivered)
     else:
@@ -46,10 +47,10 @@ def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict
         untouched = stored.join(touched, on="customer_id", how="left_anti")
         contenders = stored.join(touched, on="customer_id", how="left_semi").unionByName(delivered)
         merged = untouched.unionByName(survive_customers(contenders))
-    version = (last + 1) if last is not None else 1
-    path = _version_path(store, version)
-    merged.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(path)
-    record = {"committed_at_micros": time.time_ns() // 1000}
+    version = (last["run"] + 1) if last is not None else 1
+    path = new_attempt_folder(store, "versions")
+    merged.select(*CUSTOMER_COLUMNS).write.parquet(path)
+    record = {"committed_at_micros": time.time_ns() // 1000, "folder": path.rsplit("/", 1)[-1]}
     write_commit(spark, store, version, record)
     return {"version": version, **record}
 

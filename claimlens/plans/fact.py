@@ -1,8 +1,8 @@
 """The conformed claim fact: claims × surviving customer × product versions in force.
 
-``build_fact`` returns the lazy plan: survivorship (aggregate, combined
-map-side), a salted shuffle join to customers, and a size-checked broadcast
-interval join to product versions. ``write_fact`` materialises it as a Parquet
+``build_fact`` returns the lazy plan: survivorship (a per-id top-1 limited
+before the shuffle), a salted shuffle join to customers, and a size-checked
+broadcast interval join to product versions. ``write_fact`` materialises it as a Parquet
 table and returns the table read back, which cuts the lineage so that marts,
 reports and the gate all scan the stored fact instead of re-running the
 joins, and a lost executor costs a re-read, not a recomputation.
@@ -56,6 +56,10 @@ def build_fact(
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact as a Parquet table at ``path`` (overwriting) and return it read back."""
-    fact.write.mode("overwrite").parquet(path)
+    """Write the fact as a Parquet table at a new ``path`` and return it read back.
+
+    The stored table cuts the lineage: later reports and marts scan it
+    instead of re-running the joins, and a lost executor costs a re-read.
+    """
+    fact.write.parquet(path)
     return fact.sparkSession.read.parquet(path)

@@ -8,9 +8,10 @@ high-water mark is recorded last. A bound is a single instant and the range
 is half-open ``(previous, new]``, so rows with equal ``ingested_at`` always
 fall into the same run.
 
-A stop at any point is safe: an unrecorded run's partition is overwritten by
-the retry (same run number, same range) and ignored by readers meanwhile, so
-rows are neither lost nor repeated.
+Each attempt writes its fact rows to a fresh folder; the run record names the
+folder once it is complete. A stop at any point is safe: an unrecorded
+attempt's folder is never read, and the retry (same run number, same range)
+writes a new folder, so rows are neither lost nor repeated.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.plans.commits import last_commit, last_run, path_exists, write_commit
+from claimlens.plans.commits import last_commit, new_attempt_folder, read_commits, write_commit
 from claimlens.plans.fact import build_fact
 from claimlens.plans.workspace import join_path
 from claimlens.sources.tables import Sources
@@ -69,19 +70,23 @@ def refresh_fact(
     fact = build_fact(
         Sources(window, sources.customers, sources.products), conformed_customers=conformed_customers
     )
-    fact.write.mode("overwrite").parquet(join_path(_fact_path(store), f"run={run}"))
-
-    rows = spark.read.parquet(join_path(_fact_path(store), f"run={run}")).count()
-    record = {"low_watermark_micros": low, "high_watermark_micros": high, "fact_rows": rows}
+    folder = new_attempt_folder(store, "fact")
+    fact.write.parquet(folder)
+
+    rows = spark.read.parquet(folder).count()
+    record = {
+        "low_watermark_micros": low,
+        "high_watermark_micros": high,
+        "fact_rows": rows,
+        "folder": folder.rsplit("/", 1)[-1],
+    }
     write_commit(spark, store, run, record)
     return {"run": run, **record}
 
 
 def stored_fact(spark: SparkSession, store: str) -> DataFrame:
-    """The fact rows of all finished runs (partial runs are skipped)."""
-    last = last_run(spark, store)
-    path = _fact_path(store)
-    if last is None or not path_exists(spark, path):
+    """The fact rows of all finished runs (folders of unfinished attempts are never read)."""
+    records = read_commits(spark, store)
+    if not records:
         raise FileNotFoundError(f"no finished refresh run in {store}")
-    stored = spark.read.option("basePath", path).parquet(path)
-    return stored.where(F.col("run") <= F.lit(last)).drop("run")
+    return spark.read.parquet(*(join_path(_fact_path(store), r["folder"]) for r in records))

@@ -48,7 +48,7 @@ DAILY_COLUMNS = ("claim_day", "claim_count", "total_claim_amount")
 
 def materialize_customers(customers: DataFrame, path: str) -> DataFrame:
     """Write the conformed customer dimension once and return it read back."""
-    survive_customers(customers).write.mode("overwrite").parquet(path)
+    survive_customers(customers).write.parquet(path)
     return customers.sparkSession.read.parquet(path)
 
 

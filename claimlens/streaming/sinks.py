@@ -1,35 +1,56 @@
 """Exactly-once sinks for streaming aggregates.
 
 Aggregates run in ``update`` mode: each micro-batch emits the new value of
-every key it changed. ``foreachBatch`` writes those rows to their own
-partition ``batch_id=<n>`` with overwrite, so a batch replayed after a
-restart replaces its own output instead of adding to it. The current result
-is the row with the highest batch id per key, read back with a grouped
-``max_by`` that is combined map-side.
+every key it changed. ``foreachBatch`` writes those rows to a fresh folder
+``batch_id=<n>/attempt=a<id>``. A batch replayed after a restart writes
+another attempt with the same rows (micro-batches are deterministic), so
+nothing is ever overwritten or deleted; a reader uses only attempts whose job
+committed (Spark's ``_SUCCESS`` marker) and, per key, the row of the highest
+batch id, found with a grouped ``max_by`` that is combined map-side.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimlens.plans.workspace import join_path
 
+_ATTEMPTS = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
+
 
 def update_log_writer(log_root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's updated rows to ``log_root``."""
+    """A ``foreachBatch`` function writing each batch's updated rows under ``log_root``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(log_root, f"batch_id={batch_id}"))
+        batch.write.parquet(join_path(log_root, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}"))
 
     return write
 
 
+def complete_attempts(spark: SparkSession, log_root: str) -> list[tuple[int, str]]:
+    """(batch id, attempt) of every attempt whose write job committed."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(join_path(log_root, "batch_id=*", "attempt=*", "_SUCCESS"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    out = []
+    for status in found:
+        attempt_dir = status.getPath().getParent()
+        batch_dir = attempt_dir.getParent()
+        out.append((int(batch_dir.getName().split("=", 1)[1]), attempt_dir.getName().split("=", 1)[1]))
+    return out
+
+
 def latest_rows(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The newest row per key in an update log (NULL keys group together)."""
+    done = spark.createDataFrame(complete_attempts(spark, log_root), _ATTEMPTS)
     log = spark.read.option("basePath", log_root).parquet(log_root)
+    log = log.join(done, on=["batch_id", "attempt"], how="left_semi")
     values = [c for c in columns if c not in keys]
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*(F.col(c) for c in values)), F.col("batch_id")).alias("_v")

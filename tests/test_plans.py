@@ -78,9 +78,8 @@ def test_incremental_refresh_survives_a_stop_and_repeats_nothing(spark, small_di
     cuts = src.claims.select(F.percentile_approx(F.unix_micros("ingested_at"), [0.3, 0.6]).alias("q")).first()["q"]
     first = incremental.refresh_fact(spark, src, store, upto=int(cuts[0]))
     assert first["run"] == 1
-    # A run that dies after writing data but before recording itself leaves junk that must be ignored.
-    stray = build_fact(src)
-    stray.write.parquet(os.path.join(store, "fact", "run=2"))
+    # A run that dies after writing data but before recording itself leaves a folder that must be ignored.
+    build_fact(src).write.parquet(os.path.join(store, "fact", "a-stopped-attempt"))
     assert incremental.stored_fact(spark, store).count() == first["fact_rows"]
     second = incremental.refresh_fact(spark, src, store, upto=int(cuts[1]))
     assert second["run"] == 2 and second["low_watermark_micros"] == first["high_watermark_micros"]
