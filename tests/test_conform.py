@@ -1,5 +1,7 @@
 """Survivorship, the canonical-name flag and validity-date normalisation."""
 
+# Every customer, claim and product row below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Customer enrichment (with salting of hot keys) and the effective-date product join."""
 
+# Every customer, claim and product row below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Mart measures, edge cases and reconciliation laws."""
 
+# Every customer, claim and product row below is made up for the tests.
+
 from __future__ import annotations
 
 import numpy as np

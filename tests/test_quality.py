@@ -1,5 +1,7 @@
 """Quality checks, reports, reconciliation and the gate on hand-built tables."""
 
+# Every customer, claim and product row below is made up for the tests.
+
 from __future__ import annotations
 
 import pytest
