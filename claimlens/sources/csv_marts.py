@@ -75,11 +75,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Read-side NULL marker. The parser hands a bare empty field over as this
+# marker and a quoted empty field ("") as an empty string, so NULL and ''
+# stay apart; the marker itself never occurs in exported text.
+_BARE_EMPTY_FIELD = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read header-first CSV with the declared schema; an empty field is NULL."""
+    """Read header-first CSV with the declared schema: a bare empty field is NULL, ``""`` is ''."""
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", _BARE_EMPTY_FIELD)
+        .option("emptyValue", "")
+        # Quoted fields may hold line breaks; exported marts are small, so whole-file parsing is cheap.
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("escape", '"')
         .option("enforceSchema", False)

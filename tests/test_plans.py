@@ -14,7 +14,7 @@ from claimlens.operators.quality import GateFailedError
 from claimlens.plans import batch, dimension, export, incremental
 from claimlens.plans.fact import build_fact
 from claimlens.sources import MissingColumnsError, SourcePaths, check_sources, read_sources
-from claimlens.sources.csv_marts import PROPERTY_CASUALTY_SCHEMA, read_csv
+from claimlens.sources.csv_marts import HEALTH_LIFE_SCHEMA, PROPERTY_CASUALTY_SCHEMA, read_csv, write_csv
 from claimlens.sources.tables import Sources
 
 
@@ -106,3 +106,17 @@ def test_refresh_upto_accepts_aware_datetimes(spark, tiny_dir, workdir):
     src = read_sources(spark, tiny_dir)
     got = incremental.refresh_fact(spark, src, os.path.join(workdir, "s"), upto=dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc))
     assert got["run"] is None
+
+
+def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, workdir):
+    # Made-up mart rows with text that needs quoting and numbers that print in exponent form.
+    rows = [
+        ("GOLD", "A,T", 'say "hi"', "two\nlines", 1, 1.6e8, 1.6e8, 1, 0, 0, 100.0),
+        ("", None, "HOME", "Home", 2, 12345678.91, 6172839.455, 0, 1, 1, 0.0),
+        (None, "DE", "LIFE", None, 3, None, None, 0, 0, 3, 0.0),
+    ]
+    mart = spark.createDataFrame(rows, HEALTH_LIFE_SCHEMA)
+    path = os.path.join(workdir, "hl")
+    write_csv(mart, path)
+    back = read_csv(spark, path, HEALTH_LIFE_SCHEMA)
+    assert _rows(back) == _rows(mart)
