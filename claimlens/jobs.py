@@ -76,20 +76,24 @@ def fact_claims_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims rows with no customer row of the same id, NULL ids included."""
     s = _sources(spark, tables_dir)
     return integrity.orphan_claims(s.claims, s.customers)
 
 
 def dangling_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose non-NULL customer id matches no customer (referential integrity)."""
     s = _sources(spark, tables_dir)
     return integrity.dangling_keys(s.claims, s.customers)
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer row of an id held by several rows, for data-steward review."""
     return integrity.duplicate_records(_sources(spark, tables_dir).customers)
 
 
 def lost_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw against conformed customer ids: conformance must lose no valid id."""
     customers = _sources(spark, tables_dir).customers
     return integrity.lost_keys(customers, conform.survive_customers(customers))
 
@@ -98,48 +102,59 @@ def lost_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of every column of the three sources, with each table's row count."""
     return quality.null_counts(_sources(spark, tables_dir).as_dict())
 
 
 def duplicate_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated natural-key values per source (NULL keys group together)."""
     return quality.duplicate_key_groups(_sources(spark, tables_dir).as_dict())
 
 
 def negative_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative claim amounts and negative customer lifetime values."""
     s = _sources(spark, tables_dir)
     return quality.negative_values(s.claims, s.customers)
 
 
 def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses, claim types and tiers outside their allowed lists."""
     s = _sources(spark, tables_dir)
     return quality.domain_violations(s.claims, s.customers, DEFAULT_RULES)
 
 
 def version_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product versions overlapping another version of the same code (neighbour and strict rules)."""
     return quality.version_overlaps(_sources(spark, tables_dir).products)
 
 
 def invalid_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product versions with no start or an end before the start."""
     return quality.invalid_date_ranges(_sources(spark, tables_dir).products)
 
 
 def current_version_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes without exactly one current version."""
     return quality.current_version_violations(_sources(spark, tables_dir).products)
 
 
 def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row quality profile of the raw claims."""
     return quality.claims_quality_report(_sources(spark, tables_dir).claims, DEFAULT_RULES)
 
 
 def customers_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row quality profile of the raw customers."""
     return quality.customers_quality_report(_sources(spark, tables_dir).customers, DEFAULT_RULES)
 
 
 def products_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row quality profile of the product versions."""
     return quality.products_quality_report(_sources(spark, tables_dir).products)
 
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claim fact against the raw claims: counts, repeated ids, unmatched lookups."""
     s = _sources(spark, tables_dir)
     return quality.fact_reconciliation(fact_plan.build_fact(s), s.claims)
 
@@ -158,62 +173,77 @@ def fact_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executive KPIs over the whole fact: counts, amounts, status rates."""
     return marts.kpi_summary(_fact(spark, tables_dir))
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, amounts, approvals and estimated premium and commission per product version."""
     return marts.product_summary(_fact(spark, tables_dir))
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, amounts and approval rate per risk category."""
     return marts.risk_summary(_fact(spark, tables_dir))
 
 
 def customer_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, claim-weighted customer value and claims per customer by tier."""
     return marts.customer_tier_summary(_fact(spark, tables_dir))
 
 
 def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, amounts and approvals per claim country."""
     return marts.country_summary(_fact(spark, tables_dir))
 
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims and amounts per status with each status's share."""
     return marts.status_summary(_fact(spark, tables_dir))
 
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, amounts and approvals per calendar month."""
     return marts.monthly_summary(_fact(spark, tables_dir))
 
 
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim history per customer and claim country."""
     return marts.customer_summary(_fact(spark, tables_dir))
 
 
 def health_life_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health and life portfolio report by tier, country and product."""
     return marts.health_life_portfolio(_fact(spark, tables_dir))
 
 
 def property_casualty_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property and casualty report by country, risk and product version."""
     return marts.property_casualty_portfolio(_fact(spark, tables_dir))
 
 
 def top_customers_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 customers with the largest claimed amounts, for account and fraud review."""
     return marts.top_customers_by_amount(_fact(spark, tables_dir), 100)
 
 
 def country_product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims by country and product with country subtotals and a grand total."""
     return marts.country_product_rollup(_fact(spark, tables_dir))
 
 
 def monthly_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly claims, amounts and approvals per resolved product."""
     return marts.monthly_product_summary(_fact(spark, tables_dir))
 
 
 def claim_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 claim amount per claim type."""
     return marts.claim_amount_quantiles_approx(_sources(spark, tables_dir).claims)
 
 
 def approx_unique_customers_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per tier (HyperLogLog++)."""
     return marts.approx_unique_customers_by_tier(_fact(spark, tables_dir))
 
 
@@ -233,18 +263,22 @@ def portfolio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claim_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim count, total and mean amount over the whole fact."""
     return marts.totals_summary(_fact(spark, tables_dir))
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved, rejected and pending claims over the whole fact."""
     return marts.status_counts_summary(_fact(spark, tables_dir), DEFAULT_RULES)
 
 
 def approval_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval rate over the whole fact."""
     return marts.approval_rate_summary(_fact(spark, tables_dir), DEFAULT_RULES)
 
 
 def premium_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated premium and commission per resolved product version."""
     return marts.premium_commission_by_version(_fact(spark, tables_dir))
 
 
@@ -259,22 +293,27 @@ def mart_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures per portfolio from the two portfolio marts."""
     return rollups.portfolio_kpis(_portfolio_rows(spark, tables_dir))
 
 
 def portfolio_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims and amounts per portfolio and country, biggest first."""
     return rollups.portfolio_by_country(_portfolio_rows(spark, tables_dir))
 
 
 def portfolio_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims per portfolio and category (tier or risk), biggest first."""
     return rollups.portfolio_by_category(_portfolio_rows(spark, tables_dir))
 
 
 def portfolio_approval_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval rate per portfolio and category from summed counts."""
     return rollups.portfolio_approval_by_category(_portfolio_rows(spark, tables_dir))
 
 
 def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First twenty rows of each portfolio mart in key order, with the mart size."""
     f = _fact(spark, tables_dir)
     return rollups.portfolio_preview(marts.health_life_portfolio(f), marts.property_casualty_portfolio(f))
 
@@ -283,6 +322,7 @@ def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the sources and of each built stage."""
     s = _sources(spark, tables_dir)
     clean = conform.survive_customers(s.customers)
     return profile.stage_row_counts(
@@ -298,74 +338,91 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of every value of the categorical columns."""
     return profile.value_frequencies(_sources(spark, tables_dir).as_dict())
 
 
 def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest calendar claim date."""
     return profile.date_range(_sources(spark, tables_dir).claims)
 
 
 def key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customer ids referenced by claims and held by customers."""
     s = _sources(spark, tables_dir)
     return profile.key_cardinality(s.claims, s.customers)
 
 
 def amount_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum, mean and total claim amount."""
     return profile.amount_statistics(_sources(spark, tables_dir).claims)
 
 
 def duplicate_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and registration span of every repeated customer id."""
     return profile.duplicate_group_summary(_sources(spark, tables_dir).customers)
 
 
 def orphan_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan claims, and how many of them have no customer id at all."""
     s = _sources(spark, tables_dir)
     return profile.orphan_breakdown(s.claims, s.customers)
 
 
 def canonical_name_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows with the canonical name, another name, or none."""
     return profile.canonical_name_distribution(_sources(spark, tables_dir).customers)
 
 
 def canonical_per_duplicate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For repeated ids, how many have 0, 1, 2… canonical-name rows."""
     return profile.canonical_per_duplicate_histogram(_sources(spark, tables_dir).customers)
 
 
 def conformance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULL ids and repeated ids before and after conformance."""
     customers = _sources(spark, tables_dir).customers
     return profile.conformance_audit(customers, conform.survive_customers(customers))
 
 
 def match_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched claims that found their customer and those that did not."""
     return profile.match_status_distribution(fact_plan.enriched_claims(_sources(spark, tables_dir)))
 
 
 def fact_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows, rows without a product version and rows without a customer."""
     return profile.fact_coverage(_fact(spark, tables_dir))
 
 
 def version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows per claim type and resolved version."""
     return profile.version_usage(_fact(spark, tables_dir))
 
 
 def join_fanout_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many versions each claim matched; overlaps show as several rows."""
     return profile.join_fanout_histogram(_fact(spark, tables_dir))
 
 
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All product versions with normalised validity dates."""
     return profile.version_history(_sources(spark, tables_dir).products)
 
 
 def version_boundary_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims on the first or last day of their product version."""
     return profile.version_boundary_claims(_fact(spark, tables_dir))
 
 
 def unmatched_product_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims without a product version, with the reason."""
     s = _sources(spark, tables_dir)
     return profile.unmatched_product_claims(fact_plan.build_fact(s), s.products)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per claim month, how late claims arrive after the event."""
     return profile.late_arrival_profile(_sources(spark, tables_dir).claims)
 
 
@@ -384,6 +441,7 @@ def claims_reporting_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes both portfolio marts as CSV with a header; rows and claims per file set."""
     work = run_folder(spark, "portfolio_csv_export")
     return export.export_portfolios(_fact(spark, tables_dir), join_path(work, "csv"))
 
@@ -439,6 +497,7 @@ def _stream_inputs(spark: SparkSession, tables_dir: str, work: str):
 
 
 def streaming_fact_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of the claims read as a stream, through a checkpointed Parquet sink."""
     work = run_folder(spark, "streaming_fact_claims")
     stream, clean, products = _stream_inputs(spark, tables_dir, work)
     return streaming_claims.run_fact_stream(
@@ -447,18 +506,21 @@ def streaming_fact_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly summary kept current as claims stream in; late claims update their month."""
     work = run_folder(spark, "streaming_monthly_summary")
     stream, clean, products = _stream_inputs(spark, tables_dir, work)
     return streaming_claims.run_monthly_summary_stream(stream, clean, products, work)
 
 
 def streaming_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country totals kept current as claims stream in."""
     work = run_folder(spark, "streaming_country_summary")
     stream, clean, products = _stream_inputs(spark, tables_dir, work)
     return streaming_claims.run_country_summary_stream(stream, clean, products, work)
 
 
 def daily_claims_with_lateness_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time claims per day from the stream; late rows go to their own sink."""
     work = run_folder(spark, "daily_claims_with_lateness_cutoff")
     stream = read_claims_stream(spark, SourcePaths.in_folder(tables_dir).claims)
     daily, _late = streaming_claims.run_daily_claims_with_cutoff(stream, work, lateness_days=7)

@@ -3,12 +3,13 @@
 Customer enrichment is an equi-join of the claims feed with a dimension that
 grows with it, so it is shuffled. One customer (a fleet account) can hold a
 large share of all claims, and claims with a NULL customer id all hash to the
-same reducer. Both are spread by salting: keys that may hold at least
-``support`` of the rows are found in one bounded pass (``freqItems`` keeps at
-most ``1/support`` candidates), their claims and all NULL-key claims get a
-deterministic salt from a hash of the row, and only the few hot customer rows
-are replicated once per salt. Cold keys keep salt 0, so the dimension is not
-blown up.
+same reducer. Both are spread by salting. A key is hot when it holds more
+rows than an average reducer partition; hot keys are found with one bounded
+``freqItems`` pass and one grouped count over the key column, and each gets
+as many salts as partitions its rows would fill. Its claims, and all NULL-key
+claims, take a deterministic salt from a hash of claim id and date; only the
+hot customer rows are replicated, once per salt. Cold keys keep salt 0, so
+the dimension is not blown up.
 
 The product join is an interval join on a small, slowly changing table. It is
 broadcast only after a bounded count proves the table small; beyond that the
@@ -18,7 +19,7 @@ never funnels all claims of one product code into a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +58,26 @@ FACT_COLUMNS = ENRICHED_COLUMNS + PRODUCT_COLUMNS
 
 # Largest product table broadcast to every task; larger ones use the month-bucket join.
 DEFAULT_BROADCAST_ROWS = 100_000
-# Share of rows above which one key counts as hot for the customer join.
-DEFAULT_HOT_KEY_SUPPORT = 0.01
+# Smallest support freqItems accepts; it caps the hot-key candidates at 10,000.
+MIN_FREQ_SUPPORT = 1e-4
 
 _SALT = "_salt"
 
+# Columns hashed into a claim's salt: deterministic (a recomputed task assigns
+# the same salts) and already read by the fact, so the scan stays pruned.
+SALT_COLUMNS = ("claim_id", "claim_date")
+
+
+def default_partitions(df: DataFrame) -> int:
+    """Reducer count of the customer join: the session's shuffle partitions, at least 2."""
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(2, int(conf))
+    except ValueError:
+        return 200
+
 
-def heavy_keys(df: DataFrame, key: str, support: float = DEFAULT_HOT_KEY_SUPPORT) -> list:
+def heavy_keys(df: DataFrame, key: str, support: float) -> list:
     """Keys that may hold at least ``support`` of the rows with a non-NULL key.
 
     One scan of the key column with map-side combining; the answer holds at
@@ -76,18 +90,30 @@ def heavy_keys(df: DataFrame, key: str, support: float = DEFAULT_HOT_KEY_SUPPORT
     return sorted(v for v in row[0] if v is not None)
 
 
-def default_salt_buckets(df: DataFrame) -> int:
-    """Salt fan-out: one bucket per shuffle partition, at least 2."""
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(2, int(conf))
-    except ValueError:
-        return 200
-
+def hot_key_fanout(df: DataFrame, key: str = "customer_id", partitions: int | None = None) -> dict:
+    """Keys holding more rows than an average reducer partition, with the number of salts each needs.
 
-# Columns hashed into a claim's salt: deterministic (a recomputed task assigns
-# the same salts) and already read by the fact, so the scan stays pruned.
-SALT_COLUMNS = ("claim_id", "claim_date")
+    With ``P`` partitions a key is hot when it holds more than ``1/P`` of the
+    rows. Candidates come from :func:`heavy_keys` (at most ``min(P, 10,000)``),
+    one grouped count over the key column gives their exact sizes and the
+    total, and each hot key gets ``ceil(rows / (total / P))`` salts. The salts
+    over all hot keys add up to at most about ``P``, so the replicated
+    dimension rows stay bounded whatever the skew.
+    """
+    partitions = partitions or default_partitions(df)
+    candidates = heavy_keys(df, key, max(1.0 / partitions, MIN_FREQ_SUPPORT))
+    if not candidates:
+        return {}
+    k = F.col(key)
+    grouped = df.groupBy(F.when(k.isin(candidates), k).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = [(r["_k"], r["_n"]) for r in grouped.collect()]
+    total = sum(n for _, n in counts)
+    per_partition = total / partitions
+    return {
+        key_value: math.ceil(n / per_partition)
+        for key_value, n in counts
+        if key_value is not None and n > per_partition
+    }
 
 
 def _row_hash() -> Column:
@@ -111,20 +137,19 @@ def enriched_claim_columns(claims: DataFrame) -> DataFrame:
 def enrich_claims(
     claims: DataFrame,
     clean_customers: DataFrame,
-    hot_keys: Sequence | None = None,
-    salt_buckets: int | None = None,
+    fanout: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Left-join each claims row to its surviving customer; one row per claims row.
 
-    ``clean_customers`` must hold one row per non-NULL id. ``hot_keys`` are ids
-    whose claims are spread over ``salt_buckets`` reducers (see module doc);
-    pass ``None`` to find them with :func:`heavy_keys`, or ``[]`` with
-    ``salt_buckets=1`` to turn salting off.
+    ``clean_customers`` must hold one row per non-NULL id. ``fanout`` maps hot
+    customer ids to their number of salts (see :func:`hot_key_fanout`, used
+    when ``None``); pass ``{}`` to salt nothing but NULL keys. NULL-key claims
+    never match and are spread over ``partitions`` salts.
     """
-    if hot_keys is None:
-        hot_keys = heavy_keys(claims, "customer_id")
-    if salt_buckets is None:
-        salt_buckets = default_salt_buckets(claims)
+    partitions = partitions or default_partitions(claims)
+    if fanout is None:
+        fanout = hot_key_fanout(claims, "customer_id", partitions)
 
     left = enriched_claim_columns(claims)
     cust = clean_customers.select(
@@ -137,19 +162,28 @@ def enrich_claims(
         F.lit(True).alias("_matched"),
     )
     key = F.col("customer_id")
-    if salt_buckets > 1:
-        hot = list(hot_keys)
-        spread = key.isNull() | key.isin(hot) if hot else key.isNull()
-        left = left.withColumn(
-            _SALT,
-            F.when(spread, F.pmod(_row_hash(), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),
+    null_salt = F.pmod(_row_hash(), F.lit(partitions))
+    if fanout:
+        # At most min(P, 10,000) rows, so this table is safe to broadcast.
+        hot = F.broadcast(
+            claims.sparkSession.createDataFrame(
+                [(k, int(n)) for k, n in sorted(fanout.items())], "customer_id long, _fanout int"
+            )
+        )
+        left = left.join(hot, on="customer_id", how="left")
+        salt = (
+            F.when(F.col("_fanout").isNotNull(), F.pmod(_row_hash(), F.col("_fanout")))
+            .when(key.isNull(), null_salt)
+            .otherwise(F.lit(0))
         )
-        fan_out = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-        salts = F.when(key.isin(hot), fan_out).otherwise(F.array(F.lit(0))) if hot else F.array(F.lit(0))
-        cust = cust.withColumn(_SALT, F.explode(salts))
-        joined = left.join(cust, on=["customer_id", _SALT], how="left")
+        left = left.withColumn(_SALT, salt.cast("int")).drop("_fanout")
+        cust = cust.join(hot, on="customer_id", how="left").withColumn(
+            _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - F.lit(1)))
+        ).drop("_fanout")
     else:
-        joined = left.join(cust, on="customer_id", how="left")
+        left = left.withColumn(_SALT, F.when(key.isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
+        cust = cust.withColumn(_SALT, F.lit(0))
+    joined = left.join(cust, on=["customer_id", _SALT], how="left")
 
     matched = F.when(F.col("_matched"), F.lit("MATCHED")).otherwise(F.lit("UNMATCHED"))
     return joined.select(*ENRICHED_COLUMNS[:-1], matched.alias("customer_match_status"))

@@ -10,8 +10,6 @@ joins, and a lost executor costs a re-read, not a recomputation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
@@ -29,29 +27,32 @@ def clean_customers(sources: Sources) -> DataFrame:
 
 def enriched_claims(
     sources: Sources,
-    hot_keys: Sequence | None = None,
-    salt_buckets: int | None = None,
+    fanout: dict | None = None,
+    partitions: int | None = None,
     conformed_customers: DataFrame | None = None,
 ) -> DataFrame:
     """Claims with their surviving customer; ``conformed_customers`` skips survivorship when given."""
     dimension = conformed_customers if conformed_customers is not None else clean_customers(sources)
-    return enrich_claims(sources.claims, dimension, hot_keys, salt_buckets)
+    return enrich_claims(sources.claims, dimension, fanout, partitions)
 
 
 def build_fact(
     sources: Sources,
-    hot_keys: Sequence | None = None,
-    salt_buckets: int | None = None,
+    fanout: dict | None = None,
+    partitions: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     conformed_customers: DataFrame | None = None,
 ) -> DataFrame:
     """Lazy fact plan: one row per claims row and product version in force (or none).
 
+    ``fanout`` maps hot customer ids to their salt count (found from the data
+    when ``None``); ``partitions`` sizes the salting (default: shuffle partitions).
+
     ``conformed_customers`` may supply an already conformed dimension (for
     example the stored one kept by :mod:`claimlens.plans.dimension`); it must
     hold one row per customer id.
     """
-    enriched = enriched_claims(sources, hot_keys, salt_buckets, conformed_customers)
+    enriched = enriched_claims(sources, fanout, partitions, conformed_customers)
     return resolve_product_versions(enriched, normalize_validity_dates(sources.products), broadcast_rows)
 
 

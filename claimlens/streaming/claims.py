@@ -54,7 +54,7 @@ def materialize_customers(customers: DataFrame, path: str) -> DataFrame:
 
 def stream_fact(claims_stream: DataFrame, clean_customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows for a claims stream (stream-static joins; NULL-key claims spread by salt)."""
-    enriched = enrich_claims(claims_stream, clean_customers, hot_keys=[])
+    enriched = enrich_claims(claims_stream, clean_customers, fanout={})
     return resolve_product_versions(enriched, normalize_validity_dates(products))
 
 

@@ -8,14 +8,14 @@ import datetime as dt
 
 from builders import STANDARD_PRODUCTS, claims, customers, products
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
-from claimlens.operators.lookups import enrich_claims, heavy_keys, resolve_product_versions
+from claimlens.operators.lookups import enrich_claims, hot_key_fanout, resolve_product_versions
 from claimlens.plans.fact import build_fact
 from claimlens.sources import read_sources
 from claimlens.sources.tables import Sources
 
 
 def _resolve(spark, claim_rows, product_rows=STANDARD_PRODUCTS, **kw):
-    enriched = enrich_claims(claims(spark, claim_rows), survive_customers(customers(spark, [])), hot_keys=[])
+    enriched = enrich_claims(claims(spark, claim_rows), survive_customers(customers(spark, [])), fanout={})
     return resolve_product_versions(enriched, normalize_validity_dates(products(spark, product_rows)), **kw)
 
 
@@ -42,7 +42,7 @@ def test_overlapping_versions_multiply_rows(spark):
 
 def test_month_bucket_join_equals_broadcast_join(spark, tiny_dir):
     src = read_sources(spark, tiny_dir)
-    enriched = enrich_claims(src.claims, survive_customers(src.customers), hot_keys=[])
+    enriched = enrich_claims(src.claims, survive_customers(src.customers), fanout={})
     dated = normalize_validity_dates(src.products)
     broadcast = resolve_product_versions(enriched, dated)
     bucketed = resolve_product_versions(enriched, dated, broadcast_rows=0)
@@ -51,14 +51,26 @@ def test_month_bucket_join_equals_broadcast_join(spark, tiny_dir):
 
 def test_salting_does_not_change_the_result(spark, small_dir):
     src = read_sources(spark, small_dir)
-    hot = heavy_keys(src.claims, "customer_id", 0.05)
-    assert hot, "the fleet account should be found as a hot key"
-    plain = build_fact(src, hot_keys=[], salt_buckets=1)
-    salted = build_fact(src, hot_keys=hot, salt_buckets=16)
+    fanout = hot_key_fanout(src.claims, "customer_id", partitions=64)
+    # The fleet account holds about a tenth of the claims: several partitions' worth at 64.
+    assert fanout and max(fanout.values()) >= 4
+    plain = build_fact(src, fanout={}, partitions=64)
+    salted = build_fact(src, fanout=fanout, partitions=64)
     assert plain.count() == salted.count() == src.claims.count()
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
 
 
+def test_hot_keys_are_only_keys_above_an_average_partition(spark, small_dir):
+    claims = read_sources(spark, small_dir).claims
+    total = claims.count()
+    for partitions in (8, 64, 512):
+        fanout = hot_key_fanout(claims, "customer_id", partitions)
+        counts = dict(claims.where("customer_id IS NOT NULL").groupBy("customer_id").count().collect())
+        expected = {k for k, n in counts.items() if n > total / partitions}
+        assert set(fanout) == expected
+        assert sum(fanout.values()) <= partitions + len(fanout)
+
+
 def test_null_ids_and_unknown_ids_stay_unmatched(spark):
     c = claims(
         spark,

@@ -19,7 +19,7 @@ from claimlens.sources.tables import Sources
 def _fact(spark, claim_rows, customer_rows=(), product_rows=STANDARD_PRODUCTS):
     return build_fact(
         Sources(claims(spark, claim_rows), customers(spark, list(customer_rows)), products(spark, product_rows)),
-        hot_keys=[],
+        fanout={},
     )
 
 

@@ -41,9 +41,9 @@ def test_scans_read_only_the_needed_columns(spark, tiny_dir):
 
 
 def test_hot_customers_are_salted(spark, small_dir):
-    fact = build_fact(read_sources(spark, small_dir), hot_keys=[1_000_007], salt_buckets=8)
+    fact = build_fact(read_sources(spark, small_dir), fanout={1_000_007: 8}, partitions=8)
     logical = fact._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in logical and "1000007" in logical
+    assert "_salt" in logical and "_fanout" in logical
 
 
 def test_refresh_window_filters_reach_the_scan(spark, tiny_dir):
