@@ -1,8 +1,10 @@
 """Referential-integrity and key-conformance checks between claims and customers.
 
 Anti and semi joins keep the probe side's grain, so repeated claims rows
-count each time. When the key side is large they run as shuffled joins;
-Spark broadcasts the key side on its own when statistics show it is small.
+count each time. The claims-to-customers anti joins go through the same
+skew-safe join as enrichment: hot customer ids and NULL ids of the claims are
+salted over many reducers instead of landing in one. Spark broadcasts the key
+side on its own when statistics show it is small.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.measures import count_where
+from claimlens.operators.lookups import skew_safe_join
 from claimlens.operators.quality import sum_rows
 
 
@@ -19,15 +22,16 @@ def customer_keys(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
 
-def orphan_claims(claims: DataFrame, customers: DataFrame) -> DataFrame:
+def orphan_claims(claims: DataFrame, customers: DataFrame, fanout: dict | None = None) -> DataFrame:
     """Claims rows with no customer row of the same id; NULL-id claims are always orphans."""
-    return claims.join(customer_keys(customers), on="customer_id", how="left_anti").select(*claims.columns)
+    orphans = skew_safe_join(claims, customer_keys(customers), "customer_id", "left_anti", fanout)
+    return orphans.select(*claims.columns)
 
 
-def dangling_keys(claims: DataFrame, customers: DataFrame) -> DataFrame:
+def dangling_keys(claims: DataFrame, customers: DataFrame, fanout: dict | None = None) -> DataFrame:
     """One row: claims whose non-NULL customer id matches no customer."""
     with_key = claims.where(F.col("customer_id").isNotNull())
-    missing = with_key.join(customer_keys(customers), on="customer_id", how="left_anti")
+    missing = skew_safe_join(with_key, customer_keys(customers), "customer_id", "left_anti", fanout)
     return missing.agg(F.count(F.lit(1)).cast("long").alias("dangling_claims"))
 
 

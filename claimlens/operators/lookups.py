@@ -23,6 +23,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimlens.functions.dates import calendar_date
 
@@ -116,10 +117,6 @@ def hot_key_fanout(df: DataFrame, key: str = "customer_id", partitions: int | No
     }
 
 
-def _row_hash() -> Column:
-    return F.xxhash64(*(F.col(c) for c in SALT_COLUMNS))
-
-
 def enriched_claim_columns(claims: DataFrame) -> DataFrame:
     """The claim's own fact columns: calendar claim date and ``claim_country``."""
     types = {f.name: f.dataType for f in claims.schema.fields}
@@ -134,6 +131,53 @@ def enriched_claim_columns(claims: DataFrame) -> DataFrame:
     )
 
 
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    fanout: dict | None = None,
+    partitions: int | None = None,
+    hash_columns: tuple[str, ...] = SALT_COLUMNS,
+) -> DataFrame:
+    """Equi-join on ``key`` that spreads hot keys and NULL keys of ``left`` over many reducers.
+
+    ``right`` must hold at most one row per key (a dimension or a key set).
+    ``fanout`` maps hot keys to their salt count (:func:`hot_key_fanout` on
+    ``left`` when ``None``). Left rows of a hot key take a salt from a hash of
+    ``hash_columns``; the right row of a hot key is repeated once per salt.
+    NULL keys never match, so their left rows are spread over all
+    ``partitions`` without any right-side copy. Works for inner, left outer,
+    left semi and left anti joins.
+    """
+    partitions = partitions or default_partitions(left)
+    if fanout is None:
+        fanout = hot_key_fanout(left, key, partitions)
+    k = F.col(key)
+    row_hash = F.xxhash64(*(F.col(c) for c in hash_columns))
+    null_salt = F.pmod(row_hash, F.lit(partitions))
+    if fanout:
+        # At most min(P, 10,000) rows, so this table is safe to broadcast.
+        hot = F.broadcast(
+            left.sparkSession.createDataFrame(
+                [(v, int(n)) for v, n in sorted(fanout.items())],
+                StructType([StructField(key, left.schema[key].dataType), StructField("_fanout", IntegerType())]),
+            )
+        )
+        salt = (
+            F.when(F.col("_fanout").isNotNull(), F.pmod(row_hash, F.col("_fanout")))
+            .when(k.isNull(), null_salt)
+            .otherwise(F.lit(0))
+        )
+        left = left.join(hot, on=key, how="left").withColumn(_SALT, salt.cast("int")).drop("_fanout")
+        copies = F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - F.lit(1))
+        right = right.join(hot, on=key, how="left").withColumn(_SALT, F.explode(copies)).drop("_fanout")
+    else:
+        left = left.withColumn(_SALT, F.when(k.isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
+        right = right.withColumn(_SALT, F.lit(0))
+    return left.join(right, on=[key, _SALT], how=how).drop(_SALT)
+
+
 def enrich_claims(
     claims: DataFrame,
     clean_customers: DataFrame,
@@ -144,14 +188,8 @@ def enrich_claims(
 
     ``clean_customers`` must hold one row per non-NULL id. ``fanout`` maps hot
     customer ids to their number of salts (see :func:`hot_key_fanout`, used
-    when ``None``); pass ``{}`` to salt nothing but NULL keys. NULL-key claims
-    never match and are spread over ``partitions`` salts.
+    when ``None``); pass ``{}`` to salt nothing but NULL keys.
     """
-    partitions = partitions or default_partitions(claims)
-    if fanout is None:
-        fanout = hot_key_fanout(claims, "customer_id", partitions)
-
-    left = enriched_claim_columns(claims)
     cust = clean_customers.select(
         "customer_id",
         F.col("name").alias("customer_name"),
@@ -161,30 +199,9 @@ def enrich_claims(
         "lifetime_value",
         F.lit(True).alias("_matched"),
     )
-    key = F.col("customer_id")
-    null_salt = F.pmod(_row_hash(), F.lit(partitions))
-    if fanout:
-        # At most min(P, 10,000) rows, so this table is safe to broadcast.
-        hot = F.broadcast(
-            claims.sparkSession.createDataFrame(
-                [(k, int(n)) for k, n in sorted(fanout.items())], "customer_id long, _fanout int"
-            )
-        )
-        left = left.join(hot, on="customer_id", how="left")
-        salt = (
-            F.when(F.col("_fanout").isNotNull(), F.pmod(_row_hash(), F.col("_fanout")))
-            .when(key.isNull(), null_salt)
-            .otherwise(F.lit(0))
-        )
-        left = left.withColumn(_SALT, salt.cast("int")).drop("_fanout")
-        cust = cust.join(hot, on="customer_id", how="left").withColumn(
-            _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - F.lit(1)))
-        ).drop("_fanout")
-    else:
-        left = left.withColumn(_SALT, F.when(key.isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
-        cust = cust.withColumn(_SALT, F.lit(0))
-    joined = left.join(cust, on=["customer_id", _SALT], how="left")
-
+    if fanout is None:
+        fanout = hot_key_fanout(claims, "customer_id", partitions)
+    joined = skew_safe_join(enriched_claim_columns(claims), cust, "customer_id", "left", fanout, partitions)
     matched = F.when(F.col("_matched"), F.lit("MATCHED")).otherwise(F.lit("UNMATCHED"))
     return joined.select(*ENRICHED_COLUMNS[:-1], matched.alias("customer_match_status"))
 

@@ -8,7 +8,7 @@ import datetime as dt
 
 from builders import STANDARD_PRODUCTS, claims, customers, products
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
-from claimlens.operators.lookups import enrich_claims, hot_key_fanout, resolve_product_versions
+from claimlens.operators.lookups import enrich_claims, hot_key_fanout, resolve_product_versions, skew_safe_join
 from claimlens.plans.fact import build_fact
 from claimlens.sources import read_sources
 from claimlens.sources.tables import Sources
@@ -103,3 +103,19 @@ def test_fact_keeps_one_row_per_claim_on_clean_tables(spark, small_dir):
     fact = build_fact(Sources(src.claims, src.customers, src.products))
     assert fact.count() == src.claims.count()
     assert fact.select("claim_id").distinct().count() == src.claims.select("claim_id").distinct().count()
+
+
+def test_skew_safe_join_equals_a_plain_join_for_every_join_type(spark):
+    # Made-up probe rows: key 1 is hot, key NULL is frequent, key 3 has no partner, rows repeat.
+    left = spark.createDataFrame(
+        [(i, 1 if i % 3 else None, i % 5) for i in range(300)] + [(1000, 3, 0), (1001, 2, 1), (1001, 2, 1)],
+        "claim_id long, customer_id long, claim_date int",
+    )
+    right = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "customer_id long, label string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = left.join(right, on="customer_id", how=how)
+        salted = skew_safe_join(left, right, "customer_id", how, fanout={1: 7}, partitions=16)
+        cols = plain.columns
+        assert sorted(map(tuple, salted.select(*cols).collect()), key=str) == sorted(
+            map(tuple, plain.collect()), key=str
+        ), how
