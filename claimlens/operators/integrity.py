@@ -48,7 +48,9 @@ def repeated_ids(customers: DataFrame) -> DataFrame:
 
 def duplicate_records(customers: DataFrame) -> DataFrame:
     """Every row of a repeated non-NULL id, ordered by id then registration date (NULL last)."""
-    rows = customers.join(repeated_ids(customers), on="customer_id", how="left_semi")
+    rows = skew_safe_join(
+        customers, repeated_ids(customers), "customer_id", "left_semi", hash_columns=tuple(customers.columns)
+    )
     return rows.select(*customers.columns).orderBy(
         F.col("customer_id").asc(), F.col("registration_date").asc_nulls_last()
     )
