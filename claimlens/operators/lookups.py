@@ -64,6 +64,10 @@ MIN_FREQ_SUPPORT = 1e-4
 
 _SALT = "_salt"
 
+# Fan-outs already measured in this session, by (plan hash, key, partitions).
+_FANOUT_MEMO: dict[tuple, dict] = {}
+_FANOUT_MEMO_SIZE = 64
+
 # Columns hashed into a claim's salt: deterministic (a recomputed task assigns
 # the same salts) and already read by the fact, so the scan stays pruned.
 SALT_COLUMNS = ("claim_id", "claim_date")
@@ -100,8 +104,22 @@ def hot_key_fanout(df: DataFrame, key: str = "customer_id", partitions: int | No
     total, and each hot key gets ``ceil(rows / (total / P))`` salts. The salts
     over all hot keys add up to at most about ``P``, so the replicated
     dimension rows stay bounded whatever the skew.
+
+    The answer only decides how rows are spread, never what a join returns,
+    so it is remembered per input plan for the rest of the session.
     """
     partitions = partitions or default_partitions(df)
+    memo_key = (df.semanticHash(), key, partitions)
+    if memo_key in _FANOUT_MEMO:
+        return dict(_FANOUT_MEMO[memo_key])
+    fanout = _measure_fanout(df, key, partitions)
+    if len(_FANOUT_MEMO) >= _FANOUT_MEMO_SIZE:
+        _FANOUT_MEMO.pop(next(iter(_FANOUT_MEMO)))
+    _FANOUT_MEMO[memo_key] = fanout
+    return dict(fanout)
+
+
+def _measure_fanout(df: DataFrame, key: str, partitions: int) -> dict:
     candidates = heavy_keys(df, key, max(1.0 / partitions, MIN_FREQ_SUPPORT))
     if not candidates:
         return {}
