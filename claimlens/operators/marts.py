@@ -329,7 +329,9 @@ def status_counts_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES)
 
 def approval_rate_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """One row: claims, approvals and the approval rate over the whole fact."""
-    agg = fact.agg(count_of("claim_id").alias("claim_count"), count_equal("status", rules.approved).alias("approved_claims"))
+    agg = fact.agg(
+        count_of("claim_id").alias("claim_count"), count_equal("status", rules.approved).alias("approved_claims")
+    )
     return agg.select("*", approval_rate())
 
 

@@ -28,7 +28,10 @@ PROFILED_COLUMNS = (
 
 def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
     """One row per named stage with its row count."""
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("stage"), "row_count") for name, df in stages.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
+        for name, df in stages.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -65,12 +68,10 @@ def date_range(claims: DataFrame) -> DataFrame:
 
 def key_cardinality(claims: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct customer ids on each side, NULL counting as one value when present."""
-
-    def distinct_with_null(df: DataFrame) -> F.Column:
-        return F.count_distinct("customer_id") + F.max(F.col("customer_id").isNull().cast("int"))
-
-    a = claims.agg(F.coalesce(distinct_with_null(claims), F.lit(0)).alias("claim_customer_ids"))
-    b = customers.agg(F.coalesce(distinct_with_null(customers), F.lit(0)).alias("customer_ids"))
+    # count_distinct skips NULL; add one when a NULL id is present.
+    ids = F.count_distinct("customer_id") + F.max(F.col("customer_id").isNull().cast("int"))
+    a = claims.agg(F.coalesce(ids, F.lit(0)).alias("claim_customer_ids"))
+    b = customers.agg(F.coalesce(ids, F.lit(0)).alias("customer_ids"))
     return sum_rows([a, b], ["claim_customer_ids", "customer_ids"])
 
 

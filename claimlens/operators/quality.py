@@ -122,6 +122,12 @@ def negative_values(claims: DataFrame, customers: DataFrame) -> DataFrame:
     return out
 
 
+def _check_row(table: str, column: str, violations: F.Column) -> F.Column:
+    return F.struct(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), violations.alias("violations")
+    )
+
+
 def domain_violations(
     claims: DataFrame, customers: DataFrame, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -132,8 +138,8 @@ def domain_violations(
     ).select(
         F.explode(
             F.array(
-                F.struct(F.lit("claims").alias("table_name"), F.lit("status").alias("column_name"), F.col("s").alias("violations")),
-                F.struct(F.lit("claims").alias("table_name"), F.lit("claim_type").alias("column_name"), F.col("t").alias("violations")),
+                _check_row("claims", "status", F.col("s")),
+                _check_row("claims", "claim_type", F.col("t")),
             )
         ).alias("r")
     ).select("r.*")
