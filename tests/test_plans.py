@@ -120,3 +120,13 @@ def test_csv_round_trip_keeps_awkward_text_and_numbers(spark, workdir):
     write_csv(mart, path)
     back = read_csv(spark, path, HEALTH_LIFE_SCHEMA)
     assert _rows(back) == _rows(mart)
+
+
+def test_schema_report_lists_every_required_column(spark, tiny_dir):
+    report = {(r["table_name"], r["column_name"]): (r["present"], r["source_type"])
+              for r in check_sources(spark, read_sources(spark, tiny_dir)).collect()}
+    assert len(report) == 7 + 6 + 9
+    assert all(present for present, _ in report.values())
+    assert report[("claims", "claim_date")][1] == "timestamp_ntz"
+    assert report[("products", "effective_date")][1] == "string"
+    assert ("claims", "ingested_at") not in report
