@@ -1,6 +1,6 @@
 """The stored customer dimension, maintained by merging customer deliveries.
 
-Survivorship picks the minimum of a total order, so merging is associative,
+Survivorship picks the first row under a total order, so merging is associative,
 commutative and idempotent: the stored row of an id is the best of the
 stored row and the delivered rows, whatever the split or order of the
 deliveries, and a delivery applied twice changes nothing.
@@ -23,6 +23,7 @@ from claimlens.operators.conform import CUSTOMER_COLUMNS, drop_null_keys, surviv
 from claimlens.plans.commits import last_commit, new_attempt_folder, write_commit
 from claimlens.plans.workspace import join_path
 
+
 def _version_path(store: str, folder: str) -> str:
     return join_path(store, "versions", folder)
 

@@ -2,11 +2,10 @@
 
 Each run takes the claims whose ``ingested_at`` is later than the high-water
 mark of the last finished run, up to the newest present (or a given bound),
-builds their fact rows against the current customers and products, and
-writes them as a new partition ``run=<n>`` of the stored fact. The run's new
-high-water mark is recorded last. A bound is a single instant and the range
-is half-open ``(previous, new]``, so rows with equal ``ingested_at`` always
-fall into the same run.
+builds their fact rows against the current customers and products, and adds
+them to the stored fact. The run's new high-water mark is recorded last. A
+bound is a single instant and the range is half-open ``(previous, new]``, so
+rows with equal ``ingested_at`` always fall into the same run.
 
 Each attempt writes its fact rows to a fresh folder; the run record names the
 folder once it is complete. A stop at any point is safe: an unrecorded
@@ -26,6 +25,7 @@ from claimlens.plans.fact import build_fact
 from claimlens.plans.workspace import join_path
 from claimlens.sources.tables import Sources
 
+
 def _fact_path(store: str) -> str:
     return join_path(store, "fact")
 
