@@ -61,6 +61,24 @@ def wall_clock_as_utc_instant(ntz: Column) -> Column:
     return F.timestamp_micros(wall_clock_utc_micros(ntz))
 
 
+def event_time_utc_micros(col: Column, dtype: DataType) -> Column:
+    """Epoch microseconds of an event time of any date-like type, wall clocks read as UTC.
+
+    An instant keeps its own value; a wall-clock timestamp is read as UTC; a
+    date is its midnight; text ``yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]`` is read as a
+    UTC wall clock. Unreadable values become NULL.
+    """
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(col)
+    if isinstance(dtype, TimestampNTZType):
+        return wall_clock_utc_micros(col)
+    if isinstance(dtype, DateType):
+        return F.unix_date(col).cast("long") * F.lit(MICROS_PER_DAY)
+    if isinstance(dtype, StringType):
+        return wall_clock_utc_micros(col.try_cast("timestamp_ntz"))
+    return F.lit(None).cast("long")
+
+
 def month_text(date_col: Column) -> Column:
     """``yyyy-MM`` text of a date; NULL stays NULL."""
     return F.date_format(date_col, "yyyy-MM")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens.functions.dates import MICROS_PER_DAY, utc_date, wall_clock_as_utc_instant, wall_clock_utc_micros
+from claimlens.functions.dates import MICROS_PER_DAY, event_time_utc_micros, utc_date
 from claimlens.functions.measures import money_sum
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
 from claimlens.operators.lookups import enrich_claims, resolve_product_versions
@@ -125,11 +125,10 @@ def run_country_summary_stream(
     return latest_rows(spark, log_root, ["claim_country"], COUNTRY_COLUMNS)
 
 
-def on_time(lateness_days: int) -> F.Column:
-    """True when a row arrived no later than its claim time (read as UTC) plus the allowed lateness."""
-    deadline = wall_clock_utc_micros(F.col("claim_date")) + F.lit(lateness_days * MICROS_PER_DAY)
-    ok = F.unix_micros(F.col("ingested_at")) <= deadline
-    return F.coalesce(F.col("claim_date").isNotNull() & F.col("ingested_at").isNotNull() & ok, F.lit(False))
+def on_time(claim_micros: F.Column, ingest_micros: F.Column, lateness_days: int) -> F.Column:
+    """True when a row arrived no later than its claim time plus the allowed lateness (NULLs are late)."""
+    deadline = claim_micros + F.lit(lateness_days * MICROS_PER_DAY)
+    return F.coalesce(ingest_micros <= deadline, F.lit(False))
 
 
 def run_daily_claims_with_cutoff(
@@ -137,8 +136,8 @@ def run_daily_claims_with_cutoff(
 ) -> tuple[DataFrame, DataFrame]:
     """Daily on-time claim counts, closing each day after the allowed lateness.
 
-    A row is on time when ``ingested_at`` is at most ``claim_date`` (UTC wall
-    time) plus ``lateness_days``. On-time rows are counted per calendar day in
+    A row is on time when ``ingested_at`` is at most ``claim_date`` (a wall
+    clock read as UTC) plus ``lateness_days``. On-time rows are counted per calendar day in
     a windowed aggregate whose watermark trails the newest claim time by the
     lateness plus one day, so a day's state is closed and dropped once no
     on-time row can still arrive for it in an ingestion-ordered stream. Late
@@ -147,7 +146,10 @@ def run_daily_claims_with_cutoff(
     Returns ``(daily, late_rows)`` read back from the two sinks.
     """
     spark = claims_stream.sparkSession
-    flagged = claims_stream.withColumn("_on_time", on_time(lateness_days))
+    types = {f.name: f.dataType for f in claims_stream.schema.fields}
+    claim_micros = event_time_utc_micros(F.col("claim_date"), types["claim_date"])
+    ingest_micros = event_time_utc_micros(F.col("ingested_at"), types["ingested_at"])
+    flagged = claims_stream.withColumn("_on_time", on_time(claim_micros, ingest_micros, lateness_days))
 
     late_path = join_path(work, "late_rows")
     late_query = (
@@ -162,7 +164,7 @@ def run_daily_claims_with_cutoff(
 
     daily = (
         flagged.where(F.col("_on_time"))
-        .withColumn("_event", wall_clock_as_utc_instant(F.col("claim_date")))
+        .withColumn("_event", F.timestamp_micros(claim_micros))
         .withWatermark("_event", f"{lateness_days + 1} days")
         .groupBy(F.window("_event", "1 day"))
         .agg(F.count(F.lit(1)).alias("claim_count"), money_sum("claim_amount").alias("total_claim_amount"))
