@@ -5,11 +5,12 @@ commutative and idempotent: the stored row of an id is the best of the
 stored row and the delivered rows, whatever the split or order of the
 deliveries, and a delivery applied twice changes nothing.
 
-Each merge reads the current version, recomputes only the ids the delivery
-touches (a semi join against the delivered keys), keeps the other rows as
-they are, and writes the result as the next version into a fresh folder. The
-version is recorded in the run log last, naming its folder, so readers always
-see a whole version and nothing is ever overwritten.
+Each merge runs survivorship over the current version and the delivery
+together: one shuffle by id, with at most one row per id and task crossing it
+(stored rows are already winners, so untouched ids come out unchanged). The
+result is written as the next version into a fresh folder and recorded in the
+run log last, naming its folder, so readers always see a whole version and
+nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -41,13 +42,7 @@ def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict
     delivered = drop_null_keys(delivery.select(*CUSTOMER_COLUMNS))
     last = last_commit(spark, store)
     stored = None if last is None else spark.read.parquet(_version_path(store, last["folder"]))
-    if stored is None:
-        merged = survive_customers(delivered)
-    else:
-        touched = delivered.select("customer_id")
-        untouched = stored.join(touched, on="customer_id", how="left_anti")
-        contenders = stored.join(touched, on="customer_id", how="left_semi").unionByName(delivered)
-        merged = untouched.unionByName(survive_customers(contenders))
+    merged = survive_customers(delivered if stored is None else stored.unionByName(delivered))
     version = (last["run"] + 1) if last is not None else 1
     path = new_attempt_folder(store, "versions")
     merged.select(*CUSTOMER_COLUMNS).write.parquet(path)
