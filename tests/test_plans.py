@@ -13,6 +13,7 @@ from claimlens.operators.conform import survive_customers
 from claimlens.operators.quality import GateFailedError
 from claimlens.plans import batch, dimension, export, incremental
 from claimlens.plans.fact import build_fact
+from claimlens.rules import BusinessRules
 from claimlens.sources import MissingColumnsError, SourcePaths, check_sources, read_sources
 from claimlens.sources.csv_marts import HEALTH_LIFE_SCHEMA, PROPERTY_CASUALTY_SCHEMA, read_csv, write_csv
 from claimlens.sources.tables import Sources
@@ -130,3 +131,19 @@ def test_schema_report_lists_every_required_column(spark, tiny_dir):
     assert report[("claims", "claim_date")][1] == "timestamp_ntz"
     assert report[("products", "effective_date")][1] == "string"
     assert ("claims", "ingested_at") not in report
+
+
+def test_batch_rerun_and_one_rules_object_for_checks_and_marts(spark, tiny_dir, workdir):
+    # Approval renamed: the checks must count APPROVED as invalid and the marts must count no approvals.
+    rules = BusinessRules(claim_status={"approved": "PAID", "rejected": "REJECTED", "pending": "PENDING"})
+    out = os.path.join(workdir, "marts")
+    paths = SourcePaths.in_folder(tiny_dir)
+    report = batch.BatchReport()
+    first = _rows(batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s1"), rules, report))
+    approved_rows = spark.read.parquet(paths.claims).where("status = 'APPROVED'").count()
+    assert report.source_reports["claims"]["invalid_status"] >= approved_rows > 0
+    kpi = spark.read.parquet(os.path.join(out, "kpi_summary")).first()
+    assert kpi["approved_claims"] == 0 and kpi["approval_rate"] == 0.0
+    second = _rows(batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s2"), rules))
+    assert first == second
+    assert sorted(os.listdir(out)) == sorted(marts.MART_NAMES)
