@@ -7,8 +7,8 @@ dimension is materialised once per job start, so each micro-batch joins
 against stored rows instead of re-running survivorship.
 
 Every query keeps a checkpoint; sinks are either Spark's file sink (exactly
-once) or the idempotent update log of :mod:`claimlens.streaming.sinks`, so a
-restart from the checkpoint neither loses nor repeats rows.
+once) or the idempotent per-batch logs of :mod:`claimlens.streaming.sinks`,
+so a restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from claimlens.operators.lookups import enrich_claims, resolve_product_versions
 from claimlens.operators.marts import country_summary, monthly_summary
 from claimlens.plans.workspace import join_path
 from claimlens.rules import DEFAULT_RULES, BusinessRules
-from claimlens.streaming.sinks import latest_rows, update_log_writer
+from claimlens.streaming.sinks import latest_rows, latest_snapshot, update_log_writer
 
 MONTHLY_COLUMNS = (
     "claim_month",
@@ -80,9 +80,9 @@ def run_fact_stream(
     return claims_stream.sparkSession.read.parquet(sink)
 
 
-def _run_update_log(aggregate: DataFrame, log_root: str, checkpoint: str) -> None:
+def _run_batch_log(aggregate: DataFrame, log_root: str, checkpoint: str, mode: str) -> None:
     query = (
-        aggregate.writeStream.outputMode("update")
+        aggregate.writeStream.outputMode(mode)
         .foreachBatch(update_log_writer(log_root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -101,13 +101,14 @@ def run_monthly_summary_stream(
     """Monthly summary kept current as claims stream in; late claims update past months.
 
     No watermark: state is one row per month, so it stays small however late
-    a claim arrives, and nothing is dropped.
+    a claim arrives, and nothing is dropped. Each micro-batch writes the whole
+    (small) summary, and the newest committed one is the current result.
     """
     spark = claims_stream.sparkSession
     fact = stream_fact(claims_stream, clean_customers, products)
-    log_root = join_path(work, "monthly_updates")
-    _run_update_log(monthly_summary(fact, rules), log_root, join_path(work, "monthly_checkpoint"))
-    return latest_rows(spark, log_root, ["claim_month"], MONTHLY_COLUMNS)
+    log_root = join_path(work, "monthly_snapshots")
+    _run_batch_log(monthly_summary(fact, rules), log_root, join_path(work, "monthly_checkpoint"), "complete")
+    return latest_snapshot(spark, log_root, MONTHLY_COLUMNS)
 
 
 def run_country_summary_stream(
@@ -120,9 +121,9 @@ def run_country_summary_stream(
     """Per-country totals kept current as claims stream in (state: one row per country)."""
     spark = claims_stream.sparkSession
     fact = stream_fact(claims_stream, clean_customers, products)
-    log_root = join_path(work, "country_updates")
-    _run_update_log(country_summary(fact, rules), log_root, join_path(work, "country_checkpoint"))
-    return latest_rows(spark, log_root, ["claim_country"], COUNTRY_COLUMNS)
+    log_root = join_path(work, "country_snapshots")
+    _run_batch_log(country_summary(fact, rules), log_root, join_path(work, "country_checkpoint"), "complete")
+    return latest_snapshot(spark, log_root, COUNTRY_COLUMNS)
 
 
 def on_time(claim_micros: F.Column, ingest_micros: F.Column, lateness_days: int) -> F.Column:
@@ -171,6 +172,6 @@ def run_daily_claims_with_cutoff(
         .select(utc_date(F.col("window.start")).alias("claim_day"), "claim_count", "total_claim_amount")
     )
     log_root = join_path(work, "daily_updates")
-    _run_update_log(daily, log_root, join_path(work, "daily_checkpoint"))
+    _run_batch_log(daily, log_root, join_path(work, "daily_checkpoint"), "update")
     _run(late_query)
     return latest_rows(spark, log_root, ["claim_day"], DAILY_COLUMNS), spark.read.parquet(late_path)

@@ -1,12 +1,19 @@
 """Exactly-once sinks for streaming aggregates.
 
-Aggregates run in ``update`` mode: each micro-batch emits the new value of
-every key it changed. ``foreachBatch`` writes those rows to a fresh folder
+``foreachBatch`` writes each micro-batch's output to a fresh folder
 ``batch_id=<n>/attempt=a<id>``. A batch replayed after a restart writes
 another attempt with the same rows (micro-batches are deterministic), so
-nothing is ever overwritten or deleted; a reader uses only attempts whose job
-committed (Spark's ``_SUCCESS`` marker) and, per key, the row of the highest
-batch id, found with a grouped ``max_by`` that is combined map-side.
+nothing is ever overwritten or deleted, and readers use only attempts whose
+job committed (Spark's ``_SUCCESS`` marker).
+
+Two reading modes match the two output modes:
+
+* ``complete`` output (small, bounded key spaces such as months or
+  countries): every batch holds the whole result, so the reader opens only
+  the newest committed batch, however long the stream has run.
+* ``update`` output (aggregates whose old keys are closed by a watermark):
+  each batch holds the keys it changed; the reader takes, per key, the row of
+  the highest batch id with a grouped ``max_by`` combined map-side.
 """
 
 from __future__ import annotations
@@ -46,6 +53,17 @@ def complete_attempts(spark: SparkSession, log_root: str) -> list[tuple[int, str
     return out
 
 
+def latest_snapshot(spark: SparkSession, log_root: str, columns: Sequence[str]) -> DataFrame:
+    """The newest committed batch of a ``complete``-mode log (the whole current result)."""
+    attempts = complete_attempts(spark, log_root)
+    if not attempts:
+        raise FileNotFoundError(f"no committed batch in {log_root}")
+    newest = max(batch for batch, _ in attempts)
+    # Attempts of one batch hold the same rows; any committed one will do.
+    attempt = min(a for batch, a in attempts if batch == newest)
+    return spark.read.parquet(join_path(log_root, f"batch_id={newest}", f"attempt={attempt}")).select(*columns)
+
+
 def latest_rows(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The newest row per key in an update log (NULL keys group together)."""
     done = spark.createDataFrame(complete_attempts(spark, log_root), _ATTEMPTS)
