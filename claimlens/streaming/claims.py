@@ -24,7 +24,7 @@ from claimlens.operators.lookups import enrich_claims, resolve_product_versions
 from claimlens.operators.marts import country_summary, monthly_summary
 from claimlens.plans.workspace import join_path
 from claimlens.rules import DEFAULT_RULES, BusinessRules
-from claimlens.streaming.sinks import latest_rows, latest_snapshot, update_log_writer
+from claimlens.streaming.sinks import compact_update_log, latest_rows, latest_snapshot, update_log_writer
 
 MONTHLY_COLUMNS = (
     "claim_month",
@@ -144,6 +144,9 @@ def run_daily_claims_with_cutoff(
     on-time row can still arrive for it in an ingestion-ordered stream. Late
     rows go unchanged to their own Parquet sink.
 
+    After the run the update log is compacted into a snapshot, so later reads
+    start from it instead of replaying every batch.
+
     Returns ``(daily, late_rows)`` read back from the two sinks.
     """
     spark = claims_stream.sparkSession
@@ -174,4 +177,5 @@ def run_daily_claims_with_cutoff(
     log_root = join_path(work, "daily_updates")
     _run_batch_log(daily, log_root, join_path(work, "daily_checkpoint"), "update")
     _run(late_query)
+    compact_update_log(spark, log_root, ["claim_day"], DAILY_COLUMNS)
     return latest_rows(spark, log_root, ["claim_day"], DAILY_COLUMNS), spark.read.parquet(late_path)

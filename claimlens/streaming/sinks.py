@@ -39,20 +39,28 @@ def update_log_writer(log_root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def complete_attempts(spark: SparkSession, log_root: str) -> list[tuple[int, str]]:
-    """(batch id, attempt) of every attempt whose write job committed."""
+def _committed(spark: SparkSession, root: str, level: str) -> list[tuple[int, str]]:
+    """(number, attempt) of every ``<level>=<n>/attempt=<id>`` folder whose write job committed."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(join_path(log_root, "batch_id=*", "attempt=*", "_SUCCESS"))
+    pattern = jvm.org.apache.hadoop.fs.Path(join_path(root, f"{level}=*", "attempt=*", "_SUCCESS"))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
     out = []
-    for status in found:
+    for status in fs.globStatus(pattern) or []:
         attempt_dir = status.getPath().getParent()
-        batch_dir = attempt_dir.getParent()
-        out.append((int(batch_dir.getName().split("=", 1)[1]), attempt_dir.getName().split("=", 1)[1]))
+        number_dir = attempt_dir.getParent()
+        out.append((int(number_dir.getName().split("=", 1)[1]), attempt_dir.getName().split("=", 1)[1]))
     return out
 
 
+def complete_attempts(spark: SparkSession, log_root: str) -> list[tuple[int, str]]:
+    """(batch id, attempt) of every batch attempt whose write job committed."""
+    return _committed(spark, log_root, "batch_id")
+
+
+def _snapshot_root(log_root: str) -> str:
+    return log_root.rstrip("/") + "_snapshots"
+
+
 def latest_snapshot(spark: SparkSession, log_root: str, columns: Sequence[str]) -> DataFrame:
     """The newest committed batch of a ``complete``-mode log (the whole current result)."""
     attempts = complete_attempts(spark, log_root)
@@ -65,12 +73,44 @@ def latest_snapshot(spark: SparkSession, log_root: str, columns: Sequence[str])
 
 
 def latest_rows(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest row per key in an update log (NULL keys group together)."""
-    done = spark.createDataFrame(complete_attempts(spark, log_root), _ATTEMPTS)
-    log = spark.read.option("basePath", log_root).parquet(log_root)
-    log = log.join(done, on=["batch_id", "attempt"], how="left_semi")
+    """The newest row per key in an ``update``-mode log (NULL keys group together).
+
+    Reads the newest committed compaction snapshot, if any, plus the batches
+    committed after it.
+    """
     values = [c for c in columns if c not in keys]
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*(F.col(c) for c in values)), F.col("batch_id")).alias("_v")
-    )
+    parts = []
+    upto = -1
+    snapshots = _committed(spark, _snapshot_root(log_root), "upto")
+    if snapshots:
+        upto = max(n for n, _ in snapshots)
+        attempt = min(a for n, a in snapshots if n == upto)
+        snap = spark.read.parquet(join_path(_snapshot_root(log_root), f"upto={upto}", f"attempt={attempt}"))
+        parts.append(snap.select(*columns, F.lit(upto).cast("long").alias("batch_id")))
+    done = [(b, a) for b, a in complete_attempts(spark, log_root) if b > upto]
+    if done:
+        log = spark.read.option("basePath", log_root).parquet(log_root)
+        log = log.join(spark.createDataFrame(done, _ATTEMPTS), on=["batch_id", "attempt"], how="left_semi")
+        parts.append(log.select(*columns, F.col("batch_id").cast("long")))
+    if not parts:
+        raise FileNotFoundError(f"no committed batch in {log_root}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*(F.col(c) for c in values)), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values)).select(*columns)
+
+
+def compact_update_log(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> int | None:
+    """Write the newest row per key, up to the last committed batch, as a new snapshot.
+
+    Later reads start from the snapshot, so they no longer grow with the
+    number of batches. The snapshot goes to a fresh attempt folder and counts
+    once its write job commits; nothing is deleted. Returns the batch id the
+    snapshot covers, or ``None`` when there is nothing to compact.
+    """
+    attempts = complete_attempts(spark, log_root)
+    if not attempts:
+        return None
+    upto = max(batch for batch, _ in attempts)
+    rows = latest_rows(spark, log_root, keys, columns)
+    rows.write.parquet(join_path(_snapshot_root(log_root), f"upto={upto}", f"attempt=a{uuid.uuid4().hex}"))
+    return upto

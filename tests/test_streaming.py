@@ -12,7 +12,9 @@ from claimlens.operators import marts
 from claimlens.plans.fact import build_fact
 from claimlens.sources import read_sources
 from claimlens.streaming import claims as streaming
+from claimlens.specs import spec_sql
 from claimlens.streaming.sources import read_claims_stream
+from support import compare
 
 
 def _rows(df):
@@ -91,3 +93,18 @@ def test_ingestion_time_jobs_do_not_depend_on_the_session_zone(spark, small_dir,
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1]
+
+
+def test_daily_counts_over_two_arrivals_with_compaction(spark, small_dir, workdir):
+    landing = os.path.join(workdir, "landing")
+    staging = _split_claims(spark, small_dir, landing)
+    work = os.path.join(workdir, "daily")
+    _land(staging, "a", landing)
+    first, _ = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7)
+    first.collect()
+    _land(staging, "b", landing)
+    final, late = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7)
+    problems = compare(final, small_dir, spec_sql("daily_claims_with_lateness_cutoff"))
+    assert not problems, problems
+    assert late.count() + final.agg(F.sum("claim_count")).first()[0] == spark.read.parquet(f"{small_dir}/claims.parquet").count()
+    assert os.path.isdir(os.path.join(work, "daily_updates_snapshots"))
