@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from claimlens import jobs
 from claimlens.operators import marts
 from claimlens.operators.conform import survive_customers
 from claimlens.plans.fact import build_fact
@@ -51,3 +53,25 @@ def test_refresh_window_filters_reach_the_scan(spark, tiny_dir):
     window = claims.where(F.col("ingested_at") > as_instant(1_600_000_000_000_000))
     scan = [line for line in _plan(window).splitlines() if "claims.parquet" in line][0]
     assert "GreaterThan(ingested_at" in scan
+
+
+# Jobs that write or stream run actions when called; the rest return lazy plans.
+WRITING_JOBS = {
+    "fact_claims_build", "fact_quality_gate", "claims_reporting_batch", "portfolio_csv_export",
+    "dashboard_feed_from_csv", "customer_dimension_merge", "incremental_fact_refresh", "mart_catalog",
+    "parquet_mart_sink", "csv_mart_source", "streaming_fact_claims", "streaming_monthly_summary",
+    "streaming_country_summary", "daily_claims_with_lateness_cutoff",
+}
+LAZY_JOBS = sorted(
+    name
+    for name, fn in vars(jobs).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
+    and name not in WRITING_JOBS
+)
+
+
+@pytest.mark.parametrize("name", LAZY_JOBS)
+def test_no_cross_products_or_python_in_any_job(spark, tiny_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, tiny_dir))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, f"{name}: {node}"
