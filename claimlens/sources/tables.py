@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType, BooleanType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 # Columns each job needs, per source table, in schema order.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
