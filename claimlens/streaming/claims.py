@@ -24,7 +24,13 @@ from claimlens.operators.lookups import enrich_claims, resolve_product_versions
 from claimlens.operators.marts import country_summary, monthly_summary
 from claimlens.plans.workspace import join_path
 from claimlens.rules import DEFAULT_RULES, BusinessRules
-from claimlens.streaming.sinks import compact_update_log, latest_rows, latest_snapshot, update_log_writer
+from claimlens.streaming.sinks import (
+    batches_since_snapshot,
+    compact_update_log,
+    latest_rows,
+    latest_snapshot,
+    update_log_writer,
+)
 
 MONTHLY_COLUMNS = (
     "claim_month",
@@ -133,7 +139,7 @@ def on_time(claim_micros: F.Column, ingest_micros: F.Column, lateness_days: int)
 
 
 def run_daily_claims_with_cutoff(
-    claims_stream: DataFrame, work: str, lateness_days: int = 7
+    claims_stream: DataFrame, work: str, lateness_days: int = 7, compact_after_batches: int = 20
 ) -> tuple[DataFrame, DataFrame]:
     """Daily on-time claim counts, closing each day after the allowed lateness.
 
@@ -144,8 +150,9 @@ def run_daily_claims_with_cutoff(
     on-time row can still arrive for it in an ingestion-ordered stream. Late
     rows go unchanged to their own Parquet sink.
 
-    After the run the update log is compacted into a snapshot, so later reads
-    start from it instead of replaying every batch.
+    Once ``compact_after_batches`` batches have accumulated since the last
+    snapshot, the update log is compacted into a new one, so reads start from
+    it instead of replaying every batch.
 
     Returns ``(daily, late_rows)`` read back from the two sinks.
     """
@@ -177,5 +184,6 @@ def run_daily_claims_with_cutoff(
     log_root = join_path(work, "daily_updates")
     _run_batch_log(daily, log_root, join_path(work, "daily_checkpoint"), "update")
     _run(late_query)
-    compact_update_log(spark, log_root, ["claim_day"], DAILY_COLUMNS)
+    if batches_since_snapshot(spark, log_root) >= compact_after_batches:
+        compact_update_log(spark, log_root, ["claim_day"], DAILY_COLUMNS)
     return latest_rows(spark, log_root, ["claim_day"], DAILY_COLUMNS), spark.read.parquet(late_path)

@@ -99,6 +99,13 @@ def latest_rows(spark: SparkSession, log_root: str, keys: Sequence[str], columns
     return newest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values)).select(*columns)
 
 
+def batches_since_snapshot(spark: SparkSession, log_root: str) -> int:
+    """Committed batches newer than the newest compaction snapshot."""
+    snapshots = _committed(spark, _snapshot_root(log_root), "upto")
+    upto = max((n for n, _ in snapshots), default=-1)
+    return len({b for b, _ in complete_attempts(spark, log_root) if b > upto})
+
+
 def compact_update_log(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> int | None:
     """Write the newest row per key, up to the last committed batch, as a new snapshot.
 

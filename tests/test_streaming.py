@@ -100,10 +100,10 @@ def test_daily_counts_over_two_arrivals_with_compaction(spark, small_dir, workdi
     staging = _split_claims(spark, small_dir, landing)
     work = os.path.join(workdir, "daily")
     _land(staging, "a", landing)
-    first, _ = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7)
+    first, _ = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7, 1)
     first.collect()
     _land(staging, "b", landing)
-    final, late = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7)
+    final, late = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7, 1)
     problems = compare(final, small_dir, spec_sql("daily_claims_with_lateness_cutoff"))
     assert not problems, problems
     assert late.count() + final.agg(F.sum("claim_count")).first()[0] == spark.read.parquet(f"{small_dir}/claims.parquet").count()
