@@ -59,7 +59,12 @@ def materialize_customers(customers: DataFrame, path: str) -> DataFrame:
 
 
 def stream_fact(claims_stream: DataFrame, clean_customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows for a claims stream (stream-static joins; NULL-key claims spread by salt)."""
+    """Fact rows for a claims stream (stream-static joins; NULL-key claims spread by salt).
+
+    Hot customer ids are not measured here: a stream has no whole-table
+    statistics to measure them from, and each micro-batch is bounded by the
+    trigger, so a fleet account can fill at most one batch's share of a task.
+    """
     enriched = enrich_claims(claims_stream, clean_customers, fanout={})
     return resolve_product_versions(enriched, normalize_validity_dates(products))
 
