@@ -13,6 +13,7 @@ from claimlens.plans.fact import build_fact
 from claimlens.sources import read_sources
 from claimlens.streaming import claims as streaming
 from claimlens.specs import spec_sql
+from claimlens.streaming.sinks import batches_since_snapshot, compact_update_log, latest_rows, update_log_writer
 from claimlens.streaming.sources import read_claims_stream
 from support import compare
 
@@ -108,3 +109,23 @@ def test_daily_counts_over_two_arrivals_with_compaction(spark, small_dir, workdi
     assert not problems, problems
     assert late.count() + final.agg(F.sum("claim_count")).first()[0] == spark.read.parquet(f"{small_dir}/claims.parquet").count()
     assert os.path.isdir(os.path.join(work, "daily_updates_snapshots"))
+
+
+def test_update_log_reads_committed_attempts_and_snapshots(spark, workdir):
+    root = os.path.join(workdir, "log")
+    write = update_log_writer(root)
+    # Made-up per-batch updates of a two-key aggregate.
+    def batch(rows):
+        return spark.createDataFrame(rows, "k string, n long")
+
+    write(batch([("a", 1), ("b", 1)]), 0)
+    write(batch([("a", 2)]), 1)
+    write(batch([("a", 2)]), 1)  # a replay of batch 1 writes a second, identical attempt
+    # A stopped attempt without Spark's commit marker must be ignored.
+    os.makedirs(os.path.join(root, "batch_id=2", "attempt=astopped"))
+    batch([("a", 99)]).write.parquet(os.path.join(root, "batch_id=2", "attempt=astopped", "data"))
+    assert _rows(latest_rows(spark, root, ["k"], ["k", "n"])) == [("a", 2), ("b", 1)]
+    assert compact_update_log(spark, root, ["k"], ["k", "n"]) == 1
+    write(batch([("b", 5), (None, 7)]), 3)
+    assert batches_since_snapshot(spark, root) == 1
+    assert _rows(latest_rows(spark, root, ["k"], ["k", "n"])) == [("a", 2), ("b", 5), (None, 7)]
