@@ -65,10 +65,14 @@ def _resolve(prints: DataFrame, bits: int) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     repeated = marked.where("maybe_repeated")
-    groups = repeated.groupBy("text_sha256").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("group_size")
+    # Stored, so that the join below shuffles both sides or none: only then can Spark split a text that holds
+    # a third of all rows.
+    groups = stored(
+        repeated.groupBy("text_sha256").agg(
+            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("group_size")
+        ),
+        "exact_duplicates",
     )
-    # A text may hold a third of all rows. The left side of this join is what Spark splits when it is skewed.
     compared = repeated.join(groups, "text_sha256", "left").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )

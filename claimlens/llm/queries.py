@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import bpe, decontaminate, language_id, quality, toxicity
+from claimlens.llm import bpe, decontaminate, hmm, language_id, quality, toxicity
 from claimlens.llm.common import fold, read_table
 from claimlens.llm.exact_dedup import exact_duplicates
 from claimlens.llm.line_dedup import drop_boilerplate
@@ -49,6 +49,11 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("page.doc_id", "found.*")
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of every document under a language model learned on nine tenths of them."""
+    return hmm.corpus_scores(read_table(spark, tables_dir, "documents"), fold(F.col("doc_id"), 10) == 0)
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned on four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
