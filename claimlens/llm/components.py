@@ -17,17 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joins and aggregations over stored tables.
     """
     edges = stored(edges.select("a", "b").where("a <> b").distinct(), "components")
-    result = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
+    result = edges.select(F.explode(F.array("a", "b")).alias("root")).distinct().withColumn("node", F.col("root"))
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        moves = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).withColumnRenamed("a", "node"), "components")
-        result = stored(
-            result.join(moves.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("to", "root").alias("root")),
-            "components",
-        )
+        moves = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "components")
+        result = result.join(moves.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
         ends = edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
         edges = stored(
             ends.where("to_a <> to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(),
             "components",
         )
-    return result
+    return stored(result.select("node", "root"), "components")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimlens.llm import bpe, decontaminate, hmm, language_id, quality, toxicity
 from claimlens.llm.common import fold, read_table
 from claimlens.llm.exact_dedup import exact_duplicates
+from claimlens.llm.jaccard import similar_documents
 from claimlens.llm.line_dedup import drop_boilerplate
 from claimlens.llm.warc import archive_and_index
 from claimlens.plans.workspace import run_folder
@@ -25,6 +26,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items word for word."""
     found = decontaminate.benchmark_overlap(
