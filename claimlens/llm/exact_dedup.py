@@ -6,8 +6,8 @@ slot of its own cannot have a copy and goes straight to the result, and only
 the others are shuffled and compared exactly.
 
 Texts are read once. From then on the job works on fingerprints (id and
-digest). The bit array never exceeds ``max_filter_bits``; larger inputs are cut
-into slices of the digest space, each with its own array, so the work grows in
+digest). A filter serves a bounded number of rows; larger inputs are cut into
+slices of the digest space, each with its own filter, so the work grows in
 proportion to the rows.
 """
 
@@ -18,11 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.bitfilter import BITS_PER_ROW, MAX_BITS, bit_array, filter_bits, may_hold, slots
 from claimlens.llm.common import stored
 
-BITS_PER_ROW = 16
-SLOTS_PER_ROW = 2
-MAX_FILTER_BITS = 1 << 27  # 16 MB
+SLICE_ROWS = MAX_BITS // BITS_PER_ROW
 
 
 def normalised_text(text: Column) -> Column:
@@ -31,36 +30,12 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
-def _slots(bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64("text_sha256", F.lit(i)), F.lit(bits)) for i in range(SLOTS_PER_ROW)]
-
-
-def _shared_slots(prints: DataFrame, bits: int) -> DataFrame:
-    """One row, one array of 64-bit words: a set bit is a slot that more than one row hits."""
-    shared = (
-        prints.select(F.explode(F.array(*_slots(bits))).alias("slot"))
-        .groupBy("slot")
-        .count()
-        .where("count > 1")
-        .select(F.shiftright("slot", 6).alias("at"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("word"))
-    )
-    empty = prints.sparkSession.range(bits // 64).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("word"))
-    return (
-        shared.union(empty)
-        .groupBy("at")
-        .agg(F.bit_or("word").alias("word"))
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]))
-    )
-
-
 def _resolve(prints: DataFrame, bits: int) -> DataFrame:
     """The result for one slice of the digest space."""
-    words = _shared_slots(prints, bits).scalar()
-    in_filter = reduce(
-        lambda a, b: a & b,
-        [F.getbit(F.get(words, F.shiftright(s, 6).cast("int")), F.pmod(s, F.lit(64)).cast("int")) == 1 for s in _slots(bits)],
-    )
-    marked = prints.withColumn("maybe_repeated", in_filter)
+    digest = F.col("text_sha256")
+    hits = prints.select(F.explode(F.array(*slots(digest, bits))).alias("slot")).groupBy("slot").count()
+    shared = bit_array(hits.where("count > 1"), bits)
+    marked = prints.withColumn("maybe_repeated", may_hold(shared, digest, bits))
     single = marked.where(~F.col("maybe_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
@@ -79,7 +54,7 @@ def _resolve(prints: DataFrame, bits: int) -> DataFrame:
     return single.unionByName(compared)
 
 
-def exact_duplicates(docs: DataFrame, bits_per_row: int = BITS_PER_ROW, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Which documents are copies of another one.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns one row
@@ -97,9 +72,9 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = BITS_PER_ROW, max_filt
         ),
         "exact_duplicates",
     )
-    wanted_bits = max(prints.count(), 1) * bits_per_row
-    slices = -(-wanted_bits // max_filter_bits)
-    bits = -(-wanted_bits // slices // 64) * 64
+    rows = prints.count()
+    slices = rows // slice_rows + 1
+    bits = filter_bits(rows // slices)
     if slices == 1:
         return _resolve(prints, bits)
     slice_of = F.pmod(F.xxhash64("text_sha256", F.lit(-1)), F.lit(slices))
