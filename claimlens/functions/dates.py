@@ -14,8 +14,12 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Text accepted as a date: yyyy-MM-dd, optionally followed by a blank or 'T' and anything.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+# Text accepted as a date: yyyy-MM-dd, optionally followed by a blank or 'T' and a time of day, with or
+# without seconds, fraction and zone.
+_DATE_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+)
 
 
 def calendar_date(col: Column, dtype: DataType) -> Column:

@@ -28,8 +28,13 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_plan.build_fact(_sources(spark, tables_dir))
 
 
+def _stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact written once, for jobs that read it several times."""
+    return fact_plan.write_fact(_fact(spark, tables_dir), join_path(run_folder(spark, "fact"), "fact"))
+
+
 def _portfolio_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _fact(spark, tables_dir)
+    f = _stored_fact(spark, tables_dir)
     return rollups.portfolio_rows(marts.health_life_portfolio(f), marts.property_casualty_portfolio(f))
 
 
@@ -155,8 +160,7 @@ def products_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The claim fact against the raw claims: counts, repeated ids, unmatched lookups."""
-    s = _sources(spark, tables_dir)
-    return quality.fact_reconciliation(fact_plan.build_fact(s), s.claims)
+    return quality.fact_reconciliation(_stored_fact(spark, tables_dir), _sources(spark, tables_dir).claims)
 
 
 def fact_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +318,7 @@ def portfolio_approval_by_category(spark: SparkSession, tables_dir: str) -> Data
 
 def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First twenty rows of each portfolio mart in key order, with the mart size."""
-    f = _fact(spark, tables_dir)
+    f = _stored_fact(spark, tables_dir)
     return rollups.portfolio_preview(marts.health_life_portfolio(f), marts.property_casualty_portfolio(f))
 
 
@@ -443,21 +447,21 @@ def claims_reporting_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portfolio_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes both portfolio marts as CSV with a header; rows and claims per file set."""
     work = run_folder(spark, "portfolio_csv_export")
-    return export.export_portfolios(_fact(spark, tables_dir), join_path(work, "csv"))
+    return export.export_portfolios(_stored_fact(spark, tables_dir), join_path(work, "csv"))
 
 
 def dashboard_feed_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the portfolio marts as CSV, then computes the dashboard figures from the files."""
     work = run_folder(spark, "dashboard_feed_from_csv")
     root = join_path(work, "csv")
-    export.export_portfolios(_fact(spark, tables_dir), root).collect()
+    export.export_portfolios(_stored_fact(spark, tables_dir), root).collect()
     return export.dashboard_feed(spark, root)
 
 
 def parquet_mart_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the ten marts as Parquet folders and reads them back (no gate)."""
     work = run_folder(spark, "parquet_mart_sink")
-    paths = batch.write_marts(_fact(spark, tables_dir), join_path(work, "marts"), DEFAULT_RULES)
+    paths = batch.write_marts(_stored_fact(spark, tables_dir), join_path(work, "marts"), DEFAULT_RULES)
     return batch.written_mart_summary(spark, paths)
 
 
@@ -465,7 +469,7 @@ def csv_mart_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports both portfolio marts as CSV, then reads the rows back by header with declared types."""
     work = run_folder(spark, "csv_mart_source")
     root = join_path(work, "csv")
-    export.export_portfolios(_fact(spark, tables_dir), root).collect()
+    export.export_portfolios(_stored_fact(spark, tables_dir), root).collect()
     return export.read_exported_rows(spark, root)
 
 
@@ -478,11 +482,12 @@ def customer_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refreshes a new stored fact with every claim ingested so far, then once more (a no-op)."""
+    """Extends a stored fact run by run, as the claims arrive in four portions by ingestion time."""
     s = _sources(spark, tables_dir)
     store = join_path(run_folder(spark, "incremental_fact_refresh"), "store")
-    incremental.refresh_fact(spark, s, store)
-    incremental.refresh_fact(spark, s, store)
+    ends = s.claims.agg(F.percentile_approx(F.unix_micros("ingested_at"), [0.25, 0.5, 0.75])).first()[0] or []
+    for end in [*ends, None]:
+        incremental.refresh_fact(spark, s, store, upto=end)
     return incremental.stored_fact(spark, store)
 
 

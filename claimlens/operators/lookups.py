@@ -20,6 +20,7 @@ never funnels all claims of one product code into a single task.
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,9 @@ DEFAULT_BROADCAST_ROWS = 100_000
 # Smallest support freqItems accepts; it caps the hot-key candidates at 10,000.
 MIN_FREQ_SUPPORT = 1e-4
 
+# Earliest month with a bucket of its own in the month-bucket join: January 1990.
+FIRST_MONTH = 1990 * 12
+
 _SALT = "_salt"
 
 # Fan-outs already measured in this session, by (plan hash, key, partitions).
@@ -293,20 +297,24 @@ def _month_index(date_col: Column) -> Column:
 def _resolve_by_month(enriched: DataFrame, versions: DataFrame) -> DataFrame:
     """Shuffle variant for a large version table: equi-join on (code, month) plus the range.
 
-    Each version is repeated once per calendar month it covers; open versions
-    run to the latest claim month. A claim meets only the versions of its own
-    month, so the residual range test sees few candidates and keys spread
-    over codes × months.
+    Each version is repeated once per calendar month it covers, and a claim
+    meets only the versions of its own month. Months before FIRST_MONTH count
+    as one bucket and so do those after the current one, which bounds the
+    copies of versions that are open or end in the year 9999. Nothing is read
+    from the claims beforehand, so streams can be resolved too. Claims without
+    a date match nothing and are spread over buckets of their own.
     """
-    last_month = enriched.agg(F.max(_month_index(F.col("claim_date")))).first()[0]
-    usable = versions.where(F.col("_p_start").isNotNull())
-    start_m = _month_index(F.col("_p_start"))
-    end_m = F.coalesce(_month_index(F.col("_p_end")), F.lit(last_month if last_month is not None else 0))
-    buckets = usable.withColumn(
-        "_v_month",
-        F.explode(F.when(end_m >= start_m, F.sequence(start_m, end_m)).otherwise(F.array().cast("array<int>"))),
+    today = date.today()
+    last = today.year * 12 + today.month
+
+    def bucket(month: Column) -> Column:
+        return F.greatest(F.lit(FIRST_MONTH), F.least(month, F.lit(last)))
+
+    start, end = bucket(_month_index(F.col("_p_start"))), bucket(F.coalesce(_month_index(F.col("_p_end")), F.lit(last)))
+    buckets = versions.where("_p_start is not null and (_p_end is null or _p_end >= _p_start)").withColumn(
+        "_v_month", F.explode(F.sequence(start, end))
     )
-    claims_m = enriched.withColumn("_c_month", _month_index(F.col("claim_date")))
+    spread = -1 - F.pmod(F.xxhash64("claim_id"), F.lit(1_000)).cast("int")
+    month = F.when(F.col("claim_date").isNull(), spread).otherwise(bucket(_month_index(F.col("claim_date"))))
     cond = (F.col("_c_month") == F.col("_v_month")) & _in_force()
-    joined = claims_m.join(buckets, cond, "left")
-    return _fact_projection(joined)
+    return _fact_projection(enriched.withColumn("_c_month", month).join(buckets, cond, "left"))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.dates import month_text
 from claimlens.functions.measures import (
+    MONEY,
     approval_rate,
     claim_totals,
     count_equal,
     count_of,
+    fine_mean,
     money_mean,
     percent,
     premium_and_commission,
@@ -42,6 +44,9 @@ MART_NAMES = (
 )
 
 
+TOTAL_COLUMNS = ("claim_count", "total_claim_amount", "approved_claims")
+
+
 def kpi_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """One row: claim count, amounts, status counts and status rates."""
     base = fact.agg(
@@ -103,7 +108,7 @@ def customer_tier_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES)
     tiered = default_tier(fact, rules.unknown_customer_tier)
     agg = tiered.groupBy("customer_tier").agg(
         *claim_totals(),
-        money_mean("lifetime_value").alias("average_customer_lifetime_value"),
+        fine_mean("lifetime_value").alias("average_customer_lifetime_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
     return agg.select(
@@ -247,27 +252,31 @@ def top_customers_by_amount(fact: DataFrame, k: int = 100) -> DataFrame:
 
 
 def country_product_rollup(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Claims by country and product with country subtotals and a grand total."""
-    agg = fact.rollup("claim_country", "product_code").agg(
-        F.grouping_id().alias("_gid"),
-        count_of("claim_id").alias("claim_count"),
-        claim_totals()[1],
-        count_equal("status", rules.approved).alias("approved_claims"),
+    """Claims by country and product with country subtotals and a grand total, which an empty fact has too.
+
+    The fact is aggregated once; the subtotals add up its few groups.
+    """
+    groups = fact.groupBy("claim_country", "product_code").agg(
+        count_of("claim_id").alias("claims"),
+        F.sum(F.col("claim_amount").cast(MONEY)).alias("amount"),
+        count_equal("status", rules.approved).alias("approved"),
     )
-    level = (
-        F.when(F.col("_gid") == 0, F.lit("country_product"))
-        .when(F.col("_gid") == 1, F.lit("country"))
-        .otherwise(F.lit("all"))
-    )
-    return agg.select(
-        level.alias("level"),
-        "claim_country",
-        "product_code",
-        "claim_count",
-        "total_claim_amount",
-        "approved_claims",
-        approval_rate(),
+    totals = (
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claim_count"),
+        F.sum("amount").cast("double").alias("total_claim_amount"),
+        F.coalesce(F.sum("approved"), F.lit(0)).alias("approved_claims"),
     )
+    no_text = F.lit(None).cast("string")
+    levels = [
+        groups.groupBy("claim_country", "product_code").agg(*totals).select(F.lit("country_product").alias("level"), "*"),
+        groups.groupBy("claim_country")
+        .agg(*totals)
+        .select(F.lit("country").alias("level"), "claim_country", no_text.alias("product_code"), *TOTAL_COLUMNS),
+        groups.agg(*totals).select(
+            F.lit("all").alias("level"), no_text.alias("claim_country"), no_text.alias("product_code"), *TOTAL_COLUMNS
+        ),
+    ]
+    return levels[0].unionByName(levels[1]).unionByName(levels[2]).select("*", approval_rate())
 
 
 def monthly_product_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
@@ -347,11 +356,9 @@ def premium_commission_by_version(fact: DataFrame) -> DataFrame:
 
 def portfolio_fact_rows(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Fact rows of every portfolio, labelled with the portfolio name (a row can belong to several)."""
-    out = None
-    for name, codes in rules.portfolios.items():
-        part = portfolio_filter(fact, codes).select(F.lit(name).alias("portfolio"), *fact.columns)
-        out = part if out is None else out.unionByName(part)
-    return out
+    code = F.col("product_code")
+    names = [F.when(code.isin(*codes), F.lit(name)) for name, codes in rules.portfolios.items()]
+    return fact.select(F.explode(F.array_compact(F.array(*names))).alias("portfolio"), *fact.columns)
 
 
 def mart_summary(mart_frames: dict[str, DataFrame]) -> DataFrame:

@@ -66,6 +66,7 @@ def deliveries_by(customers: DataFrame, column: F.Column) -> list[DataFrame]:
 
     The split values are few (for example registration years); they are read
     as a small distinct list, and each delivery stays a lazy filtered frame.
+    An empty table is one empty delivery.
     """
     keyed = customers.withColumn("_part", column)
     values = [r[0] for r in keyed.select("_part").distinct().orderBy(F.col("_part").asc_nulls_last()).collect()]
@@ -73,4 +74,4 @@ def deliveries_by(customers: DataFrame, column: F.Column) -> list[DataFrame]:
     for v in values:
         cond = F.col("_part").isNull() if v is None else F.col("_part") == F.lit(v)
         out.append(keyed.where(cond).drop("_part"))
-    return out
+    return out or [customers]

@@ -3,38 +3,54 @@
 Each run takes the claims whose ``ingested_at`` is later than the high-water
 mark of the last finished run, up to the newest present (or a given bound),
 builds their fact rows against the current customers and products, and adds
-them to the stored fact. The run's new high-water mark is recorded last. A
-bound is a single instant and the range is half-open ``(previous, new]``, so
-rows with equal ``ingested_at`` always fall into the same run.
-
-Each attempt writes its fact rows to a fresh folder; the run record names the
-folder once it is complete. A stop at any point is safe: an unrecorded
-attempt's folder is never read, and the retry (same run number, same range)
-writes a new folder, so rows are neither lost nor repeated.
+them to the stored fact. A bound is a single instant and the range is half-open
+``(previous, new]``, so rows with equal ``ingested_at`` always fall into the
+same run.
+
+Customers and products may change between runs. A run keeps the conformed
+tables it used, finds the customer ids and product codes whose rows differ from
+the last run's, and writes the fact rows of earlier claims with such a key
+anew. Readers skip a stored row if a later run changed one of its keys.
+
+Each attempt writes to fresh folders, which the run record names once they are
+complete. A stop at any point is safe: folders of an unrecorded attempt are
+never read, and the retry covers the same range, so rows are neither lost nor
+repeated.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.operators.conform import survive_customers
 from claimlens.plans.commits import last_commit, new_attempt_folder, read_commits, write_commit
 from claimlens.plans.fact import build_fact
 from claimlens.plans.workspace import join_path
 from claimlens.sources.tables import Sources
 
 
-def _fact_path(store: str) -> str:
-    return join_path(store, "fact")
-
-
 def as_instant(micros: int) -> F.Column:
     """A timestamp literal for epoch microseconds (folded to a constant, so it reaches the scan)."""
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
+def _kept(spark: SparkSession, table: DataFrame, store: str, kind: str) -> tuple[str, DataFrame]:
+    """``table`` written to a fresh folder, with the folder's name."""
+    folder = new_attempt_folder(store, kind)
+    table.write.parquet(folder)
+    return folder.rsplit("/", 1)[-1], spark.read.parquet(folder)
+
+
+def _changed_keys(before: DataFrame, now: DataFrame, key: str) -> DataFrame:
+    """Keys with a row that only one of the two tables has, or has more often."""
+    differences = now.exceptAll(before).select(key).union(before.exceptAll(now).select(key))
+    return differences.where(F.col(key).isNotNull()).distinct()
+
+
 def refresh_fact(
     spark: SparkSession,
     sources: Sources,
@@ -42,51 +58,92 @@ def refresh_fact(
     upto: datetime | int | None = None,
     conformed_customers: DataFrame | None = None,
 ) -> dict:
-    """Append the fact rows of newly ingested claims to the store; returns the run record.
+    """Bring the store up to date with newly ingested claims and changed dimensions; returns the run record.
 
     ``upto`` (epoch microseconds or an aware datetime) caps the new
     high-water mark; by default the newest ``ingested_at`` present is used.
-    A run with nothing new writes nothing and returns ``None`` as ``run``.
-    ``conformed_customers`` (for example the stored customer dimension) spares
-    each run the survivorship over the whole customer table.
+    A run with nothing new and nothing changed writes no fact rows and returns
+    ``None`` as ``run``; a first run without a bound always leaves a fact, if an
+    empty one. ``conformed_customers`` (for example the stored customer
+    dimension) spares each run the survivorship over the whole customer table.
     """
     previous = last_commit(spark, store)
     low = previous["high_watermark_micros"] if previous else None
-    run = (previous["run"] + 1) if previous else 1
-
-    pending = sources.claims
-    if low is not None:
-        pending = pending.where(F.col("ingested_at") > as_instant(low))
+    pending = sources.claims if low is None else sources.claims.where(F.col("ingested_at") > as_instant(low))
     if upto is not None:
         bound = upto if isinstance(upto, int) else int(upto.timestamp() * 1_000_000)
         pending = pending.where(F.col("ingested_at") <= as_instant(bound))
     high = pending.agg(F.max(F.unix_micros(F.col("ingested_at")))).first()[0]
-    if high is None:
-        return {"run": None, "low_watermark_micros": low, "high_watermark_micros": low, "fact_rows": 0}
-
-    window = sources.claims.where(F.col("ingested_at") <= as_instant(high))
-    if low is not None:
-        window = window.where(F.col("ingested_at") > as_instant(low))
-    fact = build_fact(
-        Sources(window, sources.customers, sources.products), conformed_customers=conformed_customers
-    )
-    folder = new_attempt_folder(store, "fact")
-    fact.write.parquet(folder)
-
-    rows = spark.read.parquet(folder).count()
+
+    nothing = {"run": None, "low_watermark_micros": low, "high_watermark_micros": low, "fact_rows": 0}
+    if high is None and previous is None and upto is not None:
+        return nothing
+
+    clean = conformed_customers if conformed_customers is not None else survive_customers(sources.customers)
+    customers_folder, customers = _kept(spark, clean, store, "customers")
+    products_folder, products = _kept(spark, sources.products, store, "products")
+    claims = pending.where(F.col("ingested_at") <= as_instant(high)) if high is not None else sources.claims.limit(0)
+    changes = None
+    if previous:
+        old = {kind: spark.read.parquet(join_path(store, kind, previous[kind])) for kind in ("customers", "products")}
+        ids = _changed_keys(old["customers"], customers, "customer_id")
+        codes = _changed_keys(old["products"], products, "product_code")
+        changes, changed = _kept(
+            spark,
+            ids.select("customer_id", F.lit(None).cast("string").alias("claim_type")).union(
+                codes.select(F.lit(None).cast(ids.schema[0].dataType), "product_code")
+            ),
+            store,
+            "changes",
+        )
+        if changed.isEmpty():
+            changes = None
+            if high is None:
+                return nothing
+        elif low is not None:
+            claims = claims.unionByName(_with_changed_key(sources.claims.where(F.col("ingested_at") <= as_instant(low)), changed))
+
+    folder, fact = _kept(spark, build_fact(Sources(claims, customers, products), conformed_customers=customers), store, "fact")
     record = {
         "low_watermark_micros": low,
-        "high_watermark_micros": high,
-        "fact_rows": rows,
-        "folder": folder.rsplit("/", 1)[-1],
+        "high_watermark_micros": high if high is not None else low,
+        "fact_rows": fact.count(),
+        "folder": folder,
+        "customers": customers_folder,
+        "products": products_folder,
+        "changes": changes,
     }
+    run = (previous["run"] + 1) if previous else 1
     write_commit(spark, store, run, record)
     return {"run": run, **record}
 
 
+def _with_changed_key(claims: DataFrame, changed: DataFrame) -> DataFrame:
+    """Claims whose customer or product is among the changed ones, each row once."""
+    marked = _latest_change(claims, changed.withColumn("_run", F.lit(1)))
+    return marked.where("_changed > 0").select(*claims.columns)
+
+
+def _latest_change(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rows`` with ``_changed``, the last run that changed their customer or product, 0 if none did."""
+    for key in ("customer_id", "claim_type"):
+        last = changes.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_run").alias(f"_{key}_run"))
+        rows = rows.join(last, key, "left")
+    latest = F.greatest(F.lit(0), F.col("_customer_id_run"), F.col("_claim_type_run"))
+    return rows.withColumn("_changed", latest)
+
+
 def stored_fact(spark: SparkSession, store: str) -> DataFrame:
-    """The fact rows of all finished runs (folders of unfinished attempts are never read)."""
+    """The current fact: rows of all finished runs that no later run has replaced."""
     records = read_commits(spark, store)
     if not records:
         raise FileNotFoundError(f"no finished refresh run in {store}")
-    return spark.read.parquet(*(join_path(_fact_path(store), r["folder"]) for r in records))
+    changes = [
+        spark.read.parquet(join_path(store, "changes", r["changes"])).withColumn("_run", F.lit(r["run"])) for r in records if r["changes"]
+    ]
+    if not changes:
+        return spark.read.parquet(*(join_path(store, "fact", r["folder"]) for r in records))
+    parts = [spark.read.parquet(join_path(store, "fact", r["folder"])).withColumn("_written", F.lit(r["run"])) for r in records]
+    rows = reduce(DataFrame.unionByName, parts)
+    current = _latest_change(rows, reduce(DataFrame.unionByName, changes)).where("_written >= _changed")
+    return current.select(*parts[0].columns[:-1])

@@ -8,6 +8,7 @@ is ever cleaned by deleting a path that came from a setting.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise NoSharedFolderError(
                 f"set {CHECKPOINT_DIR_CONF} to a folder on shared storage before running this job"
             )

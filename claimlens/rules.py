@@ -72,7 +72,7 @@ class BusinessRules:
             if portfolios is not None
             else base.portfolios,
             claim_status=dict(statuses) if statuses is not None else base.claim_status,
-            customer_tiers=tuple(tiers) if tiers is not None else (),
+            customer_tiers=tuple(tiers) if tiers is not None else base.customer_tiers,
             unknown_customer_tier=doc.get("unknown_customer_tier", base.unknown_customer_tier),
         )
 

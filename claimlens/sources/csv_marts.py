@@ -70,6 +70,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", False)
+        # The writer trims text by default.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .csv(path)
     )

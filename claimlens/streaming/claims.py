@@ -150,10 +150,10 @@ def run_daily_claims_with_cutoff(
 
     A row is on time when ``ingested_at`` is at most ``claim_date`` (a wall
     clock read as UTC) plus ``lateness_days``. On-time rows are counted per calendar day in
-    a windowed aggregate whose watermark trails the newest claim time by the
-    lateness plus one day, so a day's state is closed and dropped once no
-    on-time row can still arrive for it in an ingestion-ordered stream. Late
-    rows go unchanged to their own Parquet sink.
+    an aggregate whose state is one row per day. The on-time test alone closes
+    a day: there is no watermark, which would follow the newest claim date and
+    silently drop on-time rows after a single future-dated claim. Late rows go
+    unchanged to their own Parquet sink, so every row is in exactly one output.
 
     Once ``compact_after_batches`` batches have accumulated since the last
     snapshot, the update log is compacted into a new one, so reads start from
@@ -180,11 +180,8 @@ def run_daily_claims_with_cutoff(
 
     daily = (
         flagged.where(F.col("_on_time"))
-        .withColumn("_event", F.timestamp_micros(claim_micros))
-        .withWatermark("_event", f"{lateness_days + 1} days")
-        .groupBy(F.window("_event", "1 day"))
+        .groupBy(utc_date(F.timestamp_micros(claim_micros)).alias("claim_day"))
         .agg(F.count(F.lit(1)).alias("claim_count"), money_sum("claim_amount").alias("total_claim_amount"))
-        .select(utc_date(F.col("window.start")).alias("claim_day"), "claim_count", "total_claim_amount")
     )
     log_root = join_path(work, "daily_updates")
     _run_batch_log(daily, log_root, join_path(work, "daily_checkpoint"), "update")

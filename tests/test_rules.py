@@ -24,6 +24,6 @@ def test_json_document_overrides_and_keeps_defaults(tmp_path):
     rules = BusinessRules.from_json(path)
     assert rules.approved == "PAID" and rules.pending == "OPEN"
     assert rules.allowed_claim_types == ("HEALTH", "AUTO", "HOME", "TRAVEL")
-    # A document without tiers allows none, so every non-NULL tier is reported.
-    assert rules.customer_tiers == ()
+    # A document without tiers keeps the default ones.
+    assert rules.customer_tiers == BusinessRules().customer_tiers
     assert rules.unknown_customer_tier == "UNKNOWN"
