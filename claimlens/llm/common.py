@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, usable: Col
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "target")
 
 
+def list_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The rows of a list column as arrays that share its memory."""
+    return [row.values.to_numpy() for chunk in column.chunks for row in chunk]
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose ``column`` holds about ``max_bytes`` at most, one row at least.
 

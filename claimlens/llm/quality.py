@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.llm.common import labelled_sample, map_texts
+from claimlens.llm.common import labelled_sample, list_arrays, map_texts
 
 TRAINING_ROWS = 8_000
 HASH_BITS = 16
@@ -78,14 +78,14 @@ def log_count_ratios(documents: list[np.ndarray], labels: np.ndarray) -> np.ndar
     for grams, label in zip(documents, labels, strict=True):
         counts[int(label), grams] += 1
     shares = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
+    return np.log(shares[1] / shares[0]).astype(np.float32)
 
 
 def descend(documents: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float, epochs: int, seed: int) -> np.ndarray:
     """Dual coordinate descent for the hinge loss; each class has the same total cost. Returns weights on plain indicators."""
     y = np.where(labels > 0, 1.0, -1.0)
     limit = cost * len(y) / 2 / np.where(labels > 0, labels.sum(), (1 - labels).sum())
-    scaled = [(ratios[g] / np.sqrt(max(len(g), 1))) for g in documents]
+    scaled = [ratios[g] / np.float32(max(len(g), 1) ** 0.5) for g in documents]
     norms = np.array([max(float(x @ x), 1e-9) for x in scaled])
     alpha, w = np.zeros(len(y)), np.zeros(WIDTH)
     rng = np.random.default_rng(seed)
@@ -131,8 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, target: str = "qua
     sample = labelled_sample(docs, labels, target, usable, rows)
     found = T.StructType().add("ngrams", T.ArrayType(T.IntegerType()))
     table = map_texts(sample, lambda texts: [(ngrams(t),) for t in texts], found, ["target"]).select("found.ngrams", "page.target").toArrow()
-    column = table["ngrams"].combine_chunks()
-    return fit([column[i].values.to_numpy().astype(np.int64) for i in range(len(column))], table["target"].to_numpy())
+    return fit(list_arrays(table["ngrams"]), table["target"].to_numpy())
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

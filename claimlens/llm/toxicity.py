@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.llm.common import labelled_sample, map_texts, words
+from claimlens.llm.common import labelled_sample, list_arrays, map_texts, words
 
 TRAINING_ROWS = 20_000
 HASH_BITS = 20
@@ -124,9 +124,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, target: str = "tox
     """Fit on at most ``rows`` labelled documents whose ``doc_id`` meets ``usable``; the tasks hash the texts."""
     sample = labelled_sample(docs, labels, target, usable, rows)
     hashed = map_texts(
-        sample, lambda texts: [(hashed_terms(t).tolist(),) for t in texts], T.StructType().add("terms", T.ArrayType(T.IntegerType())), ["target"]
+        sample, lambda texts: [(hashed_terms(t).astype(np.int32),) for t in texts], T.StructType().add("terms", T.ArrayType(T.IntegerType())), ["target"]
     ).select("found.terms", "page.target").toArrow()
-    return fit([np.asarray(t, np.int64) for t in hashed["terms"].to_pylist()], hashed["target"].to_numpy())
+    return fit(list_arrays(hashed["terms"]), hashed["target"].to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, keep: list[str]) -> DataFrame:
