@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import conform, integrity, marts, profile, quality, rollups
+from claimlens.operators.lookups import resolve_product_versions
 from claimlens.plans import batch, dimension, export, fact as fact_plan, incremental
 from claimlens.plans.workspace import join_path, run_folder
 from claimlens.rules import DEFAULT_RULES
@@ -290,7 +291,8 @@ def mart_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten marts over one stored fact: rows and claims covered per mart (marts are not written)."""
     work = run_folder(spark, "mart_catalog")
     stored = fact_plan.write_fact(_fact(spark, tables_dir), join_path(work, "fact"))
-    return marts.mart_summary(marts.build_marts(stored, DEFAULT_RULES))
+    groups = fact_plan.write_fact(marts.claim_groups(stored), join_path(work, "groups"))
+    return marts.mart_summary(marts.build_marts(stored, groups, DEFAULT_RULES))
 
 
 # Dashboard roll-ups.
@@ -326,17 +328,21 @@ def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the sources and of each built stage."""
+    """Row counts of the sources and of each built stage; the customer join is stored and runs once."""
     s = _sources(spark, tables_dir)
-    clean = conform.survive_customers(s.customers)
+    work = run_folder(spark, "stage_row_counts")
+    clean = fact_plan.write_fact(conform.survive_customers(s.customers), join_path(work, "clean_customers"))
+    enriched = fact_plan.write_fact(
+        fact_plan.enriched_claims(s, conformed_customers=clean), join_path(work, "enriched_claims")
+    )
     return profile.stage_row_counts(
         {
             "claims": s.claims,
             "customers": s.customers,
             "products": s.products,
             "clean_customers": clean,
-            "enriched_claims": fact_plan.enriched_claims(s),
-            "fact": fact_plan.build_fact(s),
+            "enriched_claims": enriched,
+            "fact": resolve_product_versions(enriched, conform.normalize_validity_dates(s.products)),
         }
     )
 
@@ -477,7 +483,7 @@ def customer_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the stored customer dimension from yearly deliveries (by registration year)."""
     customers = _sources(spark, tables_dir).customers
     store = join_path(run_folder(spark, "customer_dimension_merge"), "dimension")
-    deliveries = dimension.deliveries_by(customers, F.year("registration_date"))
+    deliveries = dimension.yearly_deliveries(customers)
     return dimension.merge_deliveries(spark, store, deliveries)
 
 

@@ -116,14 +116,15 @@ def hot_key_fanout(df: DataFrame, key: str = "customer_id", partitions: int | No
     memo_key = (df.semanticHash(), key, partitions)
     if memo_key in _FANOUT_MEMO:
         return dict(_FANOUT_MEMO[memo_key])
-    fanout = _measure_fanout(df, key, partitions)
+    fanout = measure_fanout(df, key, partitions)
     if len(_FANOUT_MEMO) >= _FANOUT_MEMO_SIZE:
         _FANOUT_MEMO.pop(next(iter(_FANOUT_MEMO)))
     _FANOUT_MEMO[memo_key] = fanout
     return dict(fanout)
 
 
-def _measure_fanout(df: DataFrame, key: str, partitions: int) -> dict:
+def measure_fanout(df: DataFrame, key: str, partitions: int) -> dict:
+    """:func:`hot_key_fanout` measured anew, for inputs seen only once such as micro-batches."""
     candidates = heavy_keys(df, key, max(1.0 / partitions, MIN_FREQ_SUPPORT))
     if not candidates:
         return {}

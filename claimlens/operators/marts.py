@@ -5,13 +5,17 @@ so Spark plans a partial aggregate before the shuffle and a final one after
 it: a country with most of the claims or a customer with a third of them is
 collapsed inside each task and never travels as raw rows. NULL keys form
 their own group, key text is compared exactly and no mart is sorted.
+
+Counts and amounts add up, so most marts can also be built from
+:func:`claim_groups`, a small table of subtotals made in one pass over the
+fact. :func:`additive` gives both the same columns to add up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import month_text
@@ -46,15 +50,80 @@ MART_NAMES = (
 
 TOTAL_COLUMNS = ("claim_count", "total_claim_amount", "approved_claims")
 
+# Keys of the subtotals. The claim month is left out: with it, every task would send on many more groups.
+GROUP_KEYS = (
+    "claim_country",
+    "tier",
+    "status",
+    "product_code",
+    "product_name",
+    "product_version",
+    "risk_category",
+)
+# Marts whose keys are all among GROUP_KEYS.
+GROUPED_MARTS = frozenset(
+    {
+        "kpi_summary",
+        "product_summary",
+        "risk_summary",
+        "country_summary",
+        "status_summary",
+        "health_life_portfolio",
+        "property_casualty_portfolio",
+    }
+)
+
+
+def additive(fact: DataFrame) -> DataFrame:
+    """The fact with the figures that marts add up; subtotals from :func:`claim_groups` have them already."""
+    if "rows" in fact.columns:
+        return fact
+    return fact.select(
+        "*",
+        F.lit(1).cast("long").alias("rows"),
+        F.col("claim_id").isNotNull().cast("long").alias("claims"),
+        F.col("claim_amount").cast(MONEY).alias("amount"),
+        F.col("claim_amount").isNotNull().cast("long").alias("amounts"),
+    )
+
+
+def claim_groups(fact: DataFrame, keys: tuple[str, ...] = GROUP_KEYS) -> DataFrame:
+    """Subtotals of the fact per ``keys``: rows, claims, exact amount and number of amounts, lowest premium and rate."""
+    return (
+        additive(fact)
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(c).alias(c) for c in ("rows", "claims", "amount", "amounts")),
+            F.min("avg_premium").alias("avg_premium"),
+            F.min("commission_rate").alias("commission_rate"),
+        )
+    )
+
+
+def added_totals() -> list[Column]:
+    """``claim_count``, ``total_claim_amount`` and ``average_claim_amount`` of :func:`additive` rows."""
+    total = F.sum("amount").cast("double")
+    return [
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claim_count"),
+        total.alias("total_claim_amount"),
+        F.try_divide(total, F.sum("amounts").cast("double")).alias("average_claim_amount"),
+    ]
+
+
+def added_status(status: str) -> Column:
+    """Rows with exactly this status among :func:`additive` rows."""
+    return F.coalesce(F.sum(F.when(F.col("status") == F.lit(status), F.col("rows"))), F.lit(0))
+
 
 def kpi_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """One row: claim count, amounts, status counts and status rates."""
-    base = fact.agg(
-        count_of("claim_id").alias("total_claims"),
-        *claim_totals()[1:],
-        count_equal("status", rules.approved).alias("approved_claims"),
-        count_equal("status", rules.rejected).alias("rejected_claims"),
-        count_equal("status", rules.pending).alias("pending_claims"),
+    claim_count, *amounts = added_totals()
+    base = additive(fact).agg(
+        claim_count.alias("total_claims"),
+        *amounts,
+        added_status(rules.approved).alias("approved_claims"),
+        added_status(rules.rejected).alias("rejected_claims"),
+        added_status(rules.pending).alias("pending_claims"),
     )
     return base.select(
         "total_claims",
@@ -71,10 +140,10 @@ def kpi_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFr
 
 def product_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per product version: totals, approvals and estimated premium and commission."""
-    agg = fact.groupBy("product_code", "product_name", "product_version", "risk_category").agg(
-        *claim_totals(),
-        count_equal("status", rules.approved).alias("approved_claims"),
-        count_equal("status", rules.rejected).alias("rejected_claims"),
+    agg = additive(fact).groupBy("product_code", "product_name", "product_version", "risk_category").agg(
+        *added_totals(),
+        added_status(rules.approved).alias("approved_claims"),
+        added_status(rules.rejected).alias("rejected_claims"),
         F.min("avg_premium").alias("avg_premium"),
         F.min("commission_rate").alias("commission_rate"),
     )
@@ -97,8 +166,8 @@ def product_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Da
 
 def risk_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per product risk category: totals and approvals."""
-    agg = fact.groupBy("risk_category").agg(
-        *claim_totals(), count_equal("status", rules.approved).alias("approved_claims")
+    agg = additive(fact).groupBy("risk_category").agg(
+        *added_totals(), added_status(rules.approved).alias("approved_claims")
     )
     return agg.select("*", approval_rate())
 
@@ -118,10 +187,10 @@ def customer_tier_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES)
 
 def country_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per claim country (exact text): totals, approvals and rejections."""
-    agg = fact.groupBy("claim_country").agg(
-        *claim_totals(),
-        count_equal("status", rules.approved).alias("approved_claims"),
-        count_equal("status", rules.rejected).alias("rejected_claims"),
+    agg = additive(fact).groupBy("claim_country").agg(
+        *added_totals(),
+        added_status(rules.approved).alias("approved_claims"),
+        added_status(rules.rejected).alias("rejected_claims"),
     )
     return agg.select("*", approval_rate())
 
@@ -132,7 +201,7 @@ def status_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Dat
     The share needs the grand total; it is a window over the aggregated rows
     (one per distinct status), not a second pass over the fact.
     """
-    agg = fact.groupBy("status").agg(*claim_totals())
+    agg = additive(fact).groupBy("status").agg(*added_totals())
     everything = Window.partitionBy()
     return agg.select(
         "*",
@@ -140,11 +209,17 @@ def status_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Dat
     )
 
 
+def with_month(fact: DataFrame) -> DataFrame:
+    """The fact with ``claim_month`` (yyyy-MM of the claim date); subtotals by month have it already."""
+    if "claim_month" in fact.columns:
+        return fact
+    return fact.withColumn("claim_month", month_text(F.col("claim_date")))
+
+
 def monthly_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per calendar month (yyyy-MM) of the claim date: totals and approvals."""
-    agg = fact.groupBy(month_text(F.col("claim_date")).alias("claim_month")).agg(
-        *claim_totals(), count_equal("status", rules.approved).alias("approved_claims")
-    )
+    months = additive(with_month(fact))
+    agg = months.groupBy("claim_month").agg(*added_totals(), added_status(rules.approved).alias("approved_claims"))
     return agg.select("*", approval_rate())
 
 
@@ -159,25 +234,25 @@ def customer_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> D
 
 def health_life_portfolio(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Health and life report by tier, claim country and product."""
-    rows = default_tier(portfolio_filter(fact, rules.portfolio("health_life")), rules.unknown_customer_tier)
+    rows = default_tier(portfolio_filter(additive(fact), rules.portfolio("health_life")), rules.unknown_customer_tier)
     agg = rows.groupBy("customer_tier", "claim_country", "product_code", "product_name").agg(
-        *claim_totals(),
-        count_equal("status", rules.approved).alias("approved_claims"),
-        count_equal("status", rules.rejected).alias("rejected_claims"),
-        count_equal("status", rules.pending).alias("pending_claims"),
+        *added_totals(),
+        added_status(rules.approved).alias("approved_claims"),
+        added_status(rules.rejected).alias("rejected_claims"),
+        added_status(rules.pending).alias("pending_claims"),
     )
     return agg.select("*", approval_rate())
 
 
 def property_casualty_portfolio(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Property and casualty report by country, risk and product version, with estimates."""
-    rows = portfolio_filter(fact, rules.portfolio("property_casualty"))
+    rows = portfolio_filter(additive(fact), rules.portfolio("property_casualty"))
     agg = rows.groupBy(
         "claim_country", "risk_category", "product_code", "product_name", "product_version"
     ).agg(
-        *claim_totals(),
-        count_equal("status", rules.approved).alias("approved_claims"),
-        count_equal("status", rules.rejected).alias("rejected_claims"),
+        *added_totals(),
+        added_status(rules.approved).alias("approved_claims"),
+        added_status(rules.rejected).alias("rejected_claims"),
         F.min("avg_premium").alias("avg_premium"),
         F.min("commission_rate").alias("commission_rate"),
     )
@@ -213,9 +288,12 @@ MART_BUILDERS: dict[str, Callable[[DataFrame, BusinessRules], DataFrame]] = {
 }
 
 
-def build_marts(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """All ten marts, lazily, over one fact and one rules object."""
-    return {name: build(fact, rules) for name, build in MART_BUILDERS.items()}
+def build_marts(fact: DataFrame, groups: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """All ten marts, lazily: seven from ``groups`` (:func:`claim_groups` of the fact), three from the fact itself.
+
+    Keep ``groups`` stored or cached, or each of the seven makes it again.
+    """
+    return {name: build(groups if name in GROUPED_MARTS else fact, rules) for name, build in MART_BUILDERS.items()}
 
 
 def mart_claim_count_column(name: str) -> str:

@@ -5,48 +5,61 @@ commutative and idempotent: the stored row of an id is the best of the
 stored row and the delivered rows, whatever the split or order of the
 deliveries, and a delivery applied twice changes nothing.
 
-Each merge runs survivorship over the current version and the delivery
-together: one shuffle by id, with at most one row per id and task crossing it
-(stored rows are already winners, so untouched ids come out unchanged). The
-result is written as the next version into a fresh folder and recorded in the
-run log last, naming its folder, so readers always see a whole version and
-nothing is ever overwritten.
+A merge therefore writes only the delivery's own winners, one row per
+delivered id, so its cost follows the delivery and not the dimension. Readers
+run survivorship over the parts written since the last full version. After
+every ``compact_after`` parts the resolved dimension is written as a new full
+version, which bounds the parts a reader opens. Every part goes to a fresh
+folder and is recorded in the run log last, so readers see only whole parts
+and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators.conform import CUSTOMER_COLUMNS, drop_null_keys, survive_customers
+from claimlens.operators.conform import CUSTOMER_COLUMNS, survive_customers
 from claimlens.plans.commits import last_commit, new_attempt_folder, write_commit
 from claimlens.plans.workspace import join_path
 
+# Parts a reader has to resolve before they are written as one full version.
+COMPACT_AFTER = 32
 
-def _version_path(store: str, folder: str) -> str:
-    return join_path(store, "versions", folder)
+
+def _read_parts(spark: SparkSession, store: str, folders: list[str]) -> DataFrame:
+    rows = spark.read.parquet(*(join_path(store, "parts", folder) for folder in folders))
+    return rows if len(folders) == 1 else survive_customers(rows)
 
 
 def current_dimension(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest whole version of the stored dimension, or ``None`` for a new store."""
+    """The stored dimension, one surviving row per id, or ``None`` for a new store."""
     last = last_commit(spark, store)
-    if last is None:
-        return None
-    return spark.read.parquet(_version_path(store, last["folder"]))
+    return None if last is None else _read_parts(spark, store, last["folders"])
+
+
+def _write_part(winners: DataFrame, store: str) -> str:
+    path = new_attempt_folder(store, "parts")
+    winners.select(*CUSTOMER_COLUMNS).write.parquet(path)
+    return path.rsplit("/", 1)[-1]
 
 
-def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame) -> dict:
-    """Merge one delivery of customer rows into the stored dimension; returns the version record."""
-    delivered = drop_null_keys(delivery.select(*CUSTOMER_COLUMNS))
+def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, compact_after: int = COMPACT_AFTER) -> dict:
+    """Merge one delivery of customer rows into the stored dimension; returns the version record.
+
+    Rows without an id are never stored. The record names every folder that
+    makes up the dimension: at most ``compact_after`` parts.
+    """
     last = last_commit(spark, store)
-    stored = None if last is None else spark.read.parquet(_version_path(store, last["folder"]))
-    merged = survive_customers(delivered if stored is None else stored.unionByName(delivered))
-    version = (last["run"] + 1) if last is not None else 1
-    path = new_attempt_folder(store, "versions")
-    merged.select(*CUSTOMER_COLUMNS).write.parquet(path)
-    record = {"committed_at_micros": time.time_ns() // 1000, "folder": path.rsplit("/", 1)[-1]}
+    folders = [] if last is None else list(last["folders"])
+    folders.append(_write_part(survive_customers(delivery.select(*CUSTOMER_COLUMNS)), store))
+    if len(folders) > compact_after:
+        folders = [_write_part(_read_parts(spark, store, folders), store)]
+    version = 1 if last is None else last["run"] + 1
+    record = {"committed_at_micros": time.time_ns() // 1000, "folders": folders}
     write_commit(spark, store, version, record)
     return {"version": version, **record}
 
@@ -61,17 +74,13 @@ def merge_deliveries(spark: SparkSession, store: str, deliveries: list[DataFrame
     return final
 
 
-def deliveries_by(customers: DataFrame, column: F.Column) -> list[DataFrame]:
-    """Split a customer table into deliveries, one per distinct value of ``column``.
+def yearly_deliveries(customers: DataFrame) -> list[DataFrame]:
+    """Split a customer table into deliveries by registration year, customers without a date last.
 
-    The split values are few (for example registration years); they are read
-    as a small distinct list, and each delivery stays a lazy filtered frame.
-    An empty table is one empty delivery.
+    Each delivery is a lazy frame whose date range is pushed down to the
+    scan. An empty table is one empty delivery.
     """
-    keyed = customers.withColumn("_part", column)
-    values = [r[0] for r in keyed.select("_part").distinct().orderBy(F.col("_part").asc_nulls_last()).collect()]
-    out = []
-    for v in values:
-        cond = F.col("_part").isNull() if v is None else F.col("_part") == F.lit(v)
-        out.append(keyed.where(cond).drop("_part"))
-    return out or [customers]
+    registered = F.col("registration_date")
+    years = sorted(r[0] for r in customers.select(F.year(registered)).distinct().collect() if r[0] is not None)
+    parts = [customers.where((registered >= date(y, 1, 1)) & (registered <= date(y, 12, 31))) for y in years]
+    return [*parts, customers.where(registered.isNull())]

@@ -1,18 +1,24 @@
 """Streaming claim jobs: fact rows as claims arrive, running summaries, daily counts with a lateness cutoff.
 
-All jobs resolve each arriving claim exactly as the batch fact does: a
-stream-static left join to the conformed customer dimension and a
-size-checked broadcast interval join to product versions. The customer
-dimension is materialised once per job start, so each micro-batch joins
-against stored rows instead of re-running survivorship.
-
-Every query keeps a checkpoint; sinks are either Spark's file sink (exactly
-once) or the idempotent per-batch logs of :mod:`claimlens.streaming.sinks`,
-so a restart from the checkpoint neither loses nor repeats rows.
+Each micro-batch is resolved as a table of its own, exactly as the batch fact
+is: its hot customer ids are measured and salted, and its claims are joined to
+the conformed customers and the product versions in force. The customer
+dimension is materialised once per job start, so a micro-batch joins against
+stored rows instead of re-running survivorship.
+
+The running summaries keep no state in Spark. Counts and amounts add up, so
+every micro-batch logs its own small subtotals and readers add them up; a
+claim that arrives months late simply adds to its month.
+
+Every query keeps a checkpoint and writes through the idempotent per-batch
+logs of :mod:`claimlens.streaming.sinks` (late rows: Spark's own file sink), so
+a restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,35 +26,20 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.functions.dates import MICROS_PER_DAY, event_time_utc_micros, utc_date
 from claimlens.functions.measures import money_sum
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
-from claimlens.operators.lookups import enrich_claims, resolve_product_versions
-from claimlens.operators.marts import country_summary, monthly_summary
+from claimlens.operators.lookups import enrich_claims, measure_fanout, resolve_product_versions
+from claimlens.operators.marts import claim_groups, country_summary, monthly_summary, with_month
 from claimlens.plans.workspace import join_path
 from claimlens.rules import DEFAULT_RULES, BusinessRules
 from claimlens.streaming.sinks import (
     batches_since_snapshot,
+    committed_rows,
     compact_update_log,
     latest_rows,
-    latest_snapshot,
     update_log_writer,
 )
 
-MONTHLY_COLUMNS = (
-    "claim_month",
-    "claim_count",
-    "total_claim_amount",
-    "average_claim_amount",
-    "approved_claims",
-    "approval_rate",
-)
-COUNTRY_COLUMNS = (
-    "claim_country",
-    "claim_count",
-    "total_claim_amount",
-    "average_claim_amount",
-    "approved_claims",
-    "rejected_claims",
-    "approval_rate",
-)
+# Columns of a claim that its fact rows are made of.
+CLAIM_COLUMNS = ("claim_id", "customer_id", "claim_date", "claim_type", "claim_amount", "status", "country")
 DAILY_COLUMNS = ("claim_day", "claim_count", "total_claim_amount")
 
 
@@ -58,14 +49,11 @@ def materialize_customers(customers: DataFrame, path: str) -> DataFrame:
     return customers.sparkSession.read.parquet(path)
 
 
-def stream_fact(claims_stream: DataFrame, clean_customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows for a claims stream (stream-static joins; NULL-key claims spread by salt).
-
-    Hot customer ids are not measured here: a stream has no whole-table
-    statistics to measure them from, and each micro-batch is bounded by the
-    trigger, so a fleet account can fill at most one batch's share of a task.
-    """
-    enriched = enrich_claims(claims_stream, clean_customers, fanout={})
+def batch_fact(claims: DataFrame, clean_customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact rows of one micro-batch of claims, hot customer ids spread over many tasks."""
+    partitions = max(2, int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    fanout = measure_fanout(claims, "customer_id", partitions)
+    enriched = enrich_claims(claims, clean_customers, fanout, partitions)
     return resolve_product_versions(enriched, normalize_validity_dates(products))
 
 
@@ -75,31 +63,32 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def run_fact_stream(
-    claims_stream: DataFrame, clean_customers: DataFrame, products: DataFrame, sink: str, checkpoint: str
-) -> DataFrame:
-    """Append fact rows of every available claim to a Parquet sink; returns the sink's rows."""
+def _log_batches(
+    stream: DataFrame, log_root: str, checkpoint: str, resolve: Callable[[DataFrame], DataFrame], mode: str = "append"
+) -> None:
+    """Write ``resolve`` of every available micro-batch to the log under ``log_root``."""
+    write = update_log_writer(log_root)
     query = (
-        stream_fact(claims_stream, clean_customers, products)
-        .writeStream.format("parquet")
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: write(resolve(batch), batch_id))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
     _run(query)
-    return claims_stream.sparkSession.read.parquet(sink)
 
 
-def _run_batch_log(aggregate: DataFrame, log_root: str, checkpoint: str, mode: str) -> None:
-    query = (
-        aggregate.writeStream.outputMode(mode)
-        .foreachBatch(update_log_writer(log_root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def run_fact_stream(
+    claims_stream: DataFrame, clean_customers: DataFrame, products: DataFrame, sink: str, checkpoint: str
+) -> DataFrame:
+    """Append fact rows of every available claim to the log at ``sink``; returns all its committed rows."""
+    _log_batches(
+        claims_stream.select(*CLAIM_COLUMNS),
+        sink,
+        checkpoint,
+        lambda batch: batch_fact(batch, clean_customers, products),
     )
-    _run(query)
+    return committed_rows(claims_stream.sparkSession, sink)
 
 
 def run_monthly_summary_stream(
@@ -109,17 +98,17 @@ def run_monthly_summary_stream(
     work: str,
     rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Monthly summary kept current as claims stream in; late claims update past months.
-
-    No watermark: state is one row per month, so it stays small however late
-    a claim arrives, and nothing is dropped. Each micro-batch writes the whole
-    (small) summary, and the newest committed one is the current result.
-    """
-    spark = claims_stream.sparkSession
-    fact = stream_fact(claims_stream, clean_customers, products)
-    log_root = join_path(work, "monthly_snapshots")
-    _run_batch_log(monthly_summary(fact, rules), log_root, join_path(work, "monthly_checkpoint"), "complete")
-    return latest_snapshot(spark, log_root, MONTHLY_COLUMNS)
+    """Monthly summary kept current as claims stream in; late claims update past months."""
+    log_root = join_path(work, "monthly_subtotals")
+    _log_batches(
+        claims_stream.select(*CLAIM_COLUMNS),
+        log_root,
+        join_path(work, "monthly_checkpoint"),
+        lambda batch: claim_groups(
+            with_month(batch_fact(batch, clean_customers, products)), ("claim_month", "status")
+        ),
+    )
+    return monthly_summary(committed_rows(claims_stream.sparkSession, log_root), rules)
 
 
 def run_country_summary_stream(
@@ -129,12 +118,15 @@ def run_country_summary_stream(
     work: str,
     rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per-country totals kept current as claims stream in (state: one row per country)."""
-    spark = claims_stream.sparkSession
-    fact = stream_fact(claims_stream, clean_customers, products)
-    log_root = join_path(work, "country_snapshots")
-    _run_batch_log(country_summary(fact, rules), log_root, join_path(work, "country_checkpoint"), "complete")
-    return latest_snapshot(spark, log_root, COUNTRY_COLUMNS)
+    """Per-country totals kept current as claims stream in."""
+    log_root = join_path(work, "country_subtotals")
+    _log_batches(
+        claims_stream.select(*CLAIM_COLUMNS),
+        log_root,
+        join_path(work, "country_checkpoint"),
+        lambda batch: claim_groups(batch_fact(batch, clean_customers, products), ("claim_country", "status")),
+    )
+    return country_summary(committed_rows(claims_stream.sparkSession, log_root), rules)
 
 
 def on_time(claim_micros: F.Column, ingest_micros: F.Column, lateness_days: int) -> F.Column:
@@ -184,7 +176,7 @@ def run_daily_claims_with_cutoff(
         .agg(F.count(F.lit(1)).alias("claim_count"), money_sum("claim_amount").alias("total_claim_amount"))
     )
     log_root = join_path(work, "daily_updates")
-    _run_batch_log(daily, log_root, join_path(work, "daily_checkpoint"), "update")
+    _log_batches(daily, log_root, join_path(work, "daily_checkpoint"), lambda batch: batch, "update")
     _run(late_query)
     if batches_since_snapshot(spark, log_root) >= compact_after_batches:
         compact_update_log(spark, log_root, ["claim_day"], DAILY_COLUMNS)

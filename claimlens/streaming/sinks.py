@@ -6,14 +6,13 @@ another attempt with the same rows (micro-batches are deterministic), so
 nothing is ever overwritten or deleted, and readers use only attempts whose
 job committed (Spark's ``_SUCCESS`` marker).
 
-Two reading modes match the two output modes:
-
-* ``complete`` output (small, bounded key spaces such as months or
-  countries): every batch holds the whole result, so the reader opens only
-  the newest committed batch, however long the stream has run.
-* ``update`` output (aggregates whose old keys are closed by a watermark):
-  each batch holds the keys it changed; the reader takes, per key, the row of
-  the highest batch id with a grouped ``max_by`` combined map-side.
+Logs are read in one of two ways:
+
+* rows and subtotals that add up (:func:`committed_rows`): every committed
+  batch counts, each once;
+* ``update`` output of an aggregate (:func:`latest_rows`): each batch holds the
+  keys it changed, and the reader takes, per key, the row of the highest batch
+  id with a grouped ``max_by`` combined map-side.
 """
 
 from __future__ import annotations
@@ -61,15 +60,15 @@ def _snapshot_root(log_root: str) -> str:
     return log_root.rstrip("/") + "_snapshots"
 
 
-def latest_snapshot(spark: SparkSession, log_root: str, columns: Sequence[str]) -> DataFrame:
-    """The newest committed batch of a ``complete``-mode log (the whole current result)."""
-    attempts = complete_attempts(spark, log_root)
+def committed_rows(spark: SparkSession, log_root: str) -> DataFrame:
+    """The rows of every committed batch, each batch once."""
+    # Attempts of one batch hold the same rows; any committed one will do.
+    attempts = dict(sorted(complete_attempts(spark, log_root), reverse=True))
     if not attempts:
         raise FileNotFoundError(f"no committed batch in {log_root}")
-    newest = max(batch for batch, _ in attempts)
-    # Attempts of one batch hold the same rows; any committed one will do.
-    attempt = min(a for batch, a in attempts if batch == newest)
-    return spark.read.parquet(join_path(log_root, f"batch_id={newest}", f"attempt={attempt}")).select(*columns)
+    return spark.read.parquet(
+        *(join_path(log_root, f"batch_id={batch}", f"attempt={attempt}") for batch, attempt in attempts.items())
+    )
 
 
 def latest_rows(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -60,7 +60,8 @@ WRITING_JOBS = {
     "fact_claims_build", "fact_quality_gate", "claims_reporting_batch", "portfolio_csv_export",
     "dashboard_feed_from_csv", "customer_dimension_merge", "incremental_fact_refresh", "mart_catalog",
     "parquet_mart_sink", "csv_mart_source", "streaming_fact_claims", "streaming_monthly_summary",
-    "streaming_country_summary", "daily_claims_with_lateness_cutoff",
+    "streaming_country_summary", "daily_claims_with_lateness_cutoff", "stage_row_counts", "claims_feed_cleansing",
+    "claims_reserve_projection", "anonymised_claims_release",
 }
 LAZY_JOBS = sorted(
     name

@@ -93,7 +93,7 @@ def test_incremental_refresh_survives_a_stop_and_repeats_nothing(spark, small_di
 def test_dimension_merge_is_order_free_and_idempotent(spark, small_dir, workdir):
     customers = read_sources(spark, small_dir).customers
     expected = _rows(survive_customers(customers))
-    by_year = dimension.deliveries_by(customers, F.year("registration_date"))
+    by_year = dimension.yearly_deliveries(customers)
     forward = dimension.merge_deliveries(spark, os.path.join(workdir, "a"), by_year[:4] + [customers.where("customer_id % 2 = 0"), customers])
     assert _rows(forward) == expected
     halves = [customers.where("customer_id % 3 = 0"), customers.where("customer_id % 3 <> 0 OR customer_id IS NULL")]
