@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import conform, integrity, marts, profile, quality, rollups
+from claimlens.operators import (
+    cleansing,
+    conform,
+    integrity,
+    marts,
+    profile,
+    quality,
+    release,
+    reserving,
+    review,
+    rollups,
+    trends,
+)
 from claimlens.operators.lookups import resolve_product_versions
 from claimlens.plans import batch, dimension, export, fact as fact_plan, incremental
 from claimlens.plans.workspace import join_path, run_folder
@@ -436,6 +448,62 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.late_arrival_profile(_sources(spark, tables_dir).claims)
 
 
+# Claim analysis and review.
+
+
+def claim_severity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims and amounts per product version and amount band, to watch large losses drift."""
+    return trends.claim_severity_bands(_fact(spark, tables_dir))
+
+
+def customer_claim_frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers have 1, 2, 3 and more claims per year."""
+    return trends.customer_claim_frequency_histogram(_sources(spark, tables_dir).claims)
+
+
+def version_transition_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims in the 30 days before and after each version change of a product."""
+    s = _sources(spark, tables_dir)
+    return trends.version_transition_claims(s.claims, s.products)
+
+
+def fraud_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims that need a fraud review, with every reason, most suspicious first."""
+    return review.fraud_review_queue(_sources(spark, tables_dir).claims)
+
+
+def claims_feed_cleansing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted claims with repaired codes; all others go to a quarantine table with their reasons."""
+    work = run_folder(spark, "claims_feed_cleansing")
+    checked = fact_plan.write_fact(
+        cleansing.check_claims(_sources(spark, tables_dir).claims), join_path(work, "checked")
+    )
+    cleansing.quarantined_claims(checked).write.parquet(join_path(work, "quarantine"))
+    return cleansing.accepted_claims(checked)
+
+
+def claims_reserve_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected final amount per claim quarter, from a loss development triangle that is kept as a table."""
+    work = run_folder(spark, "claims_reserve_projection")
+    reported = fact_plan.write_fact(
+        reserving.reported_amounts(_sources(spark, tables_dir).claims), join_path(work, "reported")
+    )
+    triangle = fact_plan.write_fact(
+        reserving.development_triangle(reported, valuation="2024-Q4"), join_path(work, "triangle")
+    )
+    return reserving.projected_reserves(reported, triangle)
+
+
+def anonymised_claims_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims for outside analysis; no row can be traced to fewer than five customers."""
+    enriched = fact_plan.enriched_claims(_sources(spark, tables_dir))
+    coarse = fact_plan.write_fact(
+        release.coarse_claims(enriched, DEFAULT_RULES.unknown_customer_tier),
+        join_path(run_folder(spark, "anonymised_claims_release"), "coarse"),
+    )
+    return release.anonymised_claims(coarse, k=5)
+
+
 # Batch, export and stores.
 
 
