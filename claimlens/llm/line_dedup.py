@@ -2,12 +2,13 @@
 
 For each host, the pages that contain a line are divided by all pages of the
 host. A line above the given ratio is navigation, a notice or a footer rather
-than content, and is dropped from every page of that host.
+than content, and is dropped from every page of that host. Pages with the same
+text count once, so a page that was copied often keeps its content.
 
 A host cannot have many such lines: with an average of L different lines a page
-and a ratio R there are at most L / R of them. They are kept as one short array
-per host and joined to the pages. Line counts are pre-aggregated in each task,
-so neither a common line nor a large host gathers its rows in one place.
+and a ratio R there are at most L / R of them. They are kept as one array of
+hashes per host and joined to the pages. Line counts are pre-aggregated in each
+task, so neither a common line nor a large host gathers its rows in one place.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.common import stored
+from claimlens.llm.exact_dedup import normalised_text
 
-MAX_RATIO = 0.1
-MIN_PAGES = 10
+MAX_RATIO = 0.01
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -26,16 +28,17 @@ def _lines(text: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    return F.md5(F.trim(line).cast("binary"))
+    return F.xxhash64(F.trim(line))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """One row per host with boilerplate: host, and ``line_keys``, the digests of its boilerplate lines."""
-    pages = docs.select(F.col(host).alias("host"), "text")
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    """One row per host with boilerplate: host, and ``line_keys``, the hashes of its boilerplate lines."""
+    pages = docs.select(F.col(host).alias("host"), F.xxhash64(normalised_text(F.col("text"))).alias("page_key"), "text")
+    totals = pages.select("host", "page_key").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
     keys = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_key)
     counts = (
-        pages.select("host", F.explode(F.array_distinct(keys)).alias("line_key"))
+        pages.select("host", "page_key", F.explode(F.array_distinct(keys)).alias("line_key"))
+        .distinct()
         .groupBy("host", "line_key")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -56,8 +59,11 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = M
     replaced as well.
 
     Lines end at a line feed and are compared without outer blanks. Blank lines
-    are never boilerplate. A line must be on at least ``min_pages`` pages, as
-    ratios on tiny hosts mean nothing. Pages without a host form one host.
+    are never boilerplate. A line must be on more than ``max_ratio`` of a host's
+    different pages and on at least ``min_pages`` of them, as one or two pages
+    show no pattern. Pages that differ in white space only are the same page;
+    near copies are different ones, so lines that enough of them share are
+    dropped. Pages without a host form one host.
     A null text stays null and has no lines. A page may end up with empty text.
     """
     boilerplate = stored(boilerplate_lines(docs, host, max_ratio, min_pages), "boilerplate_lines").select(

@@ -53,6 +53,15 @@ def test_boilerplate_is_relative_to_the_site(spark, odd_docs):
     assert line_dedup.drop_boilerplate(odd_docs.limit(0)).count() == 0
 
 
+def test_boilerplate_on_few_pages_or_on_a_small_site(spark):
+    # Made-up pages: a notice on 2% of a large site, a menu on all five pages of a small one, and a story copied 30 times.
+    rows = [(i, f"notice\nstory {i}" if i % 50 == 0 else f"story {i}", "large") for i in range(400)]
+    rows += [(1_000 + i, "copied story\n" + " " * (i % 2) + "its end", "large") for i in range(30)]
+    rows += [(2_000 + i, f"menu\nnews {i}", "small") for i in range(5)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: text.removeprefix("notice\n").removeprefix("menu\n") for i, text, _ in rows}
+
+
 def _similar(docs):
     sets = [set(jaccard.ngrams(None if t is None else t.encode()).tolist()) for _, t in docs]
     linked = [[j for j, b in enumerate(sets) if i != j and (a == b or len(a & b) >= 0.8 * len(a | b))] for i, a in enumerate(sets)]
