@@ -8,12 +8,14 @@ contaminated and can be removed.
 
 Only runs of benchmark words can match, so a shard keeps those and skips the
 rest before sorting. The benchmark is cut into blocks of bounded size that
-visit the documents one after the other; documents are never shuffled.
+visit the documents one after the other. The driver holds one block at a time:
+what a block finds is stored before the next one is fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.llm.common import map_texts, words
+from claimlens.llm.common import map_texts, stored, words
 
 WINDOW = 10
 SHARD_WORDS = 2_000_000
@@ -150,14 +152,21 @@ def _bounds(
     return found[0], found[1]
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterable[BenchmarkBlock]:
-    """The whole benchmark in blocks of about ``block_bytes`` of text, fetched one at a time."""
+def _block_count(benchmark: DataFrame, block_bytes: int) -> int:
+    """How many blocks of about ``block_bytes`` of text the benchmark fills."""
+    return (benchmark.agg(F.sum(F.length(F.col("text").cast("binary")))).first()[0] or 0) // block_bytes + 1
+
+
+def _block(benchmark: DataFrame, i: int, blocks: int, window: int) -> BenchmarkBlock:
     rows = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    for i in range(blocks):
-        part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i).toArrow()
-        yield BenchmarkBlock(zip(part["item"].to_pylist(), part["text"].to_pylist(), strict=True), window)
+    part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i).toArrow()
+    return BenchmarkBlock(zip(part["item"].to_pylist(), part["text"].to_pylist(), strict=True), window)
+
+
+def _block_findings(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
+    """Stored table of what one block finds: ``row`` and the overlap of each document with a match."""
+    found = map_texts(texts, _searcher(block), OVERLAP, ["row"]).where(F.size("found.passages") > 0)
+    return stored(found.select("page.row", "found.passages", "found.longest_match", "found.items"), "benchmark_findings")
 
 
 def benchmark_overlap(
@@ -174,22 +183,27 @@ def benchmark_overlap(
     is shorter; items without words have none. Null texts have no words. The
     words of an item without an id count as matched, but name no item.
     """
-    parts = list(_blocks(benchmark, window, block_bytes))
-    if len(parts) == 1:
-        found = map_texts(docs, _searcher(parts[0]), OVERLAP, keep)
-        results = [F.col("found")]
-    else:
-        # Each block adds a column and hands the text on to the next.
-        found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("page"), "text")
-        for i, part in enumerate(parts):
-            found = map_texts(found, _searcher(part), OVERLAP, found.columns).select("page.*", F.col("found").alias(f"found{i}"))
-        results = [F.col(f"found{i}") for i in range(len(parts))]
-    return found.select(
-        "page",
-        results[0]["n_words"].alias("n_words"),
-        F.flatten(F.array(*[r["passages"] for r in results])).alias("passages"),
-        F.greatest(*[r["longest_match"] for r in results], F.lit(0)).alias("longest_match"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[r["items"] for r in results])))).alias("items"),
+    blocks = _block_count(benchmark, block_bytes)
+    if blocks == 1:
+        return map_texts(docs, _searcher(_block(benchmark, 0, 1, window)), OVERLAP, keep).select("page", "found.*")
+    # Stored, so that every block sees the same row numbers.
+    columns = list(dict.fromkeys([*keep, "text"]))
+    counted = map_texts(docs, lambda texts: [(len(words(t)),) for t in texts], T.StructType().add("n_words", T.LongType()), columns)
+    rows = stored(counted.select(F.monotonically_increasing_id().alias("row"), "page", "found.n_words"), "benchmark_documents")
+    texts = rows.select("row", "page.text")
+    findings = reduce(DataFrame.union, [_block_findings(texts, _block(benchmark, i, blocks, window)) for i in range(blocks)])
+    merged = findings.groupBy("row").agg(
+        F.flatten(F.collect_list("passages")).alias("passages"),
+        F.max("longest_match").alias("longest_match"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    nothing = F.array().cast(OVERLAP["passages"].dataType), F.array().cast(OVERLAP["items"].dataType)
+    return rows.join(merged, "row", "left").select(
+        F.struct(*[F.col("page")[c].alias(c) for c in keep]).alias("page"),
+        "n_words",
+        F.coalesce("passages", nothing[0]).alias("passages"),
+        F.coalesce("longest_match", F.lit(0)).alias("longest_match"),
+        F.coalesce("items", nothing[1]).alias("items"),
     )
 
 

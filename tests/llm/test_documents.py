@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -125,6 +127,21 @@ def test_benchmark_overlap(spark, odd_docs, block_bytes):
     assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_one_benchmark_block_is_held_at_a_time(spark, odd_docs, monkeypatch):
+    held, alive, build = [], weakref.WeakSet(), decontaminate.BenchmarkBlock.__init__
+
+    def counted(self, *args):
+        gc.collect()
+        held.append(len(alive))
+        alive.add(self)
+        build(self, *args)
+
+    monkeypatch.setattr(decontaminate.BenchmarkBlock, "__init__", counted)
+    benchmark = spark.createDataFrame([(i, f"question {i} of a made-up benchmark") for i in range(20)], "item_id long, text string")
+    assert decontaminate.benchmark_overlap(odd_docs, benchmark, ["doc_id"], block_bytes=100).count() == odd_docs.count()
+    assert len(held) > 3 and max(held) <= 1
+
+
 def test_suffix_array_orders_all_suffixes():
     text = np.random.default_rng(1).integers(0, 3, 200)
     assert decontaminate.suffix_array(text, 200).tolist() == sorted(range(200), key=lambda i: text[i:].tolist())
