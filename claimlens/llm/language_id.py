@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.llm.common import labelled_sample, map_texts
+from claimlens.llm.common import map_texts
 
 TRAINING_ROWS = 4_000
 LANDMARKS = 256
@@ -106,12 +106,18 @@ def fit(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS, ri
 
 
 def train(docs: DataFrame, usable: Column, rows: int = TRAINING_ROWS) -> KernelClassifier:
-    """Fit on at most ``rows`` documents with a known ``lang`` whose ``doc_id`` meets ``usable``.
+    """Fit on about ``rows`` documents at most, with a known ``lang`` and a ``doc_id`` that meets ``usable``.
 
+    Every language gets an equal share of them, chosen by a hash of the id; one
+    with fewer documents gives all it has, however large the table is.
     Of each one a single piece is used, at a place that follows from a hash of
     the text, so the size of the sample is bounded whatever the length of texts.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", usable, rows)
+    known = docs.where(usable & F.col("doc_id").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").alias("target"))
+    sizes = known.groupBy("target").agg(F.count("*").alias("size"))
+    share = rows / max(sizes.count(), 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = known.join(F.broadcast(sizes), "target").where(place * F.col("size") < share)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PIECE_BYTES, F.lit(1))).cast("int") + 1
     pieces = sample.where(F.length("text") > 0).select(F.substring("text", start, F.lit(PIECE_BYTES)).alias("piece"), "target").toArrow()
     return fit([t.encode() for t in pieces["piece"].to_pylist()], pieces["target"].to_pylist())

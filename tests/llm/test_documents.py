@@ -223,5 +223,11 @@ def test_classifiers_learn_and_score_every_row(spark, odd_docs):
     assert language_id.languages(test, language_id.train(nothing, train), ["doc_id"]).where("found.lang_pred <> 'und'").count() == 0
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, "virti swipi" if i % 2_000 == 7 else "kala mana", "b" if i % 2_000 == 7 else "a") for i in range(6_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train(table, F.lit(True), rows=40).languages == ["a", "b"]
+
+
 def test_vocabulary_folder_is_configured():
     assert os.path.exists(vocabulary_path())
