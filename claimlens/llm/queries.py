@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from claimlens.llm import bpe, decontaminate, hmm, language_id, quality, toxicity
 from claimlens.llm.common import fold, read_table
 from claimlens.llm.exact_dedup import exact_duplicates
+from claimlens.llm.filter_audit import filter_interactions
 from claimlens.llm.jaccard import similar_documents
+from claimlens.llm.lexical_search import ranked_documents
 from claimlens.llm.line_dedup import drop_boilerplate
+from claimlens.llm.vector_search import nearest_vectors
 from claimlens.llm.warc import archive_and_index
 from claimlens.plans.workspace import run_folder
 
@@ -111,3 +114,18 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate on its site."""
     return drop_boilerplate(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    return filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
