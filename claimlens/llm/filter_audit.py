@@ -13,46 +13,39 @@ filters matter, 32 rows a part at most.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import map_texts, stored
 
 FILTERS = "ABCDE"
 STATES = 1 << len(FILTERS)
 COPY = 1 << FILTERS.index("E")
-BLANKS = r"[\x20\x09-\x0D]+"
+CAPITALS = bytes(range(0x41, 0x5B))
+CONTINUATIONS = bytes(range(0x80, 0xC0))  # UTF-8 bytes that begin no character
 COUNTS = ("docs", "good", "toxic")
 
+_CHECKED = T.StructType().add("text_key", T.BinaryType()).add("failed", T.IntegerType())
 
-def _checked(docs: DataFrame) -> DataFrame:
-    """doc_id, part, text_key and ``failed``: the bits of the filters A to D that the text fails."""
-    text = F.coalesce("text", F.lit(""))
-    measured = docs.select(
-        "doc_id",
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"),
-        text.alias("text"),
-        F.array_remove(F.split(text, BLANKS), "").alias("words"),
-    ).select(
-        "doc_id",
-        "part",
-        F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("text_key"),
-        F.size("words").alias("words"),
-        F.size(F.array_distinct("words")).alias("different"),
-        F.char_length("text").alias("chars"),
-        F.char_length(F.regexp_replace("text", "[^A-Z]+", "")).alias("capitals"),
-        F.col("text").rlike("[#$%&*|]").alias("marked"),
-    )
-    fails = {
-        "A": F.col("words") < 50,
-        "B": 100 * F.col("different").cast("long") < 65 * F.col("words").cast("long"),
-        "C": 100 * F.col("capitals").cast("long") > 5 * F.col("chars").cast("long"),
-        "D": F.col("marked"),
-    }
-    bits = [F.when(c, 1 << FILTERS.index(name)).otherwise(0) for name, c in fails.items()]
-    return measured.select("doc_id", "part", "text_key", sum(bits[1:], bits[0]).alias("failed"))
+
+def _failed(texts: list[bytes | None]) -> Iterator[tuple[bytes, int]]:
+    """A digest of each text, and the bits of the filters A to D that it fails."""
+    for text in texts:
+        text = text or b""
+        words = text.split()
+        characters = len(text.translate(None, CONTINUATIONS))
+        fails = [
+            len(words) < 50,
+            100 * len(set(words)) < 65 * len(words),
+            100 * (len(text) - len(text.translate(None, CAPITALS))) > 5 * characters,
+            len(text.translate(None, b"#$%&*|")) < len(text),
+        ]
+        yield hashlib.sha256(text).digest(), sum(1 << i for i, failed in enumerate(fails) if failed)
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -60,12 +53,10 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
     )
-    rows = stored(
-        _checked(docs)
-        .join(known, "doc_id", "left")
-        .select("doc_id", "part", "text_key", "failed", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic"))),
-        "filter_audit",
-    )
+    part = F.coalesce(F.col("page.source").cast("string"), F.lit("")).alias("part")
+    checked = map_texts(docs, _failed, _CHECKED, ["doc_id", "source"]).select("page.doc_id", part, "found.*")
+    marks = [F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic")]
+    rows = stored(checked.join(known, "doc_id", "left").select(*checked.columns, *marks), "filter_audit")
     # Every document counts as a copy at first; then the first of each text moves back. So a text's copies never meet.
     firsts = rows.groupBy("text_key").agg(F.min(F.struct("doc_id", "part", "failed", "good", "toxic")).alias("first")).select("first.*")
     totals = [
