@@ -32,10 +32,10 @@ def money_mean(col: str | Column) -> Column:
     return F.try_divide(money_sum(c), F.count(c).cast("double"))
 
 
-def fine_mean(col: str | Column) -> Column:
-    """Mean of values that need not be whole cents, exact to six places; NULL and NaN count for nothing."""
+def fine_mean(col: str | Column, rows: Column) -> Column:
+    """Mean of values that need not be whole cents, each counting for ``rows`` rows; NULL and NaN count for nothing."""
     value = F.when(~F.isnan(_c(col)), _c(col)).cast(DecimalType(38, 6))
-    return F.try_divide(F.sum(value).cast("double"), F.count(value).cast("double"))
+    return F.try_divide(F.sum(value * rows).cast("double"), F.sum(F.when(value.isNotNull(), rows)).cast("double"))
 
 
 def count_of(col: str | Column) -> Column:

@@ -24,7 +24,7 @@ from claimlens.operators import (
     rollups,
     trends,
 )
-from claimlens.operators.lookups import resolve_product_versions
+from claimlens.operators.lookups import CLAIM_VERSION_COLUMNS, resolve_product_versions
 from claimlens.plans import batch, dimension, export, fact as fact_plan, incremental
 from claimlens.plans.workspace import join_path, run_folder
 from claimlens.rules import DEFAULT_RULES
@@ -41,14 +41,25 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_plan.build_fact(_sources(spark, tables_dir))
 
 
+def _claim_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact without customer columns, for jobs that need none: the customers are not read."""
+    return fact_plan.build_fact(_sources(spark, tables_dir), columns=CLAIM_VERSION_COLUMNS)
+
+
 def _stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact written once, for jobs that read it several times."""
     return fact_plan.write_fact(_fact(spark, tables_dir), join_path(run_folder(spark, "fact"), "fact"))
 
 
+def _stored_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The subtotals from which both portfolio marts are added up, written once."""
+    groups = fact_plan.fact_groups(_sources(spark, tables_dir))
+    return fact_plan.write_fact(groups, join_path(run_folder(spark, "fact_groups"), "groups"))
+
+
 def _portfolio_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _stored_fact(spark, tables_dir)
-    return rollups.portfolio_rows(marts.health_life_portfolio(f), marts.property_casualty_portfolio(f))
+    g = _stored_groups(spark, tables_dir)
+    return rollups.portfolio_rows(marts.health_life_portfolio(g), marts.property_casualty_portfolio(g))
 
 
 # Sources and conformance.
@@ -119,6 +130,14 @@ def lost_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Quality checks and the gate.
 
 
+def _reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the fact's rows with the columns that the reconciliation needs, and counts them as they are written."""
+    s = _sources(spark, tables_dir)
+    fact = fact_plan.build_fact(s, columns=["claim_id", "product_code", "customer_match_status"])
+    stored, counts = fact_plan.write_counted_fact(fact, join_path(run_folder(spark, "fact_reconciliation"), "fact"))
+    return quality.fact_reconciliation(stored, s.claims, counts)
+
+
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL count of every column of the three sources, with each table's row count."""
     return quality.null_counts(_sources(spark, tables_dir).as_dict())
@@ -173,15 +192,12 @@ def products_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The claim fact against the raw claims: counts, repeated ids, unmatched lookups."""
-    return quality.fact_reconciliation(_stored_fact(spark, tables_dir), _sources(spark, tables_dir).claims)
+    return _reconciliation(spark, tables_dir)
 
 
 def fact_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The publish verdict over the stored fact; raises when it fails."""
-    s = _sources(spark, tables_dir)
-    work = run_folder(spark, "fact_quality_gate")
-    stored = fact_plan.write_fact(fact_plan.build_fact(s), join_path(work, "fact"))
-    gate = quality.fact_quality_gate(quality.fact_reconciliation(stored, s.claims))
+    gate = quality.fact_quality_gate(_reconciliation(spark, tables_dir))
     quality.enforce_gate(gate)
     return gate
 
@@ -191,42 +207,42 @@ def fact_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Executive KPIs over the whole fact: counts, amounts, status rates."""
-    return marts.kpi_summary(_fact(spark, tables_dir))
+    return marts.kpi_summary(_claim_versions(spark, tables_dir))
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims, amounts, approvals and estimated premium and commission per product version."""
-    return marts.product_summary(_fact(spark, tables_dir))
+    return marts.product_summary(_claim_versions(spark, tables_dir))
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims, amounts and approval rate per risk category."""
-    return marts.risk_summary(_fact(spark, tables_dir))
+    return marts.risk_summary(_claim_versions(spark, tables_dir))
 
 
 def customer_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims, claim-weighted customer value and claims per customer by tier."""
-    return marts.customer_tier_summary(_fact(spark, tables_dir))
+    return marts.customer_tier_summary(fact_plan.customer_groups(_sources(spark, tables_dir)))
 
 
 def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims, amounts and approvals per claim country."""
-    return marts.country_summary(_fact(spark, tables_dir))
+    return marts.country_summary(_claim_versions(spark, tables_dir))
 
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims and amounts per status with each status's share."""
-    return marts.status_summary(_fact(spark, tables_dir))
+    return marts.status_summary(_claim_versions(spark, tables_dir))
 
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims, amounts and approvals per calendar month."""
-    return marts.monthly_summary(_fact(spark, tables_dir))
+    return marts.monthly_summary(_claim_versions(spark, tables_dir))
 
 
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim history per customer and claim country."""
-    return marts.customer_summary(_fact(spark, tables_dir))
+    return marts.customer_summary(fact_plan.customer_groups(_sources(spark, tables_dir), ["claim_country"]))
 
 
 def health_life_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,22 +252,22 @@ def health_life_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_casualty_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property and casualty report by country, risk and product version."""
-    return marts.property_casualty_portfolio(_fact(spark, tables_dir))
+    return marts.property_casualty_portfolio(_claim_versions(spark, tables_dir))
 
 
 def top_customers_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 customers with the largest claimed amounts, for account and fraud review."""
-    return marts.top_customers_by_amount(_fact(spark, tables_dir), 100)
+    return marts.top_customers_by_amount(fact_plan.customer_groups(_sources(spark, tables_dir)), 100)
 
 
 def country_product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims by country and product with country subtotals and a grand total."""
-    return marts.country_product_rollup(_fact(spark, tables_dir))
+    return marts.country_product_rollup(_claim_versions(spark, tables_dir))
 
 
 def monthly_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly claims, amounts and approvals per resolved product."""
-    return marts.monthly_product_summary(_fact(spark, tables_dir))
+    return marts.monthly_product_summary(_claim_versions(spark, tables_dir))
 
 
 def claim_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,22 +297,22 @@ def portfolio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def claim_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim count, total and mean amount over the whole fact."""
-    return marts.totals_summary(_fact(spark, tables_dir))
+    return marts.totals_summary(_claim_versions(spark, tables_dir))
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved, rejected and pending claims over the whole fact."""
-    return marts.status_counts_summary(_fact(spark, tables_dir), DEFAULT_RULES)
+    return marts.status_counts_summary(_claim_versions(spark, tables_dir), DEFAULT_RULES)
 
 
 def approval_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval rate over the whole fact."""
-    return marts.approval_rate_summary(_fact(spark, tables_dir), DEFAULT_RULES)
+    return marts.approval_rate_summary(_claim_versions(spark, tables_dir), DEFAULT_RULES)
 
 
 def premium_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated premium and commission per resolved product version."""
-    return marts.premium_commission_by_version(_fact(spark, tables_dir))
+    return marts.premium_commission_by_version(_claim_versions(spark, tables_dir))
 
 
 def mart_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,8 +348,8 @@ def portfolio_approval_by_category(spark: SparkSession, tables_dir: str) -> Data
 
 def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First twenty rows of each portfolio mart in key order, with the mart size."""
-    f = _stored_fact(spark, tables_dir)
-    return rollups.portfolio_preview(marts.health_life_portfolio(f), marts.property_casualty_portfolio(f))
+    g = _stored_groups(spark, tables_dir)
+    return rollups.portfolio_preview(marts.health_life_portfolio(g), marts.property_casualty_portfolio(g))
 
 
 # Profiling.
@@ -419,12 +435,13 @@ def fact_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows per claim type and resolved version."""
-    return profile.version_usage(_fact(spark, tables_dir))
+    return profile.version_usage(_claim_versions(spark, tables_dir))
 
 
 def join_fanout_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many versions each claim matched; overlaps show as several rows."""
-    return profile.join_fanout_histogram(_fact(spark, tables_dir))
+    s = _sources(spark, tables_dir)
+    return profile.join_fanout_histogram(s.claims, s.products)
 
 
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,13 +451,12 @@ def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_boundary_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims on the first or last day of their product version."""
-    return profile.version_boundary_claims(_fact(spark, tables_dir))
+    return profile.version_boundary_claims(_claim_versions(spark, tables_dir))
 
 
 def unmatched_product_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims without a product version, with the reason."""
-    s = _sources(spark, tables_dir)
-    return profile.unmatched_product_claims(fact_plan.build_fact(s), s.products)
+    return profile.unmatched_product_claims(_claim_versions(spark, tables_dir), _sources(spark, tables_dir).products)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,7 +469,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def claim_severity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims and amounts per product version and amount band, to watch large losses drift."""
-    return trends.claim_severity_bands(_fact(spark, tables_dir))
+    return trends.claim_severity_bands(_claim_versions(spark, tables_dir))
 
 
 def customer_claim_frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -521,14 +537,14 @@ def claims_reporting_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portfolio_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes both portfolio marts as CSV with a header; rows and claims per file set."""
     work = run_folder(spark, "portfolio_csv_export")
-    return export.export_portfolios(_stored_fact(spark, tables_dir), join_path(work, "csv"))
+    return export.export_portfolios(_stored_groups(spark, tables_dir), join_path(work, "csv"))
 
 
 def dashboard_feed_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the portfolio marts as CSV, then computes the dashboard figures from the files."""
     work = run_folder(spark, "dashboard_feed_from_csv")
     root = join_path(work, "csv")
-    export.export_portfolios(_stored_fact(spark, tables_dir), root).collect()
+    export.export_portfolios(_stored_groups(spark, tables_dir), root).collect()
     return export.dashboard_feed(spark, root)
 
 
@@ -543,7 +559,7 @@ def csv_mart_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports both portfolio marts as CSV, then reads the rows back by header with declared types."""
     work = run_folder(spark, "csv_mart_source")
     root = join_path(work, "csv")
-    export.export_portfolios(_stored_fact(spark, tables_dir), root).collect()
+    export.export_portfolios(_stored_groups(spark, tables_dir), root).collect()
     return export.read_exported_rows(spark, root)
 
 

@@ -14,7 +14,9 @@ the dimension is not blown up.
 The product join is an interval join on a small, slowly changing table. It is
 broadcast only after a bounded count proves the table small; beyond that the
 versions are cut into calendar months and joined on (code, month), so the join
-never funnels all claims of one product code into a single task.
+never funnels all claims of one product code into a single task. A month of a
+product that holds more claims than an average partition is salted like a hot
+customer.
 """
 
 from __future__ import annotations
@@ -57,6 +59,10 @@ PRODUCT_COLUMNS = (
 )
 
 FACT_COLUMNS = ENRICHED_COLUMNS + PRODUCT_COLUMNS
+# Fact columns that take a lookup of the claim's customer.
+CUSTOMER_COLUMNS = ENRICHED_COLUMNS[7:]
+# All others: what the claim itself and its product version say.
+CLAIM_VERSION_COLUMNS = ENRICHED_COLUMNS[:7] + PRODUCT_COLUMNS
 
 # Largest product table broadcast to every task; larger ones use the month-bucket join.
 DEFAULT_BROADCAST_ROWS = 100_000
@@ -67,6 +73,7 @@ MIN_FREQ_SUPPORT = 1e-4
 FIRST_MONTH = 1990 * 12
 
 _SALT = "_salt"
+_BUCKET = "_bucket"
 
 # Fan-outs already measured in this session, by (plan hash, key, partitions).
 _FANOUT_MEMO: dict[tuple, dict] = {}
@@ -154,6 +161,44 @@ def enriched_claim_columns(claims: DataFrame) -> DataFrame:
     )
 
 
+def salted(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    fanout: dict,
+    partitions: int,
+    hash_columns: tuple[str, ...] = SALT_COLUMNS,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt, so that rows match under the same key and salt exactly where they matched before.
+
+    Left rows of a hot key take a salt from a hash of ``hash_columns``; the
+    right rows of a hot key are repeated once per salt. NULL keys never match,
+    so their left rows are spread over all ``partitions`` without any copy.
+    """
+    k = F.col(key)
+    row_hash = F.xxhash64(*(F.col(c) for c in hash_columns))
+    null_salt = F.pmod(row_hash, F.lit(partitions))
+    if not fanout:
+        left = left.withColumn(_SALT, F.when(k.isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
+        return left, right.withColumn(_SALT, F.lit(0))
+    # At most min(P, 10,000) rows, so this table is safe to broadcast.
+    hot = F.broadcast(
+        left.sparkSession.createDataFrame(
+            [(v, int(n)) for v, n in sorted(fanout.items())],
+            StructType([StructField(key, left.schema[key].dataType), StructField("_fanout", IntegerType())]),
+        )
+    )
+    salt = (
+        F.when(F.col("_fanout").isNotNull(), F.pmod(row_hash, F.col("_fanout")))
+        .when(k.isNull(), null_salt)
+        .otherwise(F.lit(0))
+    )
+    left = left.join(hot, on=key, how="left").withColumn(_SALT, salt.cast("int")).drop("_fanout")
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - F.lit(1))
+    right = right.join(hot, on=key, how="left").withColumn(_SALT, F.explode(copies)).drop("_fanout")
+    return left, right
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
@@ -167,37 +212,13 @@ def skew_safe_join(
 
     ``right`` must hold at most one row per key (a dimension or a key set).
     ``fanout`` maps hot keys to their salt count (:func:`hot_key_fanout` on
-    ``left`` when ``None``). Left rows of a hot key take a salt from a hash of
-    ``hash_columns``; the right row of a hot key is repeated once per salt.
-    NULL keys never match, so their left rows are spread over all
-    ``partitions`` without any right-side copy. Works for inner, left outer,
+    ``left`` when ``None``); see :func:`salted`. Works for inner, left outer,
     left semi and left anti joins.
     """
     partitions = partitions or default_partitions(left)
     if fanout is None:
         fanout = hot_key_fanout(left, key, partitions)
-    k = F.col(key)
-    row_hash = F.xxhash64(*(F.col(c) for c in hash_columns))
-    null_salt = F.pmod(row_hash, F.lit(partitions))
-    if fanout:
-        # At most min(P, 10,000) rows, so this table is safe to broadcast.
-        hot = F.broadcast(
-            left.sparkSession.createDataFrame(
-                [(v, int(n)) for v, n in sorted(fanout.items())],
-                StructType([StructField(key, left.schema[key].dataType), StructField("_fanout", IntegerType())]),
-            )
-        )
-        salt = (
-            F.when(F.col("_fanout").isNotNull(), F.pmod(row_hash, F.col("_fanout")))
-            .when(k.isNull(), null_salt)
-            .otherwise(F.lit(0))
-        )
-        left = left.join(hot, on=key, how="left").withColumn(_SALT, salt.cast("int")).drop("_fanout")
-        copies = F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - F.lit(1))
-        right = right.join(hot, on=key, how="left").withColumn(_SALT, F.explode(copies)).drop("_fanout")
-    else:
-        left = left.withColumn(_SALT, F.when(k.isNull(), null_salt).otherwise(F.lit(0)).cast("int"))
-        right = right.withColumn(_SALT, F.lit(0))
+    left, right = salted(left, right, key, fanout, partitions, hash_columns)
     return left.join(right, on=[key, _SALT], how=how).drop(_SALT)
 
 
@@ -252,9 +273,9 @@ def _in_force() -> Column:
     )
 
 
-def _fact_projection(joined: DataFrame) -> DataFrame:
+def _with_version(joined: DataFrame, claim_columns: list[str]) -> DataFrame:
     return joined.select(
-        *ENRICHED_COLUMNS,
+        *claim_columns,
         F.col("_p_code").alias("product_code"),
         F.col("_p_name").alias("product_name"),
         F.col("_p_premium").alias("avg_premium"),
@@ -273,12 +294,14 @@ def bounded_row_count(df: DataFrame, limit: int) -> int:
 
 
 def resolve_product_versions(
-    enriched: DataFrame,
+    claims: DataFrame,
     products_dated: DataFrame,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left interval join: every version whose validity contains the claim date.
 
+    Needs ``claim_type`` and ``claim_date`` and keeps all columns of ``claims``.
+
     Both ends are inclusive, a NULL end is open, a NULL start or claim date
     never matches, and ``is_current`` is ignored. A claim in a gap keeps one
     row with NULL product columns; a claim matching k overlapping versions
@@ -286,36 +309,43 @@ def resolve_product_versions(
     """
     versions = _version_side(products_dated)
     if bounded_row_count(versions, broadcast_rows) <= broadcast_rows:
-        joined = enriched.join(F.broadcast(versions), _in_force(), "left")
-        return _fact_projection(joined)
-    return _resolve_by_month(enriched, versions)
+        return _with_version(claims.join(F.broadcast(versions), _in_force(), "left"), claims.columns)
+    return _resolve_by_month(claims, versions)
 
 
 def _month_index(date_col: Column) -> Column:
     return F.year(date_col) * F.lit(12) + F.month(date_col) - F.lit(1)
 
 
-def _resolve_by_month(enriched: DataFrame, versions: DataFrame) -> DataFrame:
+def _resolve_by_month(claims: DataFrame, versions: DataFrame) -> DataFrame:
     """Shuffle variant for a large version table: equi-join on (code, month) plus the range.
 
     Each version is repeated once per calendar month it covers, and a claim
     meets only the versions of its own month. Months before FIRST_MONTH count
     as one bucket and so do those after the current one, which bounds the
-    copies of versions that are open or end in the year 9999. Nothing is read
-    from the claims beforehand, so streams can be resolved too. Claims without
-    a date match nothing and are spread over buckets of their own.
+    copies of versions that are open or end in the year 9999. A bucket with
+    more claims than an average partition is salted; claims without a code or
+    date match nothing and are spread over all tasks.
     """
     today = date.today()
     last = today.year * 12 + today.month
 
-    def bucket(month: Column) -> Column:
+    def bounded(month: Column) -> Column:
         return F.greatest(F.lit(FIRST_MONTH), F.least(month, F.lit(last)))
 
-    start, end = bucket(_month_index(F.col("_p_start"))), bucket(F.coalesce(_month_index(F.col("_p_end")), F.lit(last)))
-    buckets = versions.where("_p_start is not null and (_p_end is null or _p_end >= _p_start)").withColumn(
-        "_v_month", F.explode(F.sequence(start, end))
+    start, end = bounded(_month_index(F.col("_p_start"))), bounded(_month_index(F.coalesce("_p_end", F.lit(today))))
+    right = (
+        versions.where("_p_start is not null and (_p_end is null or _p_end >= _p_start)")
+        .withColumn("_v_month", F.explode(F.sequence(start, end)))
+        .withColumn(_BUCKET, F.xxhash64("_p_code", "_v_month"))
+        .drop("_v_month")
     )
-    spread = -1 - F.pmod(F.xxhash64("claim_id"), F.lit(1_000)).cast("int")
-    month = F.when(F.col("claim_date").isNull(), spread).otherwise(bucket(_month_index(F.col("claim_date"))))
-    cond = (F.col("_c_month") == F.col("_v_month")) & _in_force()
-    return _fact_projection(enriched.withColumn("_c_month", month).join(buckets, cond, "left"))
+    known = F.col("claim_type").isNotNull() & F.col("claim_date").isNotNull()
+    month = bounded(_month_index(F.col("claim_date")))
+    left = claims.withColumn(_BUCKET, F.when(known, F.xxhash64("claim_type", month)))
+    partitions = default_partitions(claims)
+    hashed = tuple(c for c in SALT_COLUMNS if c in claims.columns)
+    left, right = salted(left, right, _BUCKET, hot_key_fanout(left, _BUCKET, partitions), partitions, hashed)
+    right = right.withColumnsRenamed({_BUCKET: "_v_bucket", _SALT: "_v_salt"})
+    same = (F.col(_BUCKET) == F.col("_v_bucket")) & (F.col(_SALT) == F.col("_v_salt")) & _in_force()
+    return _with_version(left.join(right, same, "left"), claims.columns)

@@ -84,16 +84,21 @@ def additive(fact: DataFrame) -> DataFrame:
         F.col("claim_id").isNotNull().cast("long").alias("claims"),
         F.col("claim_amount").cast(MONEY).alias("amount"),
         F.col("claim_amount").isNotNull().cast("long").alias("amounts"),
+        F.col("claim_date").alias("latest_claim_date"),
     )
 
 
 def claim_groups(fact: DataFrame, keys: tuple[str, ...] = GROUP_KEYS) -> DataFrame:
-    """Subtotals of the fact per ``keys``: rows, claims, exact amount and number of amounts, lowest premium and rate."""
+    """Subtotals of the fact per ``keys``: rows, claims, exact amount and number of amounts, latest date, lowest premium and rate.
+
+    ``fact`` may itself hold subtotals, by more keys.
+    """
     return (
         additive(fact)
         .groupBy(*keys)
         .agg(
             *(F.sum(c).alias(c) for c in ("rows", "claims", "amount", "amounts")),
+            F.max("latest_claim_date").alias("latest_claim_date"),
             F.min("avg_premium").alias("avg_premium"),
             F.min("commission_rate").alias("commission_rate"),
         )
@@ -173,12 +178,19 @@ def risk_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataF
 
 
 def customer_tier_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Per customer tier (NULL as the unknown label): totals, claim-weighted value, customers."""
-    tiered = default_tier(fact, rules.unknown_customer_tier)
-    agg = tiered.groupBy("customer_tier").agg(
-        *claim_totals(),
-        fine_mean("lifetime_value").alias("average_customer_lifetime_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    """Per customer tier (NULL as the unknown label): totals, claim-weighted value, customers.
+
+    The fact is added up per customer first. Each customer is then one row of
+    its tier, so counting rows gives the exact number of different customers.
+    """
+    tiered = default_tier(additive(fact), rules.unknown_customer_tier)
+    per_customer = tiered.groupBy("customer_tier", "customer_id").agg(
+        *(F.sum(c).alias(c) for c in ("rows", "claims", "amount", "amounts")), F.max("lifetime_value").alias("lifetime_value")
+    )
+    agg = per_customer.groupBy("customer_tier").agg(
+        *added_totals(),
+        fine_mean("lifetime_value", F.col("rows")).alias("average_customer_lifetime_value"),
+        F.count("customer_id").alias("unique_customers"),
     )
     return agg.select(
         "*", rate(F.col("claim_count"), F.col("unique_customers")).alias("claims_per_customer")
@@ -225,9 +237,9 @@ def monthly_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Da
 
 def customer_summary(fact: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Per customer, name, tier and claim country: totals, latest claim and lifetime value."""
-    return fact.groupBy("customer_id", "customer_name", "tier", "claim_country").agg(
-        *claim_totals(),
-        F.max("claim_date").alias("latest_claim_date"),
+    return additive(fact).groupBy("customer_id", "customer_name", "tier", "claim_country").agg(
+        *added_totals(),
+        F.max("latest_claim_date").alias("latest_claim_date"),
         F.max("lifetime_value").alias("lifetime_value"),
     )
 
@@ -313,9 +325,9 @@ def top_customers_by_amount(fact: DataFrame, k: int = 100) -> DataFrame:
     # an unmatched id), so they are constant per id and can join the grouping
     # key; this keeps the aggregate a hash aggregate.
     per_id = (
-        fact.where(F.col("customer_id").isNotNull())
+        additive(fact).where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "customer_name", "tier")
-        .agg(count_of("claim_id").alias("claim_count"), claim_totals()[1])
+        .agg(*added_totals()[:2])
     )
     top = per_id.orderBy(F.col("total_claim_amount").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
     order = Window.orderBy(F.col("total_claim_amount").desc_nulls_last(), F.col("customer_id").asc())

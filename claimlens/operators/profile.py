@@ -14,7 +14,9 @@ from claimlens.functions.dates import calendar_date, month_text, utc_date
 from claimlens.functions.measures import count_where, money_mean, money_sum, percent
 from claimlens.operators.conform import flag_canonical_name, normalize_validity_dates
 from claimlens.operators.integrity import orphan_claims
+from claimlens.operators.lookups import enriched_claim_columns, resolve_product_versions
 from claimlens.operators.quality import sum_rows
+from claimlens.operators.repeats import may_repeat
 
 # Categorical columns profiled by value_frequencies, per table.
 PROFILED_COLUMNS = (
@@ -179,15 +181,26 @@ def version_usage(fact: DataFrame) -> DataFrame:
     )
 
 
-def join_fanout_histogram(fact: DataFrame) -> DataFrame:
-    """Claims by (versions matched, fact rows): overlaps show up as joined_rows > 1."""
-    per_claim = fact.groupBy("claim_id").agg(
-        count_where(F.col("product_code").isNotNull()).cast("long").alias("matched_versions"),
-        F.count(F.lit(1)).cast("long").alias("joined_rows"),
-    )
+def join_fanout_histogram(claims: DataFrame, products: DataFrame) -> DataFrame:
+    """Claims by (versions matched, fact rows): overlaps show up as joined_rows > 1.
+
+    How many versions a claim matches depends only on its type and day, so they
+    are looked up once for each such pair. Only claims whose id may be on
+    several rows are looked up and added up one by one.
+    """
+    claims = enriched_claim_columns(claims).select("claim_id", "claim_type", "claim_date")
+    dated = normalize_validity_dates(products)
+    shared = may_repeat(claims, "claim_id")
+    matched = count_where(F.col("product_code").isNotNull()).cast("long").alias("matched_versions")
+    joined = F.count(F.lit(1)).cast("long").alias("joined_rows")
+    days = claims.where(~shared).groupBy("claim_type", "claim_date").agg(F.count(F.lit(1)).alias("claims"))
+    per_day = resolve_product_versions(days, dated).groupBy("claim_type", "claim_date", "claims").agg(matched, joined)
+    per_claim = resolve_product_versions(claims.where(shared), dated).groupBy("claim_id").agg(matched, joined)
     return (
-        per_claim.groupBy("matched_versions", "joined_rows")
-        .agg(F.count(F.lit(1)).cast("long").alias("claims"))
+        per_day.select("matched_versions", "joined_rows", "claims")
+        .unionByName(per_claim.select("matched_versions", "joined_rows", F.lit(1).cast("long").alias("claims")))
+        .groupBy("matched_versions", "joined_rows")
+        .agg(F.sum("claims").alias("claims"))
         .orderBy("matched_versions", "joined_rows")
     )
 

@@ -2,7 +2,8 @@
 
 Each report is a handful of aggregates over one table. Row-level counts come
 from one global aggregate (no shuffle); repeated keys come from a
-``groupBy(key).count()`` that shuffles only the key. The partial results are
+``groupBy(key).count()`` that shuffles only the key, and of claim ids only those
+that may repeat. The partial results are
 stacked with ``unionByName`` and summed into one row, so no cross join is
 needed and every count is 0 on empty input.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.measures import count_where
 from claimlens.operators.conform import normalize_validity_dates
+from claimlens.operators.repeats import may_repeat
 from claimlens.rules import DEFAULT_RULES, BusinessRules
 
 # Natural keys of the three sources, in key order.
@@ -52,6 +54,11 @@ def count_duplicate_groups(df: DataFrame, keys: Sequence[str], alias: str) -> Da
     return df.groupBy(*keys).count().agg(count_where(F.col("count") > 1).cast("long").alias(alias))
 
 
+def count_repeated_claims(df: DataFrame, alias: str) -> DataFrame:
+    """:func:`count_duplicate_groups` of the claim ids, which are expected to be unique."""
+    return count_duplicate_groups(df.where(may_repeat(df, "claim_id")), ["claim_id"], alias)
+
+
 def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, column): NULL count and the table's row count.
 
@@ -93,7 +100,10 @@ def duplicate_key_groups(tables: dict[str, DataFrame]) -> DataFrame:
     for table, keys in NATURAL_KEYS.items():
         if table not in tables:
             continue
-        groups = count_duplicate_groups(tables[table], keys, "duplicate_groups")
+        if keys == ("claim_id",):
+            groups = count_repeated_claims(tables[table], "duplicate_groups")
+        else:
+            groups = count_duplicate_groups(tables[table], keys, "duplicate_groups")
         parts.append(
             groups.select(
                 F.lit(table).alias("table_name"),
@@ -224,7 +234,7 @@ def claims_quality_report(claims: DataFrame, rules: BusinessRules = DEFAULT_RULE
         count_where(outside(F.col("status"), rules.allowed_statuses)).alias("invalid_status"),
         count_where(outside(F.col("claim_type"), rules.allowed_claim_types)).alias("invalid_claim_type"),
     )
-    dups = count_duplicate_groups(claims, ["claim_id"], "duplicate_claim_ids")
+    dups = count_repeated_claims(claims, "duplicate_claim_ids")
     return sum_rows(
         [rows, dups],
         ["row_count", "duplicate_claim_ids", "negative_claim_amounts", "invalid_status", "invalid_claim_type"],
@@ -265,21 +275,30 @@ def products_quality_report(products: DataFrame) -> DataFrame:
     )
 
 
-def fact_reconciliation(fact: DataFrame, claims: DataFrame) -> DataFrame:
+def fact_row_counts() -> list[Column]:
+    """What the reconciliation counts on the fact's rows, from ``product_code`` and ``customer_match_status``."""
+    return [
+        F.count(F.lit(1)).alias("fact_row_count"),
+        count_where(F.col("product_code").isNull()).alias("unmatched_products"),
+        count_where(F.col("customer_match_status") == "UNMATCHED").alias("unmatched_customers"),
+    ]
+
+
+def fact_reconciliation(fact: DataFrame, claims: DataFrame, counts: dict | None = None) -> DataFrame:
     """One row comparing the fact with the raw claims.
 
     The fact must keep one row per claim: equal row counts and no claim id on
     two fact rows. Unmatched customers and products are reported alongside.
+    ``counts`` holds :func:`fact_row_counts` if they were taken while the fact
+    was written; only its claim ids are read then.
     """
-    fact_rows = fact.agg(
-        F.count(F.lit(1)).alias("fact_row_count"),
-        count_where(F.col("product_code").isNull()).alias("unmatched_products"),
-        count_where(F.col("customer_match_status") == "UNMATCHED").alias("unmatched_customers"),
-    )
+    if counts is None:
+        rows = fact.agg(*fact_row_counts())
+    else:
+        rows = fact.sparkSession.range(1).select(*(F.lit(n).cast("long").alias(c) for c, n in counts.items()))
     raw = claims.agg(F.count(F.lit(1)).alias("raw_claim_count"))
-    dups = count_duplicate_groups(fact, ["claim_id"], "duplicate_claim_ids")
     totals = sum_rows(
-        [fact_rows, raw, dups],
+        [rows, raw, count_repeated_claims(fact, "duplicate_claim_ids")],
         ["fact_row_count", "raw_claim_count", "duplicate_claim_ids", "unmatched_products", "unmatched_customers"],
     )
     return totals.select(
@@ -292,26 +311,16 @@ def fact_reconciliation(fact: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_counts(fact: DataFrame, raw_rows: int, raw_duplicate_ids: int) -> dict:
-    """The reconciliation row, reusing the raw claims' repeated-id count when it must be equal.
+def reconcile_counts(fact: DataFrame, counts: dict, raw_rows: int, raw_duplicate_ids: int) -> dict:
+    """The reconciliation row from ``counts``, the :func:`fact_row_counts` taken while the fact was written.
 
     Every claims row yields at least one fact row (both joins are left
     joins). When the fact has exactly as many rows as the claims, each claim
     yielded exactly one row with its own claim id, so the repeated ids of the
-    fact are those of the claims and need no second shuffle. Otherwise they
-    are counted on the fact.
+    fact are those of the claims. Only otherwise is the fact read for them.
     """
-    counts = fact.agg(
-        F.count(F.lit(1)).cast("long").alias("fact_row_count"),
-        count_where(F.col("product_code").isNull()).cast("long").alias("unmatched_products"),
-        count_where(F.col("customer_match_status") == "UNMATCHED").cast("long").alias("unmatched_customers"),
-    ).first()
     same = counts["fact_row_count"] == raw_rows
-    duplicates = (
-        raw_duplicate_ids
-        if same
-        else count_duplicate_groups(fact, ["claim_id"], "d").first()["d"]
-    )
+    duplicates = raw_duplicate_ids if same else count_repeated_claims(fact, "d").first()["d"]
     return {
         "fact_row_count": counts["fact_row_count"],
         "raw_claim_count": raw_rows,

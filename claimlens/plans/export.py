@@ -24,7 +24,10 @@ from claimlens.sources.csv_marts import (
 
 
 def export_portfolios(fact: DataFrame, root: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Write both portfolio marts as CSV; return data lines and summed claims per portfolio."""
+    """Write both portfolio marts as CSV; return data lines and summed claims per portfolio.
+
+    ``fact`` is read twice; its stored subtotals will do as well.
+    """
     spark = fact.sparkSession
     marts = {
         "health_life": (health_life_portfolio(fact, rules), HEALTH_LIFE_SCHEMA),

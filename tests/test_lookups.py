@@ -6,9 +6,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from builders import STANDARD_PRODUCTS, claims, customers, products
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
-from claimlens.operators.lookups import enrich_claims, hot_key_fanout, resolve_product_versions, skew_safe_join
+from claimlens.operators.lookups import (
+    enrich_claims,
+    enriched_claim_columns,
+    hot_key_fanout,
+    resolve_product_versions,
+    skew_safe_join,
+)
 from claimlens.plans.fact import build_fact
 from claimlens.sources import read_sources
 from claimlens.sources.tables import Sources
@@ -49,6 +57,27 @@ def test_month_bucket_join_equals_broadcast_join(spark, tiny_dir):
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, bucketed.collect()), key=str)
 
 
+def test_a_hot_product_month_is_spread_over_tasks(spark):
+    # Half of the made-up claims fall into one month of AUTO; some have no type or date.
+    rows = [(i, 9, "2020-05-10" if i % 2 else f"20{10 + i % 13}-0{1 + i % 9}-01", "AUTO", 1.0, "APPROVED", "AT") for i in range(4_000)]
+    rows += [(5_000 + i, 9, None if i % 2 else "2020-05-10", "HOME" if i % 2 else None, 1.0, "APPROVED", "AT") for i in range(400)]
+    table = enriched_claim_columns(claims(spark, rows))
+    dated = normalize_validity_dates(products(spark, STANDARD_PRODUCTS))
+    options = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        by_month = resolve_product_versions(table, dated, broadcast_rows=0)
+        per_task = [r["count"] for r in by_month.groupBy(F.spark_partition_id()).count().collect()]
+        found = sorted(map(tuple, by_month.collect()), key=str)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 4_400 and max(per_task) < 0.15 * 4_400
+    assert found == sorted(map(tuple, resolve_product_versions(table, dated).collect()), key=str)
+
+
 def test_salting_does_not_change_the_result(spark, small_dir):
     src = read_sources(spark, small_dir)
     fanout = hot_key_fanout(src.claims, "customer_id", partitions=64)

@@ -31,13 +31,15 @@ def test_survivorship_limits_each_id_before_the_shuffle(spark, tiny_dir):
 
 def test_marts_aggregate_partially_before_shuffling(spark, tiny_dir):
     plan = _plan(marts.country_summary(build_fact(read_sources(spark, tiny_dir))))
-    assert "partial_sum" in plan and "partial_count" in plan
+    shuffle = plan.find("Exchange hashpartitioning(claim_country")
+    assert 0 < shuffle < plan.find("partial_", shuffle)
 
 
 def test_scans_read_only_the_needed_columns(spark, tiny_dir):
     plan = _plan(marts.kpi_summary(build_fact(read_sources(spark, tiny_dir))))
     claims_scan = [line for line in plan.splitlines() if "claims.parquet" in line][0]
     assert "ingested_at" not in claims_scan
+    plan = _plan(build_fact(read_sources(spark, tiny_dir)))
     customers_scan = [line for line in plan.splitlines() if "customers.parquet" in line][0]
     assert "PushedFilters: [IsNotNull(customer_id)]" in customers_scan
 
@@ -55,6 +57,27 @@ def test_refresh_window_filters_reach_the_scan(spark, tiny_dir):
     assert "GreaterThan(ingested_at" in scan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "kpi_summary", "product_summary", "risk_summary", "country_summary", "status_summary", "monthly_summary",
+        "property_casualty_portfolio", "claim_totals", "status_counts", "approval_rate", "premium_commission",
+        "version_usage", "join_fanout_histogram", "version_boundary_claims", "monthly_product_summary",
+        "country_product_rollup", "claim_severity_bands", "unmatched_product_claims",
+    ],
+)
+def test_jobs_without_customer_columns_do_not_read_customers(spark, tiny_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, tiny_dir))
+    assert "claims.parquet" in plan and "customers.parquet" not in plan
+
+
+@pytest.mark.parametrize("name", ["customer_tier_summary", "customer_summary", "top_customers_by_amount"])
+def test_claims_are_added_up_before_they_meet_the_customers(spark, tiny_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, tiny_dir))
+    lookup = plan.index("Join [customer_id")
+    assert "partial_sum" in plan[lookup : plan.index("claims.parquet")] and "_salt" not in plan
+
+
 # Jobs that write or stream run actions when called; the rest return lazy plans.
 WRITING_JOBS = {
     "fact_claims_build", "fact_quality_gate", "claims_reporting_batch", "portfolio_csv_export",

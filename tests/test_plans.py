@@ -36,7 +36,8 @@ def test_batch_writes_ten_marts_and_reports_them(spark, small_dir, workdir):
     whole = [m for m in marts.MART_NAMES if not m.endswith("_portfolio")]
     assert all(got[m][1] == claims_rows for m in whole)
     assert 0 < got["health_life_portfolio"][1] + got["property_casualty_portfolio"][1] <= claims_rows
-    assert sorted(os.listdir(out)) == sorted(marts.MART_NAMES)
+    (run,) = [d for d in os.listdir(out) if d.startswith("run=")]
+    assert sorted(os.listdir(os.path.join(out, run))) == sorted(marts.MART_NAMES)
     assert report.gate["passed"] is True
     assert report.source_reports["claims"]["row_count"] == claims_rows
 
@@ -139,11 +140,32 @@ def test_batch_rerun_and_one_rules_object_for_checks_and_marts(spark, tiny_dir,
     out = os.path.join(workdir, "marts")
     paths = SourcePaths.in_folder(tiny_dir)
     report = batch.BatchReport()
-    first = _rows(batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s1"), rules, report))
+    first = _rows(batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s1"), rules, report, run="2024-12"))
     approved_rows = spark.read.parquet(paths.claims).where("status = 'APPROVED'").count()
     assert report.source_reports["claims"]["invalid_status"] >= approved_rows > 0
-    kpi = spark.read.parquet(os.path.join(out, "kpi_summary")).first()
+    kpi = batch.published_marts(spark, out)["kpi_summary"].first()
     assert kpi["approved_claims"] == 0 and kpi["approval_rate"] == 0.0
-    second = _rows(batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s2"), rules))
+    second = _rows(batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s2"), rules, run="2024-12"))
     assert first == second
-    assert sorted(os.listdir(out)) == sorted(marts.MART_NAMES)
+    assert sorted(os.listdir(os.path.join(out, "run=2024-12"))) == sorted(marts.MART_NAMES)
+
+
+def test_a_stop_between_two_marts_leaves_the_last_run_readable(spark, tiny_dir, workdir, monkeypatch):
+    out, paths = os.path.join(workdir, "marts"), SourcePaths.in_folder(tiny_dir)
+    batch.run_reporting_batch(spark, paths, out, os.path.join(workdir, "s1"), run="first")
+    before = {name: _rows(mart) for name, mart in batch.published_marts(spark, out).items()}
+
+    def stop(fact, rules):
+        raise RuntimeError("stopped")
+
+    # Half of the claims are new, and the sixth mart of the second run fails.
+    half = os.path.join(workdir, "half")
+    spark.read.parquet(paths.claims).where("claim_id % 2 = 0").write.parquet(half)
+    later = SourcePaths(half, paths.customers, paths.products)
+    with monkeypatch.context() as patched:
+        patched.setitem(marts.MART_BUILDERS, "monthly_summary", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            batch.run_reporting_batch(spark, later, out, os.path.join(workdir, "s2"), parallel_jobs=1, run="second")
+    assert {name: _rows(mart) for name, mart in batch.published_marts(spark, out).items()} == before
+    batch.run_reporting_batch(spark, later, out, os.path.join(workdir, "s3"), run="second")
+    assert batch.published_marts(spark, out)["kpi_summary"].first()["total_claims"] < before["kpi_summary"][0][0]

@@ -121,6 +121,7 @@ def test_reconciliation_shortcut_equals_the_full_count(spark, folder, request):
     fact = build_fact(src)
     full = quality.fact_reconciliation(fact, src.claims).first().asDict()
     raw = quality.claims_quality_report(src.claims).first()
-    quick = quality.reconcile_counts(fact, raw["row_count"], raw["duplicate_claim_ids"])
+    counts = fact.agg(*quality.fact_row_counts()).first().asDict()
+    quick = quality.reconcile_counts(fact, counts, raw["row_count"], raw["duplicate_claim_ids"])
     assert quick == full
     assert quality.gate_verdict(quick) == quality.fact_quality_gate(quality.fact_reconciliation(fact, src.claims)).first().asDict()
