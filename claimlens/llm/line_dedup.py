@@ -2,8 +2,12 @@
 
 For each host, the pages that contain a line are divided by all pages of the
 host. A line above the given ratio is navigation, a notice or a footer rather
-than content, and is dropped from every page of that host. Pages with the same
-text count once, so a page that was copied often keeps its content.
+than content, and is dropped from every page of that host.
+
+Copied content repeats as well. Pages with the same text count once, and pages
+made up mostly of repeated lines, as near copies of a story are, don't count at
+all: a menu or footer also stands on pages that are mostly their own. Only a line
+on most pages of a host is boilerplate whatever these look like.
 
 A host cannot have many such lines: with an average of L different lines a page
 and a ratio R there are at most L / R of them. They are kept as one array of
@@ -21,6 +25,8 @@ from claimlens.llm.exact_dedup import normalised_text
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
+# A line on more than half of a host's pages, and so many at least, needs no page of mostly own text.
+EVERYWHERE = 10
 
 
 def _lines(text: Column) -> Column:
@@ -31,24 +37,47 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _different_lines(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), lambda x: F.trim(x)))
+
+
+def _page_counts(pages: DataFrame, line_keys: Column) -> DataFrame:
+    """On how many different pages of its host each line is."""
+    rows = pages.select("host", "page_key", F.explode(line_keys).alias("line_key")).distinct()
+    return rows.groupBy("host", "line_key").agg(F.count("*").alias("pages"))
+
+
 def boilerplate_lines(docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per host with boilerplate: host, and ``line_keys``, the hashes of its boilerplate lines."""
     pages = docs.select(F.col(host).alias("host"), F.xxhash64(normalised_text(F.col("text"))).alias("page_key"), "text")
     totals = pages.select("host", "page_key").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
-    keys = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_key)
-    counts = (
-        pages.select("host", "page_key", F.explode(F.array_distinct(keys)).alias("line_key"))
-        .distinct()
-        .groupBy("host", "line_key")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
-    )
-    return (
+    counts = _page_counts(pages, F.transform(_different_lines(F.col("text")), _line_key)).where(F.col("pages") >= min_pages)
+    repeated = stored(
         counts.join(totals, counts["host"].eqNullSafe(totals["host"]))
         .where(F.col("pages") / F.col("host_pages") > max_ratio)
-        .groupBy(counts["host"])
-        .agg(F.collect_list("line_key").alias("line_keys"))
+        .groupBy(counts["host"].alias("site"), "host_pages")
+        .agg(
+            F.collect_list("line_key").alias("repeated"),
+            F.collect_list(F.when((F.col("pages") * 2 > F.col("host_pages")) & (F.col("pages") >= EVERYWHERE), F.col("line_key"))).alias("everywhere"),
+        ),
+        "repeated_lines",
+    )
+    is_repeated = lambda x: F.array_contains("repeated", _line_key(x))
+    length = lambda lines: F.aggregate(lines, F.lit(0), lambda n, x: n + F.char_length(x))
+    sorted_out = (
+        pages.join(repeated, pages["host"].eqNullSafe(repeated["site"]))
+        .select("host", "page_key", "repeated", _different_lines(F.col("text")).alias("lines"))
+        .select("host", "page_key", "lines", F.filter("lines", is_repeated).alias("shared"))
+        .where((F.size("shared") > 0) & (length(F.col("shared")) * 2 <= length(F.col("lines"))))
+    )
+    proven = _page_counts(sorted_out, F.transform("shared", _line_key)).where(F.col("pages") >= min_pages)
+    found = (
+        proven.join(repeated.select("site", "host_pages"), F.col("host").eqNullSafe(F.col("site")))
+        .where(F.col("pages") / F.col("host_pages") > max_ratio)
+        .select("host", "line_key")
+        .union(repeated.select("site", F.explode("everywhere")))
     )
+    return found.groupBy("host").agg(F.collect_set("line_key").alias("line_keys"))
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -61,9 +90,9 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = M
     Lines end at a line feed and are compared without outer blanks. Blank lines
     are never boilerplate. A line must be on more than ``max_ratio`` of a host's
     different pages and on at least ``min_pages`` of them, as one or two pages
-    show no pattern. Pages that differ in white space only are the same page;
-    near copies are different ones, so lines that enough of them share are
-    dropped. Pages without a host form one host.
+    show no pattern. Pages that differ in white space only are the same page. A
+    page counts for a line only if repeated lines are at most half of its text,
+    unless the line is on most pages of the host. Pages without a host form one host.
     A null text stays null and has no lines. A page may end up with empty text.
     """
     boilerplate = stored(boilerplate_lines(docs, host, max_ratio, min_pages), "boilerplate_lines").select(

@@ -64,6 +64,50 @@ def test_boilerplate_on_few_pages_or_on_a_small_site(spark):
     assert found == {i: text.removeprefix("notice\n").removeprefix("menu\n") for i, text, _ in rows}
 
 
+def test_near_copies_keep_their_story(spark):
+    # Made-up site of 43 pages: a menu on each, and three copies of a story that differ in one line.
+    story = "\n".join(f"sentence {i} of a story that was published several times" for i in range(6))
+    rows = [(i, f"home | news | about\nthe page about subject {i} has a text of its own", "site") for i in range(40)]
+    rows += [(100 + i, f"home | news | about\n{story}\nUpdated at {i} o'clock", "site") for i in range(3)]
+    # On another site every page is mostly menu.
+    rows += [(200 + i, "home | news | about | contact | terms of use\n" * 2 + f"item {i}", "menus") for i in range(20)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: "\n".join(x for x in text.split("\n") if not x.startswith("home |")) for i, text, _ in rows}
+
+
+def _boilerplate(rows, max_ratio, min_pages):
+    """Each host's boilerplate lines, from plain sets."""
+    pages = defaultdict(dict)
+    for _, text, host in rows:
+        pages[host][re.sub(r"[\x20\x09-\x0D]+", " ", text or "")] = {x.strip(" ") for x in (text or "").split("\n")} - {""}
+    out = {}
+    for host, texts in pages.items():
+        on = Counter(x for lines in texts.values() for x in lines)
+        often = lambda n: n >= min_pages and n / len(texts) > max_ratio
+        repeated = {x for x, n in on.items() if often(n)}
+        own = [lines for lines in texts.values() if 2 * sum(map(len, lines & repeated)) <= sum(map(len, lines))]
+        proven = Counter(x for lines in own for x in lines & repeated)
+        out[host] = {x for x in repeated if often(proven[x]) or 2 * on[x] > len(texts) and on[x] >= 10}
+    return out
+
+
+def test_boilerplate_against_plain_sets(spark):
+    rng = random.Random(8)
+    lines = ["a", "menu", "terms of use", "contact us today", *(f"line number {i}" for i in range(40))]
+    rows = []
+    for i in range(400):
+        count = rng.choice([0, 1, 3, 6])
+        own = [f"own text {i} {j} " + "x" * rng.randrange(40) for j in range(rng.randrange(3))]
+        picked = [lines[min(int(rng.expovariate(0.15)), len(lines) - 1)] for _ in range(count)]
+        rows.append((i, None if i % 97 == 0 else "\n".join(rng.sample(own + picked, len(own + picked))), rng.choice(["big", "big", "big", "small", None])))
+    wanted = _boilerplate(rows, 0.03, 3)
+    assert any(wanted.values())
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_ratio=0.03).collect()
+    for r in found:
+        text, host = next((t, h) for i, t, h in rows if i == r["doc_id"])
+        assert r["text"] == (None if text is None else "\n".join(x for x in text.split("\n") if x.strip(" ") not in wanted[host]))
+
+
 def _similar(docs):
     sets = [set(jaccard.ngrams(None if t is None else t.encode()).tolist()) for _, t in docs]
     linked = [[j for j, b in enumerate(sets) if i != j and (a == b or len(a & b) >= 0.8 * len(a | b))] for i, a in enumerate(sets)]
