@@ -567,8 +567,7 @@ def customer_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the stored customer dimension from yearly deliveries (by registration year)."""
     customers = _sources(spark, tables_dir).customers
     store = join_path(run_folder(spark, "customer_dimension_merge"), "dimension")
-    deliveries = dimension.yearly_deliveries(customers)
-    return dimension.merge_deliveries(spark, store, deliveries)
+    return dimension.merge_deliveries(spark, store, dimension.yearly_deliveries(customers))
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,80 +1,45 @@
 """The stored customer dimension, maintained by merging customer deliveries.
 
 Survivorship picks the first row under a total order, so merging is associative,
-commutative and idempotent: the stored row of an id is the best of the
-stored row and the delivered rows, whatever the split or order of the
-deliveries, and a delivery applied twice changes nothing.
-
-A merge therefore writes only the delivery's own winners, one row per
-delivered id, so its cost follows the delivery and not the dimension. Readers
-run survivorship over the parts written since the last full version. After
-every ``compact_after`` parts the resolved dimension is written as a new full
-version, which bounds the parts a reader opens. Every part goes to a fresh
-folder and is recorded in the run log last, so readers see only whole parts
-and nothing is ever overwritten.
+commutative and idempotent: the best row of an id is the best of its best
+rows in each delivery, whatever the split or order of the deliveries.
+
+The stored table has a partition for each delivery with the delivery's own
+winners, one row per delivered id, so the cost of a merge follows the delivery
+and not the dimension. A delivery applied again replaces its partition. Readers
+run survivorship over the partitions. Where these have become many, merge
+:func:`current_dimension` into a new table as its first delivery.
 """
 
 from __future__ import annotations
 
-import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.conform import CUSTOMER_COLUMNS, survive_customers
-from claimlens.plans.commits import last_commit, new_attempt_folder, write_commit
 from claimlens.plans.workspace import join_path
 
-# Parts a reader has to resolve before they are written as one full version.
-COMPACT_AFTER = 32
-
-
-def _read_parts(spark: SparkSession, store: str, folders: list[str]) -> DataFrame:
-    rows = spark.read.parquet(*(join_path(store, "parts", folder) for folder in folders))
-    return rows if len(folders) == 1 else survive_customers(rows)
-
 
-def current_dimension(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored dimension, one surviving row per id, or ``None`` for a new store."""
-    last = last_commit(spark, store)
-    return None if last is None else _read_parts(spark, store, last["folders"])
+def current_dimension(spark: SparkSession, table: str) -> DataFrame:
+    """The stored dimension, one surviving row per id."""
+    return survive_customers(spark.read.parquet(table).select(*CUSTOMER_COLUMNS))
 
 
-def _write_part(winners: DataFrame, store: str) -> str:
-    path = new_attempt_folder(store, "parts")
-    winners.select(*CUSTOMER_COLUMNS).write.parquet(path)
-    return path.rsplit("/", 1)[-1]
-
-
-def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, compact_after: int = COMPACT_AFTER) -> dict:
-    """Merge one delivery of customer rows into the stored dimension; returns the version record.
-
-    Rows without an id are never stored. The record names every folder that
-    makes up the dimension: at most ``compact_after`` parts.
-    """
-    last = last_commit(spark, store)
-    folders = [] if last is None else list(last["folders"])
-    folders.append(_write_part(survive_customers(delivery.select(*CUSTOMER_COLUMNS)), store))
-    if len(folders) > compact_after:
-        folders = [_write_part(_read_parts(spark, store, folders), store)]
-    version = 1 if last is None else last["run"] + 1
-    record = {"committed_at_micros": time.time_ns() // 1000, "folders": folders}
-    write_commit(spark, store, version, record)
-    return {"version": version, **record}
+def merge_delivery(table: str, name: str, delivery: DataFrame) -> None:
+    """Merge one delivery of customer rows into the stored dimension. Rows without an id are never stored."""
+    survive_customers(delivery).write.mode("overwrite").parquet(join_path(table, f"delivery={name}"))
 
 
-def merge_deliveries(spark: SparkSession, store: str, deliveries: list[DataFrame]) -> DataFrame:
-    """Merge deliveries in order and return the final stored dimension."""
-    for delivery in deliveries:
-        merge_delivery(spark, store, delivery)
-    final = current_dimension(spark, store)
-    if final is None:
-        raise ValueError("no delivery was merged")
-    return final
+def merge_deliveries(spark: SparkSession, table: str, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """Merge named deliveries in order and return the stored dimension."""
+    for name, delivery in deliveries.items():
+        merge_delivery(table, name, delivery)
+    return current_dimension(spark, table)
 
 
-def yearly_deliveries(customers: DataFrame) -> list[DataFrame]:
+def yearly_deliveries(customers: DataFrame) -> dict[str, DataFrame]:
     """Split a customer table into deliveries by registration year, customers without a date last.
 
     Each delivery is a lazy frame whose date range is pushed down to the
@@ -82,5 +47,5 @@ def yearly_deliveries(customers: DataFrame) -> list[DataFrame]:
     """
     registered = F.col("registration_date")
     years = sorted(r[0] for r in customers.select(F.year(registered)).distinct().collect() if r[0] is not None)
-    parts = [customers.where((registered >= date(y, 1, 1)) & (registered <= date(y, 12, 31))) for y in years]
-    return [*parts, customers.where(registered.isNull())]
+    parts = {f"y{y}": customers.where((registered >= date(y, 1, 1)) & (registered <= date(y, 12, 31))) for y in years}
+    return parts | {"undated": customers.where(registered.isNull())}

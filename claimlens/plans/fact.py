@@ -95,18 +95,18 @@ def fact_groups(sources: Sources) -> DataFrame:
     return claim_groups(build_fact(sources))
 
 
-def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact as a Parquet table at a new ``path`` and return it read back.
+def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the fact as a Parquet table at ``path`` and return it read back.
 
     The stored table cuts the lineage: later reports and marts scan it
     instead of re-running the joins, and a lost executor costs a re-read.
     """
-    fact.write.parquet(path)
+    fact.write.mode(mode).parquet(path)
     return fact.sparkSession.read.parquet(path)
 
 
-def write_counted_fact(fact: DataFrame, path: str) -> tuple[DataFrame, dict]:
+def write_counted_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> tuple[DataFrame, dict]:
     """:func:`write_fact`, with the row counts for the reconciliation taken while the rows are written."""
     seen = Observation()
-    stored = write_fact(fact.observe(seen, *fact_row_counts()), path)
+    stored = write_fact(fact.observe(seen, *fact_row_counts()), path, mode)
     return stored, seen.get

@@ -6,13 +6,13 @@ the conformed customers and the product versions in force. The customer
 dimension is materialised once per job start, so a micro-batch joins against
 stored rows instead of re-running survivorship.
 
-The running summaries keep no state in Spark. Counts and amounts add up, so
-every micro-batch logs its own small subtotals and readers add them up; a
-claim that arrives months late simply adds to its month.
+The summaries keep no state in Spark. Counts and amounts add up, so every
+micro-batch writes its own small subtotals and readers add them up; a claim that
+arrives months late simply adds to its month.
 
-Every query keeps a checkpoint and writes through the idempotent per-batch
-logs of :mod:`claimlens.streaming.sinks` (late rows: Spark's own file sink), so
-a restart from the checkpoint neither loses nor repeats rows.
+Every query keeps a checkpoint and writes each micro-batch to a partition of its
+own (late rows: Spark's own file sink), so a restart from the checkpoint neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -24,23 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions.dates import MICROS_PER_DAY, event_time_utc_micros, utc_date
-from claimlens.functions.measures import money_sum
+from claimlens.functions.measures import MONEY
 from claimlens.operators.conform import normalize_validity_dates, survive_customers
 from claimlens.operators.lookups import enrich_claims, measure_fanout, resolve_product_versions
 from claimlens.operators.marts import claim_groups, country_summary, monthly_summary, with_month
 from claimlens.plans.workspace import join_path
 from claimlens.rules import DEFAULT_RULES, BusinessRules
-from claimlens.streaming.sinks import (
-    batches_since_snapshot,
-    committed_rows,
-    compact_update_log,
-    latest_rows,
-    update_log_writer,
-)
+from claimlens.streaming.sinks import write_batch, written_batches
 
 # Columns of a claim that its fact rows are made of.
 CLAIM_COLUMNS = ("claim_id", "customer_id", "claim_date", "claim_type", "claim_amount", "status", "country")
-DAILY_COLUMNS = ("claim_day", "claim_count", "total_claim_amount")
 
 
 def materialize_customers(customers: DataFrame, path: str) -> DataFrame:
@@ -63,14 +56,12 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _log_batches(
-    stream: DataFrame, log_root: str, checkpoint: str, resolve: Callable[[DataFrame], DataFrame], mode: str = "append"
+def _write_batches(
+    stream: DataFrame, table: str, checkpoint: str, resolve: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Write ``resolve`` of every available micro-batch to the log under ``log_root``."""
-    write = update_log_writer(log_root)
+    """Write ``resolve`` of every available micro-batch to ``table``."""
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: write(resolve(batch), batch_id))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(resolve(batch), table, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -81,14 +72,14 @@ def _log_batches(
 def run_fact_stream(
     claims_stream: DataFrame, clean_customers: DataFrame, products: DataFrame, sink: str, checkpoint: str
 ) -> DataFrame:
-    """Append fact rows of every available claim to the log at ``sink``; returns all its committed rows."""
-    _log_batches(
+    """Append fact rows of every available claim to the table at ``sink``; returns all its rows."""
+    _write_batches(
         claims_stream.select(*CLAIM_COLUMNS),
         sink,
         checkpoint,
         lambda batch: batch_fact(batch, clean_customers, products),
     )
-    return committed_rows(claims_stream.sparkSession, sink)
+    return written_batches(claims_stream.sparkSession, sink)
 
 
 def run_monthly_summary_stream(
@@ -99,16 +90,16 @@ def run_monthly_summary_stream(
     rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Monthly summary kept current as claims stream in; late claims update past months."""
-    log_root = join_path(work, "monthly_subtotals")
-    _log_batches(
+    subtotals = join_path(work, "monthly_subtotals")
+    _write_batches(
         claims_stream.select(*CLAIM_COLUMNS),
-        log_root,
+        subtotals,
         join_path(work, "monthly_checkpoint"),
         lambda batch: claim_groups(
             with_month(batch_fact(batch, clean_customers, products)), ("claim_month", "status")
         ),
     )
-    return monthly_summary(committed_rows(claims_stream.sparkSession, log_root), rules)
+    return monthly_summary(written_batches(claims_stream.sparkSession, subtotals), rules)
 
 
 def run_country_summary_stream(
@@ -119,14 +110,14 @@ def run_country_summary_stream(
     rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per-country totals kept current as claims stream in."""
-    log_root = join_path(work, "country_subtotals")
-    _log_batches(
+    subtotals = join_path(work, "country_subtotals")
+    _write_batches(
         claims_stream.select(*CLAIM_COLUMNS),
-        log_root,
+        subtotals,
         join_path(work, "country_checkpoint"),
         lambda batch: claim_groups(batch_fact(batch, clean_customers, products), ("claim_country", "status")),
     )
-    return country_summary(committed_rows(claims_stream.sparkSession, log_root), rules)
+    return country_summary(written_batches(claims_stream.sparkSession, subtotals), rules)
 
 
 def on_time(claim_micros: F.Column, ingest_micros: F.Column, lateness_days: int) -> F.Column:
@@ -135,34 +126,26 @@ def on_time(claim_micros: F.Column, ingest_micros: F.Column, lateness_days: int)
     return F.coalesce(ingest_micros <= deadline, F.lit(False))
 
 
-def run_daily_claims_with_cutoff(
-    claims_stream: DataFrame, work: str, lateness_days: int = 7, compact_after_batches: int = 20
-) -> tuple[DataFrame, DataFrame]:
+def run_daily_claims_with_cutoff(claims_stream: DataFrame, work: str, lateness_days: int = 7) -> tuple[DataFrame, DataFrame]:
     """Daily on-time claim counts, closing each day after the allowed lateness.
 
     A row is on time when ``ingested_at`` is at most ``claim_date`` (a wall
-    clock read as UTC) plus ``lateness_days``. On-time rows are counted per calendar day in
-    an aggregate whose state is one row per day. The on-time test alone closes
-    a day: there is no watermark, which would follow the newest claim date and
+    clock read as UTC) plus ``lateness_days``. The on-time test alone closes a
+    day: there is no watermark, which would follow the newest claim date and
     silently drop on-time rows after a single future-dated claim. Late rows go
     unchanged to their own Parquet sink, so every row is in exactly one output.
 
-    Once ``compact_after_batches`` batches have accumulated since the last
-    snapshot, the update log is compacted into a new one, so reads start from
-    it instead of replaying every batch.
-
     Returns ``(daily, late_rows)`` read back from the two sinks.
     """
     spark = claims_stream.sparkSession
     types = {f.name: f.dataType for f in claims_stream.schema.fields}
     claim_micros = event_time_utc_micros(F.col("claim_date"), types["claim_date"])
     ingest_micros = event_time_utc_micros(F.col("ingested_at"), types["ingested_at"])
-    flagged = claims_stream.withColumn("_on_time", on_time(claim_micros, ingest_micros, lateness_days))
+    arrived = on_time(claim_micros, ingest_micros, lateness_days)
 
     late_path = join_path(work, "late_rows")
     late_query = (
-        flagged.where(~F.col("_on_time"))
-        .drop("_on_time")
+        claims_stream.where(~arrived)
         .writeStream.format("parquet")
         .option("checkpointLocation", join_path(work, "late_checkpoint"))
         .outputMode("append")
@@ -170,14 +153,17 @@ def run_daily_claims_with_cutoff(
         .start(late_path)
     )
 
-    daily = (
-        flagged.where(F.col("_on_time"))
-        .groupBy(utc_date(F.timestamp_micros(claim_micros)).alias("claim_day"))
-        .agg(F.count(F.lit(1)).alias("claim_count"), money_sum("claim_amount").alias("total_claim_amount"))
+    day = utc_date(F.timestamp_micros(claim_micros)).alias("claim_day")
+    amount = F.sum(F.col("claim_amount").cast(MONEY)).alias("amount")
+    subtotals = join_path(work, "daily_subtotals")
+    _write_batches(
+        claims_stream.where(arrived),
+        subtotals,
+        join_path(work, "daily_checkpoint"),
+        lambda batch: batch.groupBy(day).agg(F.count(F.lit(1)).alias("claims"), amount),
     )
-    log_root = join_path(work, "daily_updates")
-    _log_batches(daily, log_root, join_path(work, "daily_checkpoint"), lambda batch: batch, "update")
     _run(late_query)
-    if batches_since_snapshot(spark, log_root) >= compact_after_batches:
-        compact_update_log(spark, log_root, ["claim_day"], DAILY_COLUMNS)
-    return latest_rows(spark, log_root, ["claim_day"], DAILY_COLUMNS), spark.read.parquet(late_path)
+    daily = written_batches(spark, subtotals).groupBy("claim_day").agg(
+        F.sum("claims").alias("claim_count"), F.sum("amount").cast("double").alias("total_claim_amount")
+    )
+    return daily, spark.read.parquet(late_path)

@@ -1,122 +1,21 @@
-"""Exactly-once sinks for streaming aggregates.
+"""Sinks of streaming jobs: one partition of a Parquet table for each micro-batch.
 
-``foreachBatch`` writes each micro-batch's output to a fresh folder
-``batch_id=<n>/attempt=a<id>``. A batch replayed after a restart writes
-another attempt with the same rows (micro-batches are deterministic), so
-nothing is ever overwritten or deleted, and readers use only attempts whose
-job committed (Spark's ``_SUCCESS`` marker).
-
-Logs are read in one of two ways:
-
-* rows and subtotals that add up (:func:`committed_rows`): every committed
-  batch counts, each once;
-* ``update`` output of an aggregate (:func:`latest_rows`): each batch holds the
-  keys it changed, and the reader takes, per key, the row of the highest batch
-  id with a grouped ``max_by`` combined map-side.
+A micro-batch that is replayed after a restart holds the same rows and replaces
+its own partition, so the table keeps each batch once.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimlens.plans.workspace import join_path
 
-_ATTEMPTS = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
-
-
-def update_log_writer(log_root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's updated rows under ``log_root``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(join_path(log_root, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}"))
-
-    return write
-
-
-def _committed(spark: SparkSession, root: str, level: str) -> list[tuple[int, str]]:
-    """(number, attempt) of every ``<level>=<n>/attempt=<id>`` folder whose write job committed."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(join_path(root, f"{level}=*", "attempt=*", "_SUCCESS"))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.globStatus(pattern) or []:
-        attempt_dir = status.getPath().getParent()
-        number_dir = attempt_dir.getParent()
-        out.append((int(number_dir.getName().split("=", 1)[1]), attempt_dir.getName().split("=", 1)[1]))
-    return out
-
-
-def complete_attempts(spark: SparkSession, log_root: str) -> list[tuple[int, str]]:
-    """(batch id, attempt) of every batch attempt whose write job committed."""
-    return _committed(spark, log_root, "batch_id")
-
-
-def _snapshot_root(log_root: str) -> str:
-    return log_root.rstrip("/") + "_snapshots"
-
-
-def committed_rows(spark: SparkSession, log_root: str) -> DataFrame:
-    """The rows of every committed batch, each batch once."""
-    # Attempts of one batch hold the same rows; any committed one will do.
-    attempts = dict(sorted(complete_attempts(spark, log_root), reverse=True))
-    if not attempts:
-        raise FileNotFoundError(f"no committed batch in {log_root}")
-    return spark.read.parquet(
-        *(join_path(log_root, f"batch_id={batch}", f"attempt={attempt}") for batch, attempt in attempts.items())
-    )
-
-
-def latest_rows(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest row per key in an ``update``-mode log (NULL keys group together).
-
-    Reads the newest committed compaction snapshot, if any, plus the batches
-    committed after it.
-    """
-    values = [c for c in columns if c not in keys]
-    parts = []
-    upto = -1
-    snapshots = _committed(spark, _snapshot_root(log_root), "upto")
-    if snapshots:
-        upto = max(n for n, _ in snapshots)
-        attempt = min(a for n, a in snapshots if n == upto)
-        snap = spark.read.parquet(join_path(_snapshot_root(log_root), f"upto={upto}", f"attempt={attempt}"))
-        parts.append(snap.select(*columns, F.lit(upto).cast("long").alias("batch_id")))
-    done = [(b, a) for b, a in complete_attempts(spark, log_root) if b > upto]
-    if done:
-        log = spark.read.option("basePath", log_root).parquet(log_root)
-        log = log.join(spark.createDataFrame(done, _ATTEMPTS), on=["batch_id", "attempt"], how="left_semi")
-        parts.append(log.select(*columns, F.col("batch_id").cast("long")))
-    if not parts:
-        raise FileNotFoundError(f"no committed batch in {log_root}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*(F.col(c) for c in values)), F.col("batch_id")).alias("_v"))
-    return newest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values)).select(*columns)
-
-
-def batches_since_snapshot(spark: SparkSession, log_root: str) -> int:
-    """Committed batches newer than the newest compaction snapshot."""
-    snapshots = _committed(spark, _snapshot_root(log_root), "upto")
-    upto = max((n for n, _ in snapshots), default=-1)
-    return len({b for b, _ in complete_attempts(spark, log_root) if b > upto})
 
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Write what one micro-batch adds to ``table``."""
+    rows.write.mode("overwrite").parquet(join_path(table, f"batch_id={batch_id}"))
 
-def compact_update_log(spark: SparkSession, log_root: str, keys: Sequence[str], columns: Sequence[str]) -> int | None:
-    """Write the newest row per key, up to the last committed batch, as a new snapshot.
 
-    Later reads start from the snapshot, so they no longer grow with the
-    number of batches. The snapshot goes to a fresh attempt folder and counts
-    once its write job commits; nothing is deleted. Returns the batch id the
-    snapshot covers, or ``None`` when there is nothing to compact.
-    """
-    attempts = complete_attempts(spark, log_root)
-    if not attempts:
-        return None
-    upto = max(batch for batch, _ in attempts)
-    rows = latest_rows(spark, log_root, keys, columns)
-    rows.write.parquet(join_path(_snapshot_root(log_root), f"upto={upto}", f"attempt=a{uuid.uuid4().hex}"))
-    return upto
+def written_batches(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all micro-batches in ``table``."""
+    return spark.read.parquet(table).drop("batch_id")

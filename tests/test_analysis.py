@@ -39,20 +39,16 @@ def test_a_micro_batch_spreads_its_hot_customer(spark, tiny_dir):
     assert fact.count() == 40
 
 
-def test_dimension_merges_store_only_the_delivery_and_compact(spark, workdir):
-    def delivery(*rows):
-        return customers(spark, list(rows))
-
-    first = delivery((1, "A", "PT", "2020-01-01", "GOLD", 1.0), (2, "B", "PT", "2020-01-01", None, 2.0))
-    newer = delivery((1, "A", "ES", "2021-01-01", "GOLD", 1.0), (None, "C", "PT", "2021-01-01", None, 3.0))
-    one = dimension.merge_delivery(spark, workdir, first, compact_after=2)
-    two = dimension.merge_delivery(spark, workdir, newer, compact_after=2)
-    assert two["folders"][:1] == one["folders"] and len(two["folders"]) == 2
-    assert spark.read.parquet(os.path.join(workdir, "parts", two["folders"][1])).count() == 1
-    three = dimension.merge_delivery(spark, workdir, first, compact_after=2)
-    assert len(three["folders"]) == 1
-    stored = dimension.current_dimension(spark, workdir).orderBy("customer_id").collect()
-    assert [(r.customer_id, r.country) for r in stored] == [(1, "ES"), (2, "PT")]
+def test_dimension_merges_store_only_the_delivery(spark, workdir):
+    first = customers(spark, [(1, "A", "PT", "2020-01-01", "GOLD", 1.0), (2, "B", "PT", "2020-01-01", None, 2.0)])
+    newer = customers(spark, [(1, "A", "ES", "2021-01-01", "GOLD", 1.0), (None, "C", "PT", "2021-01-01", None, 3.0)])
+    table, compact = os.path.join(workdir, "table"), os.path.join(workdir, "compact")
+    dimension.merge_deliveries(spark, table, {"first": first, "newer": newer, "first again": first})
+    assert spark.read.parquet(os.path.join(table, "delivery=newer")).count() == 1
+    dimension.merge_delivery(compact, "all", dimension.current_dimension(spark, table))
+    for folder in (table, compact):
+        stored = dimension.current_dimension(spark, folder).orderBy("customer_id").collect()
+        assert [(r.customer_id, r.country) for r in stored] == [(1, "ES"), (2, "PT")]
 
 
 def test_severity_bands_put_edges_in_the_upper_band(spark):

@@ -80,8 +80,8 @@ def test_incremental_refresh_survives_a_stop_and_repeats_nothing(spark, small_di
     cuts = src.claims.select(F.percentile_approx(F.unix_micros("ingested_at"), [0.3, 0.6]).alias("q")).first()["q"]
     first = incremental.refresh_fact(spark, src, store, upto=int(cuts[0]))
     assert first["run"] == 1
-    # A run that dies after writing data but before recording itself leaves a folder that must be ignored.
-    build_fact(src).write.parquet(os.path.join(store, "fact", "a-stopped-attempt"))
+    # A run that dies after writing data but before recording itself leaves a partition that must be ignored.
+    build_fact(src).write.parquet(os.path.join(store, "fact", "run=2"))
     assert incremental.stored_fact(spark, store).count() == first["fact_rows"]
     second = incremental.refresh_fact(spark, src, store, upto=int(cuts[1]))
     assert second["run"] == 2 and second["low_watermark_micros"] == first["high_watermark_micros"]
@@ -95,13 +95,14 @@ def test_dimension_merge_is_order_free_and_idempotent(spark, small_dir, workdir)
     customers = read_sources(spark, small_dir).customers
     expected = _rows(survive_customers(customers))
     by_year = dimension.yearly_deliveries(customers)
-    forward = dimension.merge_deliveries(spark, os.path.join(workdir, "a"), by_year[:4] + [customers.where("customer_id % 2 = 0"), customers])
+    some = dict(list(by_year.items())[:4]) | {"even": customers.where("customer_id % 2 = 0"), "all": customers}
+    forward = dimension.merge_deliveries(spark, os.path.join(workdir, "a"), some)
     assert _rows(forward) == expected
     halves = [customers.where("customer_id % 3 = 0"), customers.where("customer_id % 3 <> 0 OR customer_id IS NULL")]
     store = os.path.join(workdir, "b")
-    dimension.merge_deliveries(spark, store, list(reversed(halves)))
-    again = dimension.merge_deliveries(spark, store, [halves[0]])
-    assert _rows(again) == expected
+    dimension.merge_deliveries(spark, store, {"second": halves[1], "first": halves[0]})
+    for name in ("first", "sent again"):
+        assert _rows(dimension.merge_deliveries(spark, store, {name: halves[0]})) == expected
 
 
 def test_refresh_upto_accepts_aware_datetimes(spark, tiny_dir, workdir):

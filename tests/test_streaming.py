@@ -13,7 +13,7 @@ from claimlens.plans.fact import build_fact
 from claimlens.sources import read_sources
 from claimlens.streaming import claims as streaming
 from claimlens.specs import spec_sql
-from claimlens.streaming.sinks import batches_since_snapshot, compact_update_log, latest_rows, update_log_writer
+from claimlens.streaming.sinks import write_batch, written_batches
 from claimlens.streaming.sources import read_claims_stream
 from support import compare
 
@@ -96,36 +96,29 @@ def test_ingestion_time_jobs_do_not_depend_on_the_session_zone(spark, small_dir,
     assert results[0] == results[1]
 
 
-def test_daily_counts_over_two_arrivals_with_compaction(spark, small_dir, workdir):
+def test_daily_counts_over_two_arrivals(spark, small_dir, workdir):
     landing = os.path.join(workdir, "landing")
     staging = _split_claims(spark, small_dir, landing)
     work = os.path.join(workdir, "daily")
     _land(staging, "a", landing)
-    first, _ = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7, 1)
+    first, _ = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7)
     first.collect()
     _land(staging, "b", landing)
-    final, late = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7, 1)
+    final, late = streaming.run_daily_claims_with_cutoff(read_claims_stream(spark, landing), work, 7)
     problems = compare(final, small_dir, spec_sql("daily_claims_with_lateness_cutoff"))
     assert not problems, problems
     assert late.count() + final.agg(F.sum("claim_count")).first()[0] == spark.read.parquet(f"{small_dir}/claims.parquet").count()
-    assert os.path.isdir(os.path.join(work, "daily_updates_snapshots"))
-
-
-def test_update_log_reads_committed_attempts_and_snapshots(spark, workdir):
-    root = os.path.join(workdir, "log")
-    write = update_log_writer(root)
-    # Made-up per-batch updates of a two-key aggregate.
-    def batch(rows):
-        return spark.createDataFrame(rows, "k string, n long")
-
-    write(batch([("a", 1), ("b", 1)]), 0)
-    write(batch([("a", 2)]), 1)
-    write(batch([("a", 2)]), 1)  # a replay of batch 1 writes a second, identical attempt
-    # A stopped attempt without Spark's commit marker must be ignored.
-    os.makedirs(os.path.join(root, "batch_id=2", "attempt=astopped"))
-    batch([("a", 99)]).write.parquet(os.path.join(root, "batch_id=2", "attempt=astopped", "data"))
-    assert _rows(latest_rows(spark, root, ["k"], ["k", "n"])) == [("a", 2), ("b", 1)]
-    assert compact_update_log(spark, root, ["k"], ["k", "n"]) == 1
-    write(batch([("b", 5), (None, 7)]), 3)
-    assert batches_since_snapshot(spark, root) == 1
-    assert _rows(latest_rows(spark, root, ["k"], ["k", "n"])) == [("a", 2), ("b", 5), (None, 7)]
+
+
+def test_a_replayed_batch_replaces_its_own_rows(spark, workdir):
+    table = os.path.join(workdir, "table")
+    # Made-up subtotals of three micro-batches.
+    first, second, third = (spark.createDataFrame(r, "k string, n long") for r in ([("a", 1), ("b", 1)], [("a", 2)], [(None, 7)]))
+    write_batch(first, table, 0)
+    write_batch(second, table, 1)
+    write_batch(second, table, 1)
+    # What a stopped write leaves behind is no part of the table.
+    third.write.parquet(os.path.join(table, "batch_id=2", "_temporary", "0"))
+    assert _rows(written_batches(spark, table)) == [("a", 1), ("a", 2), ("b", 1)]
+    write_batch(third, table, 2)
+    assert _rows(written_batches(spark, table)) == [("a", 1), ("a", 2), ("b", 1), (None, 7)]
