@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import (
     cleansing,
+    comparison,
     conform,
     integrity,
     marts,
     profile,
     quality,
+    reinsurance,
     release,
+    repair,
     reserving,
     review,
     rollups,
@@ -520,6 +523,31 @@ def anonymised_claims_release(spark: SparkSession, tables_dir: str) -> DataFrame
     return release.anonymised_claims(coarse, k=5)
 
 
+def reinsurance_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reinsurers owe for large approved claims: 100,000 retained a claim, 2,000,000 recovered a year."""
+    accepted = cleansing.accepted_claims(cleansing.check_claims(_sources(spark, tables_dir).claims))
+    large = fact_plan.write_fact(
+        accepted.where(F.col("claim_amount") > reinsurance.RETENTION), join_path(run_folder(spark, "reinsurance_recoveries"), "large")
+    )
+    return reinsurance.reinsurance_recoveries(large)
+
+
+def product_version_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product versions without overlaps; rows in force on no day go to a table of their own."""
+    products = _sources(spark, tables_dir).products
+    unused = join_path(run_folder(spark, "product_version_repair"), "never_in_force")
+    repair.versions_never_in_force(products).write.parquet(unused)
+    return repair.repaired_versions(products)
+
+
+def customer_id_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with lost ids filled in where name or attributes tell them; the rest goes to a table for review."""
+    work = run_folder(spark, "customer_id_recovery")
+    found = fact_plan.write_fact(repair.recover_customer_ids(_sources(spark, tables_dir).customers), join_path(work, "customers"))
+    found.where("id_source = 'none'").drop("id_source").write.parquet(join_path(work, "review"))
+    return found
+
+
 # Batch, export and stores.
 
 
@@ -534,6 +562,19 @@ def claims_reporting_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reporting_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published figures that changed between the claims ingested before 2025 and all claims."""
+    s = _sources(spark, tables_dir)
+    work = run_folder(spark, "reporting_run_comparison")
+    before = s.claims.where(F.col("ingested_at") < F.lit("2025-01-01T00:00:00Z").cast("timestamp"))
+    runs = {}
+    for run, claims in (("earlier", before), ("later", s.claims)):
+        fact = fact_plan.write_fact(fact_plan.build_fact(Sources(claims, s.customers, s.products)), join_path(work, "fact", run))
+        batch.write_marts(fact, batch.run_root(join_path(work, "marts"), run))
+        runs[run] = batch.run_marts(spark, join_path(work, "marts"), run)
+    return comparison.compare_marts(runs["earlier"], runs["later"])
+
+
 def portfolio_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes both portfolio marts as CSV with a header; rows and claims per file set."""
     work = run_folder(spark, "portfolio_csv_export")

@@ -84,7 +84,7 @@ WRITING_JOBS = {
     "dashboard_feed_from_csv", "customer_dimension_merge", "incremental_fact_refresh", "mart_catalog",
     "parquet_mart_sink", "csv_mart_source", "streaming_fact_claims", "streaming_monthly_summary",
     "streaming_country_summary", "daily_claims_with_lateness_cutoff", "stage_row_counts", "claims_feed_cleansing",
-    "claims_reserve_projection", "anonymised_claims_release",
+    "claims_reserve_projection", "anonymised_claims_release", "reporting_run_comparison",
 }
 LAZY_JOBS = sorted(
     name
