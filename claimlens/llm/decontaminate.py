@@ -176,7 +176,7 @@ def benchmark_overlap(
 
     Returns one row per document: struct ``page`` with the ``keep`` columns,
     ``n_words``, ``passages`` (arrays of first word and end of each matched
-    stretch, one set per benchmark block), ``longest_match`` in words, and
+    stretch, in order and apart from each other), ``longest_match`` in words, and
     ``items``, the sorted distinct ids of items with a matched window.
 
     A window is ``window`` consecutive words of an item, or the whole item if it
@@ -193,7 +193,7 @@ def benchmark_overlap(
     texts = rows.select("row", "page.text")
     findings = reduce(DataFrame.union, [_block_findings(texts, _block(benchmark, i, blocks, window)) for i in range(blocks)])
     merged = findings.groupBy("row").agg(
-        F.flatten(F.collect_list("passages")).alias("passages"),
+        _joined(F.flatten(F.collect_list("passages"))).alias("passages"),
         F.max("longest_match").alias("longest_match"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
@@ -207,6 +207,17 @@ def benchmark_overlap(
     )
 
 
+def _joined(passages: Column) -> Column:
+    """The passages in order, those that overlap or touch put together."""
+
+    def add(done: Column, p: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.array(last[0], F.greatest(last[1], p[1]))))
+        return F.when((F.size(done) > 0) & (last[1] >= p[0]), longer).otherwise(F.concat(done, F.array(p)))
+
+    return F.aggregate(F.array_sort(passages), F.array().cast(OVERLAP["passages"].dataType), add)
+
+
 def _searcher(block: BenchmarkBlock):
     def work(texts: list[bytes | None]) -> list[tuple]:
         out, shard, size = [], [], 0

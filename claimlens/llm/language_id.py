@@ -28,6 +28,8 @@ TRAINING_ROWS = 4_000
 LANDMARKS = 256
 PIECE_BYTES = 1_000
 UNKNOWN = "und"
+# Pieces scored together hold so many n-gram flags at most; landmarks in many scripts have many n-grams.
+BATCH_FLAGS = 16 << 20
 
 # A-Z become a-z; control characters, blanks, digits and ASCII punctuation become one blank.
 _LETTER_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
@@ -56,7 +58,7 @@ class KernelClassifier:
     def presence(self, pieces: list[bytes]) -> np.ndarray:
         """A row per piece over ``codes``, 1 where the piece has the n-gram, scaled to unit length."""
         if not hasattr(self, "_lookup"):
-            self._lookup = np.full((1 << 8) + (1 << 16) + (1 << 24), len(self.codes), np.uint16)
+            self._lookup = np.full((1 << 8) + (1 << 16) + (1 << 24), len(self.codes), np.uint32)
             self._lookup[self.codes] = np.arange(len(self.codes))
         out = np.zeros((len(pieces), len(self.codes) + 1), np.float32)
         for row, piece in zip(out, pieces, strict=True):
@@ -65,6 +67,10 @@ class KernelClassifier:
         out /= np.sqrt(np.maximum(out.sum(axis=1, keepdims=True), 1))
         return out[:, :-1]
 
+    def batches(self, pieces: list[bytes]) -> list[list[bytes]]:
+        size = max(1, min(256, BATCH_FLAGS // (len(self.codes) + 1)))
+        return [pieces[i : i + size] for i in range(0, len(pieces), size)]
+
     def predict(self, texts: list[bytes | None]) -> list[tuple[str, float]]:
         """Language and a score from 0 to 1 for each text; ``und`` and 0 without any letter or training."""
         if not self.languages:
@@ -76,8 +82,8 @@ class KernelClassifier:
                 continue
             values = np.zeros(len(self.languages))
             pieces = [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
-            for i in range(0, len(pieces), 64):
-                values += (self.presence(pieces[i : i + 64]) @ self.weights).sum(axis=0)
+            for batch in self.batches(pieces):
+                values += (self.presence(batch) @ self.weights).sum(axis=0)
             odds = np.exp(4 * (values - values.max()) / len(pieces))
             out.append((self.languages[int(values.argmax())], float(1 / odds.sum())))
         return out
@@ -94,10 +100,10 @@ def fit(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS, ri
     for k in range(len(names)):
         turn[order[label[order] == k]] = np.arange((label == k).sum())
     chosen = np.lexsort((label, turn))[:landmarks]
-    codes = np.unique(np.concatenate([grams(texts[i]) for i in chosen]))[: (1 << 16) - 1]
+    codes = np.unique(np.concatenate([grams(texts[i]) for i in chosen]))
     kernel_of = KernelClassifier(names, codes, np.zeros((len(codes), 0), np.float32))
     marks = kernel_of.presence([texts[i] for i in chosen])
-    kernel = np.concatenate([kernel_of.presence(texts[i : i + 256]) @ marks.T for i in range(0, len(texts), 256)]).astype(np.float64)
+    kernel = np.concatenate([kernel_of.presence(batch) @ marks.T for batch in kernel_of.batches(texts)]).astype(np.float64)
     against_rest = np.where(label[:, None] == np.arange(len(names)), 1.0, -1.0)
     balance = 1 / np.bincount(label)[label][:, None]  # every language weighs the same
     left = kernel.T @ (kernel * balance) + ridge * (marks @ marks.T).astype(np.float64) + 1e-6 * np.eye(len(chosen))

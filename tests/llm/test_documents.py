@@ -166,6 +166,9 @@ def test_benchmark_overlap(spark, odd_docs, block_bytes):
     found = decontaminate.benchmark_overlap(docs, benchmark, ["doc_id"], block_bytes=block_bytes)
     got = found.select("page.doc_id", "n_words", decontaminate.words_hit(F.col("passages")).alias("hit"), "items").collect()
     assert _sorted(got) == _sorted((d, *_overlap(t, items)) for d, t in _texts(docs))
+    # The passages do not depend on how the benchmark is cut into blocks.
+    whole = decontaminate.benchmark_overlap(docs, benchmark, ["doc_id"])
+    assert _sorted(found.select("page", "passages").collect()) == _sorted(whole.select("page", "passages").collect())
     left = decontaminate.remove_contaminated(docs, benchmark)
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {5, 6, 7, 10, None}
     assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
@@ -267,6 +270,17 @@ def test_classifiers_learn_and_score_every_row(spark, odd_docs):
     assert language_id.languages(test, language_id.train(nothing, train), ["doc_id"]).where("found.lang_pred <> 'und'").count() == 0
 
 
+def test_every_ngram_of_many_scripts_is_kept():
+    rng = np.random.default_rng(2)
+    # Made-up languages of random letters: Latin, Cyrillic, Devanagari, Chinese and Korean ranges.
+    scripts = {"l": (97, 26), "c": (0x430, 32), "d": (0x905, 50), "z": (0x4E00, 20_000), "k": (0xAC00, 11_000)}
+    text = lambda name, n=330: "".join(chr(scripts[name][0] + i) for i in rng.integers(0, scripts[name][1], n)).encode()
+    names = [name for name in scripts for _ in range(120)]
+    model = language_id.fit([text(name) for name in names], names)
+    assert len(model.codes) > 1 << 16 and model.codes[-1] > (0xEA << 16)
+    assert [language for language, _ in model.predict([text(name, 5_000) for name in scripts])] == list(scripts)
+
+
 def test_a_rare_language_is_learned_from_a_large_table(spark):
     rows = [(i, "virti swipi" if i % 2_000 == 7 else "kala mana", "b" if i % 2_000 == 7 else "a") for i in range(6_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
