@@ -15,6 +15,7 @@ from claimlens.operators import (
     cleansing,
     comparison,
     conform,
+    forecast,
     integrity,
     marts,
     profile,
@@ -575,6 +576,21 @@ def reporting_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparison.compare_marts(runs["earlier"], runs["later"])
 
 
+def pending_claims_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of approval and expected cost of every pending claim; the learned weights are stored as a table."""
+    s = _sources(spark, tables_dir)
+    work = run_folder(spark, "pending_claims_forecast")
+    accepted = cleansing.accepted_claims(cleansing.check_claims(s.claims))
+    claims = fact_plan.enriched_claims(Sources(accepted, s.customers, s.products))
+    claims = fact_plan.write_fact(
+        claims.select("claim_id", "claim_type", "claim_amount", "status", "claim_country", "tier"), join_path(work, "claims")
+    )
+    decided = claims.where(F.col("status").isin("APPROVED", "REJECTED"))
+    forecast.fit_approval_weights(decided, F.col("status") == "APPROVED").write.parquet(join_path(work, "weights"))
+    weights = spark.read.parquet(join_path(work, "weights"))
+    return forecast.forecast_claims(claims.where(F.col("status") == "PENDING"), weights)
+
+
 def portfolio_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes both portfolio marts as CSV with a header; rows and claims per file set."""
     work = run_folder(spark, "portfolio_csv_export")
