@@ -31,14 +31,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, *folders: str) -> DataFrame:
     """``df`` written once as Parquet in the shared working folder and read back.
 
+    Rows with equal values in the ``folders`` columns share a folder, which can be read on its own.
+
     This cuts lineage in a way that survives lost executors, and gives Spark the
     true size of the data when it later chooses between join strategies.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,9 +6,10 @@ slot of its own cannot have a copy and goes straight to the result, and only
 the others are shuffled and compared exactly.
 
 Texts are read once. From then on the job works on fingerprints (id and
-digest). A filter serves a bounded number of rows; larger inputs are cut into
-slices of the digest space, each with its own filter, so the work grows in
-proportion to the rows.
+digest). A filter serves a bounded number of rows. The fingerprints of larger
+inputs are stored by slice of the digest space, each slice with its own filter
+and read on its own, so what is read grows in proportion to the rows. The
+number of files grows faster: every task writes one for each slice.
 """
 
 from __future__ import annotations
@@ -78,4 +79,5 @@ def exact_duplicates(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame
     if slices == 1:
         return _resolve(prints, bits)
     slice_of = F.pmod(F.xxhash64("text_sha256", F.lit(-1)), F.lit(slices))
-    return reduce(DataFrame.unionByName, [_resolve(prints.where(slice_of == i), bits) for i in range(slices)])
+    sliced = stored(prints.withColumn("slice", slice_of), "exact_duplicates", "slice")
+    return reduce(DataFrame.unionByName, [_resolve(sliced.where(F.col("slice") == i).drop("slice"), bits) for i in range(slices)])

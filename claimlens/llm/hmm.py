@@ -33,7 +33,8 @@ ROUNDS = 4
 SYMBOL_WORDS = 1 << 14  # frequent words with a symbol of their own
 ENDINGS = 1 << 10  # shared symbols
 COMMON_WORDS = 1 << 19  # words whose counts every task holds
-SEGMENT = 64  # tokens that Baum-Welch reads in one go
+SEGMENT = 64  # tokens that Baum-Welch counts in one go
+CONTEXT = 8  # tokens that it reads before and after these, so that counts hardly depend on the cuts
 SMOOTHING = 0.1
 END = b" "  # no word holds a blank
 
@@ -184,34 +185,50 @@ def first_model(frequencies: np.ndarray, states: int, seed: int = 7) -> HiddenMa
     return HiddenMarkovModel(np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
 
 
+def _segments(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts cut into columns of SEGMENT tokens with CONTEXT more on both sides, and which columns begin a text."""
+    counts = np.array([-(-len(t) // SEGMENT) for t in texts])
+    sizes = counts * SEGMENT + 2 * CONTEXT
+    padded = np.full(int(sizes.sum()), padding)
+    begins = np.cumsum(sizes) - sizes
+    for at, text in zip(begins + CONTEXT, texts, strict=True):
+        padded[at : at + len(text)] = text
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return padded[np.repeat(begins, counts) + place * SEGMENT + np.arange(SEGMENT + 2 * CONTEXT)[:, None]], place == 0
+
+
 def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over all texts, read in segments of SEGMENT tokens."""
+    """Expected starts, moves and emissions over all texts.
+
+    Texts are read in segments side by side. Every token and every move counts
+    once, moves from one segment to the next among them, and only the first
+    token of a text is a start.
+    """
     width, states = model.emits.shape
-    sizes = np.array([-(-len(t) // SEGMENT) * SEGMENT for t in texts])
-    padded = np.full(int(sizes.sum()), width)  # a symbol past the last one marks padding
-    for at, text in zip(np.cumsum(sizes) - sizes, texts, strict=True):
-        padded[at : at + len(text)] = text
-    seen = padded.reshape(-1, SEGMENT).T
+    seen, first = _segments(texts, width)  # a symbol past the last one marks padding
     real = (seen < width).astype(np.float32)[:, :, None]
     emitted = np.concatenate([model.emits, np.ones((1, states))]).astype(np.float32)[seen]
-    moves = model.moves.astype(np.float32)
+    start, moves = model.start.astype(np.float32), model.moves.astype(np.float32)
     ahead, scale = np.empty_like(emitted), np.empty((*seen.shape, 1), np.float32)
-    for t in range(SEGMENT):
-        now = (model.start.astype(np.float32) if t == 0 else ahead[t - 1] @ moves) * emitted[t]
+    before = np.linalg.matrix_power(model.moves, SEGMENT)[0].astype(np.float32)  # the usual mix of states within a text
+    for t in range(len(seen)):
+        now = np.broadcast_to(before, emitted[0].shape) if t == 0 else ahead[t - 1] @ moves
+        if t == CONTEXT:
+            now[first] = start
+        now = now * emitted[t]
         scale[t] = now.sum(axis=1, keepdims=True)
         ahead[t] = now / scale[t]
     back, moved = np.ones_like(ahead[0]), np.zeros((states, states))
-    share = np.empty_like(ahead)
-    share[-1] = ahead[-1]
-    for t in range(SEGMENT - 1, 0, -1):
+    share = np.empty((SEGMENT, *ahead[0].shape), np.float32)
+    for t in range(len(seen) - 1, CONTEXT - 1, -1):
         later = emitted[t] * back / scale[t]
-        moved += (ahead[t - 1] * real[t]).T @ later
+        if t < CONTEXT + SEGMENT:
+            share[t - CONTEXT] = ahead[t] * back * real[t]
+            moved += (ahead[t - 1] * (real[t] * real[t - 1])).T @ later
         back = later @ moves.T
-        share[t - 1] = ahead[t - 1] * back
-    share *= real
-    symbols = seen.ravel()
+    symbols = seen[CONTEXT : CONTEXT + SEGMENT].ravel()
     emissions = np.stack([np.bincount(symbols, share[:, :, s].ravel(), width + 1)[:-1] for s in range(states)], axis=1)
-    return share[0].sum(axis=0).astype(np.float64), moved * model.moves, emissions
+    return share[0, first].sum(axis=0).astype(np.float64), moved * model.moves, emissions
 
 
 def next_model(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray, frequencies: np.ndarray) -> HiddenMarkovModel:

@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlens.llm import bpe, decontaminate, exact_dedup, hmm, jaccard, language_id, line_dedup, quality, toxicity
-from claimlens.llm.common import words
+from claimlens.llm import bpe, components, decontaminate, exact_dedup, hmm, jaccard, language_id, line_dedup, quality, toxicity
+from claimlens.llm.common import stored, words
 from claimlens.llm.queries import vocabulary_path
 
 
@@ -135,6 +135,16 @@ def test_similar_documents(spark, odd_docs, block_texts):
     assert _sorted(jaccard.similar_documents(docs, block_texts=block_texts).collect()) == _similar(_texts(docs))
 
 
+def test_components_of_an_ordered_chain_need_few_rounds(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(components, "stored", lambda df, job: writes.append(job) or stored(df, job))
+    chain = [(i, i + 1) for i in range(300)] + [(1_000, 1_001), (5, 5)]
+    found = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert len(found) == 303 and len({found[i] for i in range(301)}) == 1
+    assert found[1_000] == found[1_001] != found[0]
+    assert len(writes) <= 2 * 14 + 2
+
+
 def test_one_of_each_class_stays(odd_docs):
     kept = jaccard.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
@@ -225,6 +235,29 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert value == pytest.approx(np.log10(total))
 
 
+def test_baum_welch_counts_over_whole_texts():
+    rng = np.random.default_rng(5)
+    model = hmm.HiddenMarkovModel(rng.dirichlet([1] * 3), rng.dirichlet([2] * 3, 3), rng.dirichlet([1] * 6, 3).T)
+    texts = [rng.integers(0, 6, n) for n in (1, 2, 63, 64, 65, 66, 128, 250)]
+    starts, moves, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((6, 3))
+    for text in texts:  # the textbook recursions, without any cuts
+        ahead, back = [model.start * model.emits[text[0]]], [np.ones(3)]
+        for symbol in text[1:]:
+            ahead.append(ahead[-1] @ model.moves * model.emits[symbol])
+        for symbol in text[:0:-1]:
+            back.insert(0, model.moves @ (model.emits[symbol] * back[0]))
+        whole = ahead[-1].sum()
+        starts += ahead[0] * back[0] / whole
+        for t, symbol in enumerate(text):
+            emissions[symbol] += ahead[t] * back[t] / whole
+            if t:
+                moves += np.outer(ahead[t - 1], model.emits[symbol] * back[t]) * model.moves / whole
+    found = hmm.expected_counts(model, texts)
+    assert found[0] == pytest.approx(starts, abs=1e-3) and found[0].sum() == pytest.approx(len(texts), abs=1e-3)
+    assert found[1] == pytest.approx(moves, abs=0.05) and found[1].sum() == pytest.approx(sum(map(len, texts)) - len(texts), abs=0.01)
+    assert found[2] == pytest.approx(emissions, abs=0.05)
+
+
 def test_language_model_counts_and_scores(odd_docs, monkeypatch):
     monkeypatch.setattr(hmm, "SYMBOL_WORDS", 5)
     held_out = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
