@@ -135,6 +135,27 @@ def test_similar_documents(spark, odd_docs, block_texts):
     assert _sorted(jaccard.similar_documents(docs, block_texts=block_texts).collect()) == _similar(_texts(docs))
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_texts_meet_however_many_share_their_prefix(spark, batch_rows):
+    # Made-up signatures: the labels of tree 0 start alike, and 60 other texts sort between two similar ones.
+    rng = np.random.default_rng(3)
+    shape = (62, jaccard.TREES, jaccard.DEPTH)
+    signatures = rng.integers(1, 65_535, shape).astype(">u2")
+    signatures[-1] = signatures[0]
+    signatures[:, 0, :-1] = signatures[0, 0, :-1]
+    signatures[0, 0, -1], signatures[-1, 0, -1] = 0, 65_535
+    signatures[-1, 1:, 0] += 1
+    leaves = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(signatures)], "node long, signature binary")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows)
+    try:
+        found = {frozenset(r) for r in jaccard.neighbours(leaves, 0.8).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == {frozenset((0, 61))}
+
+
 def test_components_of_an_ordered_chain_need_few_rounds(spark, monkeypatch):
     writes = []
     monkeypatch.setattr(components, "stored", lambda df, job: writes.append(job) or stored(df, job))
