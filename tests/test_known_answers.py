@@ -141,6 +141,13 @@ def test_changed_figures_between_two_runs(spark):
     assert compare_marts({"country_summary": after}, {"country_summary": after}).count() == 0
 
 
+def test_mart_rows_are_split_into_figures_after_both_runs_have_met(spark, capsys):
+    mart = spark.createDataFrame([("AT", 1, 1.0)], "claim_country string, claim_count long, total_claim_amount double")
+    compare_marts({"country_summary": mart}, {"country_summary": mart}).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("HashAggregate") and "Exchange" not in plan[plan.index("Generate") : plan.rindex("HashAggregate")]
+
+
 def test_run_comparison_finds_the_claims_that_came_later(spark, tables, tmp_path):
     late = (6, 7, "2020-01-02", "AUTO", 1.0, "APPROVED", "AT", utc("2025-01-01"))
     rows = [(*c, utc("2024-12-31 23:59")) for c in CLAIMS]
