@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.operators.bitfilter import among
 from claimlens.operators.conform import CUSTOMER_COLUMNS, normalize_validity_dates
 
 VERSION_COLUMNS = (
@@ -77,7 +78,8 @@ def recover_customer_ids(customers: DataFrame) -> DataFrame:
 
     The id comes from a canonical name, or else from rows with an id that have
     the same country, registration date, tier and lifetime value, if these all
-    carry one and the same id. Only rows that need it are looked up.
+    carry one and the same id. Only rows that need it are looked up, and only
+    among rows that may have their attributes.
     """
     named = F.expr("try_cast(substring(name, 10) as bigint)")
     named = F.when(F.col("name") == F.concat(F.lit("Customer_"), named.cast("string")), named)
@@ -85,8 +87,11 @@ def recover_customer_ids(customers: DataFrame) -> DataFrame:
     delivered = F.col("customer_id").isNotNull()
     source = F.when(delivered, F.lit("delivered")).when(F.col("_named").isNotNull(), F.lit("name"))
     rows = rows.withColumn("id_source", source).withColumn("_id", F.coalesce("customer_id", "_named"))
+    attributes = F.xxhash64(*ATTRIBUTES)
+    wanted = among(rows.where("id_source is null").select(attributes.alias("attributes")))
     known = (
         customers.where(delivered & F.forall(F.array(*(F.col(c).isNotNull() for c in ATTRIBUTES)), lambda x: x))
+        .where(wanted(attributes))
         .groupBy(*ATTRIBUTES)
         .agg(F.min("customer_id").alias("_same"), F.max("customer_id").alias("_other"))
         .where("_same = _other")

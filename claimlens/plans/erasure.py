@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.operators.bitfilter import among
 from claimlens.operators.conform import CUSTOMER_COLUMNS
 from claimlens.operators.lookups import skew_safe_join
 from claimlens.operators.marts import customer_summary
@@ -50,20 +51,24 @@ def without_customers(sources: Sources, erased: DataFrame) -> Sources:
     """The sources without the customers whose ``customer_id`` is in ``erased``.
 
     Their claims stay, with a NULL customer id. All their customer rows go, those
-    too that had lost the id and can be traced back to it.
+    too that had lost the id and can be traced back to it. Rows of most other
+    customers are told apart where they are read and never shuffled.
     """
-    ids = erased.select("customer_id").where("customer_id is not null").distinct().withColumn("_erased", F.lit(True))
-    claims = skew_safe_join(sources.claims, ids, "customer_id", "left").withColumn(
-        "customer_id", F.when(F.col("_erased").isNull(), F.col("customer_id"))
-    )
-    kept = recover_customer_ids(sources.customers).join(ids, "customer_id", "left_anti")
+    ids = erased.select("customer_id").where("customer_id is not null").distinct()
+    suspect = among(ids)(F.col("customer_id"))
+    found = skew_safe_join(sources.claims.where(suspect), ids.withColumn("_erased", F.lit(True)), "customer_id", "left")
+    cleared = found.withColumn("customer_id", F.when(F.col("_erased").isNull(), F.col("customer_id")))
+    claims = sources.claims.where(~suspect).unionByName(cleared.select(*sources.claims.columns))
+    recovered = recover_customer_ids(sources.customers)
+    kept = recovered.where(~suspect).unionByName(recovered.where(suspect).join(ids, "customer_id", "left_anti"))
     delivered = F.when(F.col("id_source") == "delivered", F.col("customer_id")).alias("customer_id")
     return Sources(claims.select(*sources.claims.columns), kept.select(delivered, *CUSTOMER_COLUMNS[1:]), sources.products)
 
 
 def _holds_any(sources: Sources, erased: DataFrame) -> bool:
     known = sources.claims.select("customer_id").union(recover_customer_ids(sources.customers).select("customer_id"))
-    return not known.join(erased, "customer_id", "left_semi").isEmpty()
+    suspect = among(erased.select("customer_id"))(F.col("customer_id"))
+    return not known.where(suspect).join(erased, "customer_id", "left_semi").isEmpty()
 
 
 def _empty_older_copies(spark: SparkSession, store: str) -> None:

@@ -72,3 +72,14 @@ def test_a_stopped_erasure_is_completed_by_the_next(spark, store, monkeypatch, s
     assert erasure.stored_table(spark, store[0], "fact").count() == 4
     _erase(spark, store)
     _check(spark, store)
+
+
+def test_claims_of_other_customers_stay_where_they_are(spark, monkeypatch):
+    joined = []
+    join = erasure.skew_safe_join
+    monkeypatch.setattr(erasure, "skew_safe_join", lambda left, *args: joined.append(left.count()) or join(left, *args))
+    rows = [(i, i, "2020-01-01", "AUTO", 10.0, "APPROVED", "AT") for i in range(500)]
+    sources = Sources(claims(spark, rows), customers(spark, []), products(spark, STANDARD_PRODUCTS))
+    left = erasure.without_customers(sources, spark.createDataFrame([(7,)], "customer_id long")).claims
+    assert {r["claim_id"]: r["customer_id"] for r in left.collect()} == {i: None if i == 7 else i for i in range(500)}
+    assert 1 <= joined[0] < 100
