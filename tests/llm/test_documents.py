@@ -166,6 +166,16 @@ def test_components_of_an_ordered_chain_need_few_rounds(spark, monkeypatch):
     assert len(writes) <= 2 * 14 + 2
 
 
+def test_components_of_stars_need_one_round(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(components, "stored", lambda df, job: writes.append(job) or stored(df, job))
+    stars = [(hub, hub + i) for hub in (0, 10_000) for i in range(1, 2_000)] + [(20_001, 20_000)]
+    found = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(stars, "a long, b long")).collect()}
+    assert len(found) == 4_002
+    assert all(len({root for node, root in found.items() if node // 10_000 == k}) == 1 for k in range(3)) and len(set(found.values())) == 3
+    assert len(writes) == 4  # the edges, the moves and remaining edges of one round, and the result
+
+
 def test_one_of_each_class_stays(odd_docs):
     kept = jaccard.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
